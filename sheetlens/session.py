@@ -58,3 +58,29 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the working folder for one run of a job."""
     return os.path.join(work_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers of a local-mode session.
+
+    Jobs that run Python inside tasks (the workbook decoder) need the package
+    on the workers.  On a cluster it is installed there or passed with
+    ``--py-files``; in local mode it is zipped once into the working folder
+    and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local") or getattr(sc, "_sheetlens_shipped", False):
+        return
+    import zipfile
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = fresh_dir(spark, "pyfiles")
+    os.makedirs(folder)
+    target = os.path.join(folder, "sheetlens.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for dirpath, _, names in os.walk(root):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(dirpath, n)
+                    z.write(full, os.path.join("sheetlens", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    sc._sheetlens_shipped = True
