@@ -300,7 +300,8 @@ def chart_data(df: DataFrame, kind: str, x: str | None = None, y: str | None = N
                bins: int = 30, method: str = "linear") -> DataFrame:
     """The chart tab: flag selections first, then the statistic of ``kind``.
 
-    kind is one of bar, bar_segments, line, scatter, histogram, box.  Only
+    kind is one of bar, bar_segments, line, scatter, histogram, box and
+    box_outliers.  Only
     the roles a kind uses are required.
     """
     if flags:
@@ -317,6 +318,8 @@ def chart_data(df: DataFrame, kind: str, x: str | None = None, y: str | None = N
         return histogram(df, x, facet, bins)
     if kind == "box":
         return box_stats(df, y, color, facet, method)
+    if kind == "box_outliers":
+        return box_outliers(df, y, color, facet, key, method)
     raise ValueError(f"unknown chart kind {kind!r}")
 
 

@@ -646,3 +646,27 @@ def zmanim_export_by_zone(spark: SparkSession, data_dir: str, out_dir: str | Non
 ZMANIM_EXPORT_BY_ZONE_SQL = """
 SELECT tz_name, zman_id, location, civil_date, shkia, notes FROM zmanim
 """
+
+
+# ---------------------------------------------------------------- the chart tab
+
+# A chart request of the chart tab: kind, roles and flag selections.
+DEFAULT_CHART = {"kind": "box", "x": None, "y": "day_hours", "color": "tz_name", "facet": "is_dst",
+                 "flags": {"is_shabbos": {True}}}
+
+
+def zmanim_chart(spark: SparkSession, data_dir: str, request: dict | None = None) -> DataFrame:
+    """The chart tab over zmanim for a request chosen at run time.
+
+    ``request`` names the kind (bar, bar_segments, line, scatter, histogram,
+    box), the columns in each role and the flag selections; the derived
+    column ``day_hours`` (sunset minus sunrise) may fill any role.
+    """
+    req = dict(DEFAULT_CHART if request is None else request)
+    z = _day_hours(_zmanim(spark, data_dir))
+    return charts.chart_data(z, req.pop("kind"), key=req.pop("key", "zman_id"), **req)
+
+
+def chart_data_any_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart tab's default request: day-length boxes per time zone and DST panel, Shabbos rows."""
+    return zmanim_chart(spark, data_dir)
