@@ -66,13 +66,40 @@ def _domain_text(c: Column, dt: T.DataType) -> Column:
     return render_text(c, dt)
 
 
+def _distinct_key(c: Column, dt: T.DataType) -> Column:
+    """A text key that is equal exactly when two non-null values are equal."""
+    if isinstance(dt, (T.FloatType, T.DoubleType)):
+        return (c + F.lit(0.0)).cast("string")
+    if isinstance(dt, T.BinaryType):
+        return F.hex(c)
+    if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast("string")
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact distinct non-null values per column: i (column position), n_distinct.
+
+    All columns are stacked into (column, value) pairs in one pass; the
+    partial aggregate keeps each task's distinct pairs only, so one shuffle
+    serves every column.
+    """
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), _distinct_key(col_of(f.name), f.dataType).alias("v"))
+        for i, f in enumerate(df.schema.fields)])))
+    distinct = pairs.where(F.col("v").isNotNull()).groupBy("i", "v").agg(F.lit(1).alias("__one"))
+    return distinct.groupBy("i").agg(F.count(F.lit(1)).alias("n_distinct"))
+
+
 def filter_domains(df: DataFrame) -> DataFrame:
-    """What each column filter can offer, in one aggregation pass.
+    """What each column filter can offer.
 
     kind is continuous for numbers, dates and timestamps and discrete
     otherwise; lo and hi are the extreme non-null, non-NaN values of a
     continuous column as text; n_null counts nulls; n_distinct counts
-    distinct non-null values; is_constant is n_distinct <= 1.
+    distinct non-null values; is_constant is n_distinct <= 1.  One
+    aggregation pass gives ranges and null counts, one stacked distinct
+    count gives n_distinct for all columns.
     """
     aggs, rows = [], []
     for i, f in enumerate(df.schema.fields):
@@ -82,7 +109,6 @@ def filter_domains(df: DataFrame) -> DataFrame:
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             clean = F.when(~F.isnan(c), c)
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
         if cont:
             aggs.append(F.min(clean).alias(f"lo{i}"))
             aggs.append(F.max(clean).alias(f"hi{i}"))
@@ -91,13 +117,16 @@ def filter_domains(df: DataFrame) -> DataFrame:
         else:
             lo = hi = F.lit(None).cast("string")
         rows.append(F.struct(
+            F.lit(i).alias("i"),
             F.lit(f.name).alias("column"),
             F.lit("continuous" if cont else "discrete").alias("kind"),
             lo.alias("lo"), hi.alias("hi"),
-            F.col(f"n{i}").cast("long").alias("n_null"),
-            F.col(f"d{i}").cast("long").alias("n_distinct"),
-            (F.col(f"d{i}") <= 1).alias("is_constant")))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+            F.col(f"n{i}").cast("long").alias("n_null")))
+    ranges = df.agg(*aggs).select(F.inline(F.array(*rows)))
+    out = ranges.join(F.broadcast(distinct_counts(df)), "i", "left")
+    n = F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long")
+    return out.select("column", "kind", "lo", "hi", "n_null", n.alias("n_distinct"),
+                      (n <= 1).alias("is_constant"))
 
 
 def match_counts(df: DataFrame, predicate: Column) -> DataFrame:

@@ -74,8 +74,7 @@ def load_all_sheets(files: DataFrame) -> dict[str, DataFrame]:
     spark = files.sparkSession
     work_dir(spark)
     decoded = wb.decode_cells(files).checkpoint(eager=True)
-    return {name: wb.typed_table(decoded.where(F.col("sheet") == F.lit(name)))
-            for name in SHEET_NAMES}
+    return wb.typed_tables(decoded, SHEET_NAMES)
 
 
 def load_all_sheets_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,37 @@ def zmanim_filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.filter_domains(_zmanim(spark, data_dir))
 
 
+# Columns of zmanim by kind: numbers, timestamps, then discrete columns, in table order.
+_ZMANIM_NUMBERS = ["zman_id", "latitude", "longitude", "elevation_m"]
+_ZMANIM_TIMES = ["civil_date", "alos", "netz", "sof_zman_shma", "chatzos", "mincha_gedola", "shkia",
+                 "tzeis", "candle_lighting", "loaded_at"]
+_ZMANIM_COLUMNS = ["zman_id", "location", "latitude", "longitude", "tz_name", "elevation_m",
+                   "civil_date", "alos", "netz", "sof_zman_shma", "chatzos", "mincha_gedola", "shkia",
+                   "tzeis", "candle_lighting", "is_shabbos", "is_dst", "verified", "source", "notes",
+                   "loaded_at"]
+
+
+def _domain_sql(c: str) -> str:
+    if c in _ZMANIM_NUMBERS:
+        clean = f"CASE WHEN NOT isnan({c}) THEN {c} END" if c != "zman_id" else c
+        show = ("CASE WHEN v = floor(v) AND abs(v) < 1e15 THEN CAST(CAST(v AS BIGINT) AS VARCHAR) "
+                "ELSE CAST(v AS VARCHAR) END")
+        lo, hi = show.replace("v", f"min({clean})"), show.replace("v", f"max({clean})")
+        kind = "continuous"
+    elif c in _ZMANIM_TIMES:
+        lo, hi = (f"strftime(min({c}), '%Y-%m-%d %H:%M:%S')", f"strftime(max({c}), '%Y-%m-%d %H:%M:%S')")
+        kind = "continuous"
+    else:
+        lo = hi = "CAST(NULL AS VARCHAR)"
+        kind = "discrete"
+    return (f"SELECT '{c}' AS \"column\", '{kind}' AS kind, {lo} AS lo, {hi} AS hi, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS n_null, count(DISTINCT {c}) AS n_distinct, "
+            f"count(DISTINCT {c}) <= 1 AS is_constant FROM zmanim")
+
+
+ZMANIM_FILTER_DOMAINS_SQL = "\nUNION ALL\n".join(_domain_sql(c) for c in _ZMANIM_COLUMNS)
+
+
 def sheet_summary_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, row count, column count and column names of zmanim."""
     return profile.table_summary(_zmanim(spark, data_dir), "zmanim")
@@ -62,6 +93,12 @@ def zmanim_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.match_counts(z, pred)
 
 
+SHEET_SUMMARY_ZMANIM_SQL = f"""
+SELECT 'zmanim' AS name, count(*) AS n_rows, CAST({len(_ZMANIM_COLUMNS)} AS INTEGER) AS n_columns,
+       '{", ".join(_ZMANIM_COLUMNS)}' AS column_names FROM zmanim
+"""
+
+
 ZMANIM_MATCH_COUNTS_SQL = """
 SELECT count(*) AS n_total,
        count(*) FILTER (WHERE latitude BETWEEN 30 AND 40

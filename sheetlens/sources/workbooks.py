@@ -238,32 +238,40 @@ def _rank(kind: Column) -> Column:
     return expr
 
 
-def infer_column_types(decoded: DataFrame, guess_rows: int | None = None) -> DataFrame:
+def infer_column_types(decoded: DataFrame, guess_rows: int | None = None,
+                       by_sheet: bool = False) -> DataFrame:
     """One type per repaired column name over all files: column, kind, spark_type, n_files.
 
     kind is the widest data-cell kind in the order blank < boolean < date <
     number < text (errors count as blank, both date systems as date).  All
     data rows count unless ``guess_rows`` limits the guess to each sheet's
-    first rows below the header.
+    first rows below the header.  With ``by_sheet`` the columns of every
+    sheet are typed in the same pass, keyed by ``sheet`` as well, and
+    ``position`` gives the least header column of each name.
     """
+    keys = ["sheet", "name"] if by_sheet else ["name"]
     cells = decoded.where(F.col("stage").isNull())
     data = cells.where(~F.col("is_header"))
     if guess_rows is not None:
         first = cells.where(F.col("is_header")).groupBy("_file", "sheet").agg(
             F.min("_row").alias("__h"))
         data = data.join(first, ["_file", "sheet"]).where(F.col("_row") <= F.col("__h") + guess_rows)
-    widest = data.groupBy("name").agg(F.max(_rank(F.col("kind"))).alias("__r"))
-    headers = cells.where(F.col("is_header")).groupBy("name").agg(
-        F.count_distinct("_file").alias("n_files"))
-    names = headers.join(widest, "name", "full")
+    widest = data.groupBy(*keys).agg(F.max(_rank(F.col("kind"))).alias("__r"))
+    headers = cells.where(F.col("is_header")).groupBy(*keys).agg(
+        F.count_distinct("_file").alias("n_files"), F.min("col").alias("position"))
+    names = headers.join(widest, keys, "full")
     kinds = F.lit("blank")
     for k in reversed(KINDS):
         kinds = F.when(F.col("__r") == F.lit(KINDS.index(k)), F.lit(k)).otherwise(kinds)
     types = F.lit("boolean")
     for k, t in SPARK_TYPES.items():
         types = F.when(kinds == F.lit(k), F.lit(t)).otherwise(types)
-    return names.select(F.col("name").alias("column"), kinds.alias("kind"), types.alias("spark_type"),
-                        F.coalesce(F.col("n_files"), F.lit(0)).cast("long").alias("n_files"))
+    extra = ["sheet"] if by_sheet else []
+    cols = [F.col("name").alias("column"), kinds.alias("kind"), types.alias("spark_type"),
+            F.coalesce(F.col("n_files"), F.lit(0)).cast("long").alias("n_files")]
+    if by_sheet:
+        cols.append(F.col("position"))
+    return names.select(*extra, *cols)
 
 
 def serial_to_timestamp(serial: Column, system: Column) -> Column:
@@ -298,33 +306,36 @@ def _cast_cell(kind: Column, raw: Column, target: str) -> Column:
     return text
 
 
-def typed_table(decoded: DataFrame, types: DataFrame | None = None) -> DataFrame:
+def typed_table(decoded: DataFrame, types: list[tuple[str, str, int]] | None = None) -> DataFrame:
     """The wide typed table of a sheet across files: _file, _row and one column per name.
 
-    Each cell is cast to its column's inferred type: booleans in number
+    ``types`` lists (column, spark_type, position); by default it is
+    inferred from ``decoded``.  Columns are ordered by their least header
+    position.  Each cell is cast to its column's type: booleans in number
     columns become 1 or 0 and in text columns TRUE or FALSE; dates in number
     or text columns become their serial number; text is trimmed and empty
     text is null; anything that cannot be cast is null.  Interior blank rows
     stay as all-null rows.  Files that lack a column get nulls there.
     """
-    types = types if types is not None else infer_column_types(decoded)
-    spec = [(r["column"], r["spark_type"]) for r in types.collect()]
+    if types is None:
+        rows = infer_column_types(decoded, by_sheet=True).collect()
+        types = [(r["column"], r["spark_type"], r["position"]) for r in rows]
+    spec = sorted(types, key=lambda t: (t[2] if t[2] is not None else 1 << 30, t[0]))
     cells = decoded.where(F.col("stage").isNull() & ~F.col("is_header"))
-    order = _header_order(decoded)
-    names = [n for n, _ in sorted(spec, key=lambda x: order.get(x[0], (1 << 30, x[0])))]
-    kinds = dict(spec)
-    aggs = [F.first(F.when(F.col("name") == F.lit(n),
-                           _cast_cell(F.col("kind"), F.col("raw"), kinds[n]).cast(kinds[n])),
-                    ignorenulls=True).alias(n) for n in names]
+    aggs = [F.first(F.when(F.col("name") == F.lit(n), _cast_cell(F.col("kind"), F.col("raw"), t).cast(t)),
+                    ignorenulls=True).alias(n) for n, t, _ in spec]
     wide = cells.groupBy("_file", "_row").agg(*aggs)
-    return wide.select("_file", "_row", *[F.col(quote(n)) for n in names])
+    return wide.select("_file", "_row", *[F.col(quote(n)) for n, _, _ in spec])
 
 
-def _header_order(decoded: DataFrame) -> dict[str, tuple[int, str]]:
-    """Column order of the wide table: by the least header position seen for each name."""
-    rows = (decoded.where(F.col("stage").isNull() & F.col("is_header"))
-            .groupBy("name").agg(F.min("col").alias("c")).collect())
-    return {r["name"]: (r["c"], r["name"]) for r in rows}
+def typed_tables(decoded: DataFrame, sheets: list[str]) -> dict[str, DataFrame]:
+    """Typed tables of several sheets from one decode, with every column typed in one pass."""
+    rows = infer_column_types(decoded, by_sheet=True).collect()
+    out = {}
+    for sheet in sheets:
+        spec = [(r["column"], r["spark_type"], r["position"]) for r in rows if r["sheet"] == sheet]
+        out[sheet] = typed_table(decoded.where(F.col("sheet") == F.lit(sheet)), spec)
+    return out
 
 
 def sheet_sizes(listing: DataFrame, decoded: DataFrame) -> DataFrame:
