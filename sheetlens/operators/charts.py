@@ -8,6 +8,8 @@ own.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from sheetlens.functions.columns import col_of, finite, is_continuous_type, is_discrete_type
@@ -234,6 +236,49 @@ def _fenced(stats: DataFrame) -> DataFrame:
             .withColumn("__hif", F.col("q3") + F.lit(1.5) * iqr))
 
 
+def _whole_quartiles(base: DataFrame, method: str) -> dict | None:
+    """Quartiles of the whole column as numbers: n, q1, median, q3 (None when empty)."""
+    if method == "approx":
+        row = base.agg(F.count(F.lit(1)).alias("n"),
+                       F.percentile_approx("y", [0.25, 0.5, 0.75], 10000).alias("q")).first()
+        if not row["n"]:
+            return None
+        return {"n": row["n"], "q1": row["q"][0], "median": row["q"][1], "q3": row["q"][2]}
+    ranked = group_positions(base.select("y"), [], [F.col("y").asc()], "__r")
+    n = base.count()
+    if n == 0:
+        return None
+    out = {"n": n}
+    spec = []
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        h = 1 + (n - 1) * p if method == "linear" else min(max(n * p + 0.5, 1.0), float(n))
+        if method not in ("linear", "hazen"):
+            raise ValueError(f"unknown quartile method {method!r}")
+        spec.append((name, math.floor(h), math.ceil(h), h - math.floor(h)))
+    wanted = sorted({r for _, lo, hi, _ in spec for r in (lo, hi)})
+    values = {r["__r"]: r["y"] for r in ranked.where(F.col("__r").isin(*wanted)).collect()}
+    for name, lo, hi, w in spec:
+        out[name] = values[lo] + w * (values[hi] - values[lo])
+    return out
+
+
+def _whole_box(base: DataFrame, method: str) -> DataFrame:
+    q = _whole_quartiles(base, method)
+    schema = ("n bigint, whisker_lo double, q1 double, median double, q3 double, "
+              "whisker_hi double, n_outliers bigint")
+    if q is None:
+        return base.sparkSession.createDataFrame([], schema)
+    lof = q["q1"] - 1.5 * (q["q3"] - q["q1"])
+    hif = q["q3"] + 1.5 * (q["q3"] - q["q1"])
+    y = F.col("y")
+    return base.agg(
+        F.lit(q["n"]).cast("long").alias("n"),
+        F.least(F.min(F.when(y >= F.lit(lof), y)), F.lit(q["q1"])).alias("whisker_lo"),
+        F.lit(q["q1"]).alias("q1"), F.lit(q["median"]).alias("median"), F.lit(q["q3"]).alias("q3"),
+        F.greatest(F.max(F.when(y <= F.lit(hif), y)), F.lit(q["q3"])).alias("whisker_hi"),
+        F.count_if((y < F.lit(lof)) | (y > F.lit(hif))).cast("long").alias("n_outliers"))
+
+
 def box_stats(df: DataFrame, y: str, color: str | None = None, facet: str | None = None,
               method: str = "linear") -> DataFrame:
     """Box plot statistics per facet and colour value (x is ignored).
@@ -246,9 +291,8 @@ def box_stats(df: DataFrame, y: str, color: str | None = None, facet: str | None
     whisker_lo, q1, median, q3, whisker_hi, n_outliers.
     """
     base, groups = _box_base(df, y, color, facet, [])
-    whole = not groups
-    if whole:
-        base, groups = base.withColumn("__g", F.lit(0)), ["__g"]
+    if not groups:
+        return _whole_box(base, method)
     if method == "approx":
         q = F.percentile_approx("y", [0.25, 0.5, 0.75], 10000)
         stats = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), q.alias("__q")).select(
@@ -264,12 +308,11 @@ def box_stats(df: DataFrame, y: str, color: str | None = None, facet: str | None
     whisk = rows.groupBy(*groups).agg(inside_lo.alias("__wl"), inside_hi.alias("__wh"),
                                       outl.alias("n_outliers"))
     out = join_on_keys(stats, whisk, groups)
-    out = out.select(*groups, F.col("n").cast("long"),
-                     F.least(F.col("__wl"), F.col("q1")).alias("whisker_lo"),
-                     "q1", "median", "q3",
-                     F.greatest(F.col("__wh"), F.col("q3")).alias("whisker_hi"),
-                     F.col("n_outliers").cast("long"))
-    return out.drop("__g") if whole else out
+    return out.select(*groups, F.col("n").cast("long"),
+                      F.least(F.col("__wl"), F.col("q1")).alias("whisker_lo"),
+                      "q1", "median", "q3",
+                      F.greatest(F.col("__wh"), F.col("q3")).alias("whisker_hi"),
+                      F.col("n_outliers").cast("long"))
 
 
 def box_outliers(df: DataFrame, y: str, color: str | None = None, facet: str | None = None,
@@ -277,9 +320,13 @@ def box_outliers(df: DataFrame, y: str, color: str | None = None, facet: str | N
     """The rows strictly outside their group's fences.  Output: facet, color, key, y."""
     keys = _keys(key)
     base, groups = _box_base(df, y, color, facet, keys)
-    whole = not groups
-    if whole:
-        base, groups = base.withColumn("__g", F.lit(0)), ["__g"]
+    if not groups:
+        q = _whole_quartiles(base.select("y"), method)
+        if q is None:
+            return base.select(*keys, "y").where(F.lit(False))
+        lof = q["q1"] - 1.5 * (q["q3"] - q["q1"])
+        hif = q["q3"] + 1.5 * (q["q3"] - q["q1"])
+        return base.where((F.col("y") < F.lit(lof)) | (F.col("y") > F.lit(hif))).select(*keys, "y")
     qbase = base.select(*groups, "y")
     if method == "approx":
         q = F.percentile_approx("y", [0.25, 0.75], 10000)
@@ -290,8 +337,7 @@ def box_outliers(df: DataFrame, y: str, color: str | None = None, facet: str | N
     fenced = _fenced(stats).select(*groups, "__lof", "__hif")
     rows = join_on_keys(base, fenced, groups)
     out = rows.where((F.col("y") < F.col("__lof")) | (F.col("y") > F.col("__hif")))
-    out = out.select(*groups, *keys, "y")
-    return out.drop("__g") if whole else out
+    return out.select(*groups, *keys, "y")
 
 
 def chart_data(df: DataFrame, kind: str, x: str | None = None, y: str | None = None,

@@ -28,11 +28,12 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def positions(df: DataFrame, order: list[Column], name: str = "pos",
-              num_partitions: int | None = None) -> DataFrame:
+              num_partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
 
     ``order`` should be a total order (end it with a unique key); rows that
-    tie are numbered in an arbitrary but fixed order.
+    tie are numbered in an arbitrary but fixed order.  With ``total`` the
+    number of rows is added under that name as well.
     """
     work_dir(df.sparkSession)
     n = _partitions(df, num_partitions)
@@ -43,11 +44,12 @@ def positions(df: DataFrame, order: list[Column], name: str = "pos",
                             - F.col(_PID).cast("long") * F.lit(1 << 33)))
     numbered = numbered.checkpoint(eager=True)
     counts = numbered.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"))
+    extra = [F.sum("__n").over(Window.partitionBy()).alias(total)] if total else []
     offsets = counts.select(
         _PID,
         (F.sum("__n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding,
                                                              Window.currentRow))
-         - F.col("__n")).alias("__offset"))
+         - F.col("__n")).alias("__offset"), *extra)
     out = numbered.join(F.broadcast(offsets), _PID)
     return (out.withColumn(name, F.col("__offset") + F.col(_LOCAL) + F.lit(1))
             .drop(_PID, _LOCAL, "__offset"))
@@ -60,17 +62,15 @@ def group_positions(df: DataFrame, groups: list[str], order: list[Column],
     Also adds ``__n``, the size of the row's group.  A group may be any size;
     its rows are numbered across as many partitions as it spans.
     """
-    whole = not groups
-    if whole:
-        df, groups = df.withColumn("__g", F.lit(0)), ["__g"]
+    if not groups:
+        return positions(df, order, name, num_partitions, total="__n")
     group_cols = [F.col(g).asc_nulls_last() for g in groups]
     pos = positions(df, group_cols + order, "__gpos", num_partitions)
     starts = pos.groupBy(*groups).agg(F.min("__gpos").alias("__start"),
                                       F.count(F.lit(1)).alias("__n"))
-    out = join_on_keys(pos, F.broadcast(starts) if whole else starts, groups)
-    out = (out.withColumn(name, F.col("__gpos") - F.col("__start") + F.lit(1))
-           .drop("__gpos", "__start"))
-    return out.drop("__g") if whole else out
+    out = join_on_keys(pos, starts, groups)
+    return (out.withColumn(name, F.col("__gpos") - F.col("__start") + F.lit(1))
+            .drop("__gpos", "__start"))
 
 
 def running_sum(df: DataFrame, groups: list[str], order: list[Column], value: Column,

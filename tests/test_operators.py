@@ -261,3 +261,20 @@ def test_table_summary_and_domains(items):
     assert (d["amount"]["lo"], d["amount"]["hi"], d["amount"]["n_null"]) == ("-5", "20", 1)
     assert d["seen"]["hi"] == "2024-01-03 00:00:01"
     assert d["tag"]["kind"] == "discrete" and d["tag"]["n_distinct"] == 4
+
+
+def test_box_stats_of_whole_column(boxes):
+    a = boxes.where("color = 'a'")
+    whole = charts.box_stats(a, "y").first()
+    grouped = {r["color"]: r for r in charts.box_stats(boxes, "y", color="color").collect()}["a"]
+    for k in ("n", "whisker_lo", "q1", "median", "q3", "whisker_hi", "n_outliers"):
+        assert whole[k] == grouped[k]
+    assert [r["y"] for r in charts.box_outliers(a, "y", key="id").collect()] == [15.0]
+    assert charts.box_stats(boxes.where("false"), "y").count() == 0
+
+
+def test_line_of_whole_table(spark):
+    df = spark.range(0, 50).select("id", F.col("id").cast("double").alias("x"),
+                                   F.when(F.col("id") % 10 == 3, None).otherwise(F.col("id") * 1.0).alias("y"))
+    got = {r["id"]: (r["segment"], r["seq"]) for r in charts.line_series(df, "x", "y", key="id").collect()}
+    assert got[0] == (0, 1) and got[4] == (1, 4) and got[49] == (5, 45) and 3 not in got
