@@ -36,5 +36,10 @@ def pick_per_key(df: DataFrame, keys: list[str | Column], rank: list[str], lates
 
 
 def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Remove exact copies; with ``key``, rows equal in the key are copies."""
-    return df.dropDuplicates([key]) if key else df.dropDuplicates()
+    """Remove exact copies.
+
+    Without ``key`` whole rows are compared, a hash aggregation on all
+    columns with map-side combining.  With ``key``, rows equal in the key are
+    taken as copies and one of them is kept.
+    """
+    return df.dropDuplicates([key]) if key else df.distinct()

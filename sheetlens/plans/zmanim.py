@@ -443,7 +443,7 @@ WHERE rk = 1
 def zmanim_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that arrived a day or more after their own date, per place and year."""
     z = distinct_rows(_zmanim(spark, data_dir).select("zman_id", "location", "civil_date",
-                                                      "loaded_at"), "zman_id")
+                                                      "loaded_at"))
     late = F.col("loaded_at") >= F.col("civil_date") + F.expr("INTERVAL 1 DAY")
     delay = F.timestamp_diff("DAY", F.col("civil_date"), F.col("loaded_at"))
     return z.groupBy("location", F.year("civil_date").alias("year")).agg(
@@ -483,7 +483,7 @@ FROM zmanim GROUP BY 1
 def sunset_source_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far sources disagree on sunset for the same place and day, in minutes."""
     z = distinct_rows(_zmanim(spark, data_dir).where(F.col("shkia").isNotNull())
-                      .select("zman_id", "location", "civil_date", "source", "shkia"), "zman_id")
+                      .select("zman_id", "location", "civil_date", "source", "shkia"))
     out = z.groupBy("location", "civil_date").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.count_distinct(norm_text(F.col("source"))).alias("n_sources"),
@@ -509,7 +509,7 @@ def dst_shift_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics, found by a distributed numbering, and no group is gathered.
     """
     z = distinct_rows(_zmanim(spark, data_dir).where(F.col("netz").isNotNull())
-                      .select("zman_id", "location", "civil_date", "netz"), "zman_id")
+                      .select("zman_id", "location", "civil_date", "netz"))
     z = z.withColumn("m", minutes_of_day(F.col("netz")))
     groups = ["location", "civil_date"]
     ranked = group_positions(z, groups, [F.col("m").asc(), F.col("zman_id").asc()], "rk")
@@ -620,7 +620,8 @@ ON l.location = s.location
 
 def shabbos_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from Friday candle lighting to Saturday nightfall per place and source."""
-    z = distinct_rows(_zmanim(spark, data_dir), "zman_id").withColumn(
+    z = distinct_rows(_zmanim(spark, data_dir).select(
+        "zman_id", "location", "source", "civil_date", "candle_lighting", "tzeis", "loaded_at")).withColumn(
         "source_norm", norm_text(F.col("source")))
     fri = z.where((F.dayofweek("civil_date") == 6) & F.col("candle_lighting").isNotNull())
     fri = pick_per_key(fri.select("location", "source_norm", F.col("civil_date").alias("friday"),
@@ -654,7 +655,7 @@ FROM f JOIN s ON f.location = s.location AND f.friday = s.friday AND f.source_no
 def polar_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days per place with no sunrise reported, with the place's extreme latitude."""
     z = distinct_rows(_zmanim(spark, data_dir).select("zman_id", "location", "latitude",
-                                                      "civil_date", "netz"), "zman_id")
+                                                      "civil_date", "netz"))
     far = F.max(F.struct(F.abs("latitude"), F.col("latitude")))
     out = z.groupBy("location").agg(
         far.alias("__lat"),
