@@ -708,3 +708,64 @@ def zmanim_chart(spark: SparkSession, data_dir: str, request: dict | None = None
 def chart_data_any_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart tab's default request: day-length boxes per time zone and DST panel, Shabbos rows."""
     return zmanim_chart(spark, data_dir)
+
+
+# ---------------------------------------------------------------- validations of the day's times
+
+# The times of a day in the order they occur: dawn, sunrise, latest morning
+# Shema, midday, earliest afternoon prayer, sunset, nightfall.
+DAY_ORDER = ["alos", "netz", "sof_zman_shma", "chatzos", "mincha_gedola", "shkia", "tzeis"]
+
+
+def zmanim_time_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports whose times of day are not strictly increasing in the order they occur.
+
+    Missing times are skipped; a row is reported when its present times,
+    taken in the order dawn ... nightfall, are not strictly increasing (a
+    repeated or swapped time).  Copies count once.  Output: zman_id,
+    location, civil_date, source, n_times (times present).
+    """
+    z = distinct_rows(_zmanim(spark, data_dir).select("zman_id", "location", "civil_date", "source",
+                                                      *DAY_ORDER))
+    present = F.filter(F.array(*[F.col(c) for c in DAY_ORDER]), lambda t: t.isNotNull())
+    bad = (present != F.array_sort(present)) | (F.size(F.array_distinct(present)) < F.size(present))
+    return z.where(bad).select("zman_id", "location", "civil_date", "source",
+                               F.size(present).alias("n_times"))
+
+
+ZMANIM_TIME_ORDER_VIOLATIONS_SQL = f"""
+SELECT zman_id, location, civil_date, source, CAST(len(t) AS INTEGER) AS n_times FROM (
+  SELECT DISTINCT zman_id, location, civil_date, source,
+         list_filter([{", ".join(DAY_ORDER)}], lambda x: x IS NOT NULL) AS t FROM zmanim)
+WHERE t <> list_sort(t) OR len(list_distinct(t)) < len(t)
+"""
+
+
+def candle_lead_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place, the usual number of minutes candle lighting precedes sunset.
+
+    Leads are whole minutes (rounded) over reports with both times; copies
+    count once.  mode_lead_min is the most frequent lead (ties by the
+    smaller lead), n_at_mode its count and n_rows all such reports; places
+    whose reports disagree with their own custom stand out by a low share.
+    """
+    z = distinct_rows(_zmanim(spark, data_dir).where(
+        F.col("candle_lighting").isNotNull() & F.col("shkia").isNotNull())
+        .select("zman_id", "location", "candle_lighting", "shkia"))
+    lead = F.round(minutes_between(F.col("candle_lighting"), F.col("shkia"))).cast("int")
+    per = z.groupBy("location", lead.alias("lead")).agg(F.count(F.lit(1)).alias("k"))
+    best = F.max(F.struct(F.col("k"), (-F.col("lead")).alias("neg")))
+    out = per.groupBy("location").agg(F.sum("k").alias("n_rows"), best.alias("__b"))
+    return out.select("location", F.col("n_rows").cast("long"),
+                      (-F.col("__b.neg")).alias("mode_lead_min"), F.col("__b.k").alias("n_at_mode"))
+
+
+CANDLE_LEAD_BY_PLACE_SQL = """
+WITH z AS (SELECT DISTINCT zman_id, location, candle_lighting, shkia FROM zmanim
+           WHERE candle_lighting IS NOT NULL AND shkia IS NOT NULL),
+p AS (SELECT location, CAST(round(date_diff('microsecond', candle_lighting, shkia) / 6e7) AS INTEGER) AS lead,
+             count(*) AS k FROM z GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY location ORDER BY k DESC, lead) AS rk,
+             sum(k) OVER (PARTITION BY location) AS n_rows FROM p)
+SELECT location, CAST(n_rows AS BIGINT) AS n_rows, lead AS mode_lead_min, k AS n_at_mode FROM r WHERE rk = 1
+"""
