@@ -21,12 +21,6 @@ from sheetlens.session import work_dir
 _PID, _LOCAL = "__pid", "__local"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def positions(df: DataFrame, order: list[Column], name: str = "pos",
               num_partitions: int | None = None, total: str | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``.
@@ -36,8 +30,11 @@ def positions(df: DataFrame, order: list[Column], name: str = "pos",
     number of rows is added under that name as well.
     """
     work_dir(df.sparkSession)
-    n = _partitions(df, num_partitions)
-    numbered = (df.repartitionByRange(n, *order)
+    # Without a fixed count, adaptive execution may merge neighbouring ranges
+    # of a small input; partition ids are read after the merge, in the same stage.
+    ranged = (df.repartitionByRange(num_partitions, *order) if num_partitions
+              else df.repartitionByRange(*order))
+    numbered = (ranged
                 .sortWithinPartitions(*order)
                 .withColumn(_PID, F.spark_partition_id())
                 .withColumn(_LOCAL, F.monotonically_increasing_id()
