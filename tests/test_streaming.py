@@ -101,3 +101,29 @@ def test_sheet_lists_replay_changes_nothing(spark, scratch):
     final = {(r["workbook"], r["sheet_index"]): r["sheet"] for r in jobs.read_sheet_lists(spark, target).collect()}
     assert final == {("book.xlsx", 1): "C", ("other.xlsx", 0): None}
     assert len(log.committed_folders(spark, target)) == 2
+
+
+def test_upload_totals_survive_restart(spark, sf001, scratch):
+    files = read_table(spark, sf001, "workbook_files")
+    parts = _split_by_arrival(files.withColumnRenamed("modification_time", "loaded_at"),
+                              os.path.join(scratch, "src"), 3)
+    watched = os.path.join(scratch, "in")
+    target, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    schema = files.withColumnRenamed("modification_time", "loaded_at").schema
+
+    def stream():
+        return jobs.file_stream(spark, watched, schema, 1).withColumnRenamed("loaded_at", "modification_time")
+    _feed(parts, watched, 1)
+    jobs.follow_uploads(stream(), target, ckpt)
+    _feed(parts, watched, 3)
+    jobs.follow_uploads(stream(), target, ckpt)
+    jobs.follow_uploads(stream(), target, ckpt)
+    got = {r["workbook"]: (r["n_uploads"], r["latest_path"], r["total_bytes"])
+           for r in jobs.upload_totals(spark, target).collect()}
+    exp = {}
+    for r in files.collect():
+        n, best, size = exp.get(r["workbook"], (0, None, 0))
+        cand = (r["modification_time"], r["path"])
+        exp[r["workbook"]] = (n + 1, max(best, cand) if best else cand, size + r["length"])
+    assert got == {k: (n, best[1], size) for k, (n, best, size) in exp.items()}
+    assert sum(v[0] for v in got.values()) == files.count()
