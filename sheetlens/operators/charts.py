@@ -12,7 +12,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from sheetlens.functions.columns import col_of, finite, is_continuous_type, is_discrete_type
+from sheetlens.functions.columns import col_of, finite, is_continuous_type
 from sheetlens.operators.filters import boolean_filter, drop_incomplete
 from sheetlens.operators.keys import join_on_keys
 from sheetlens.operators.positions import group_positions, running_sum
@@ -370,4 +370,4 @@ def chart_data(df: DataFrame, kind: str, x: str | None = None, y: str | None = N
 
 
 __all__ = ["bar_totals", "bar_segments", "line_series", "scatter_points", "histogram",
-           "box_stats", "box_outliers", "chart_data", "is_discrete_type"]
+           "box_stats", "box_outliers", "chart_data"]

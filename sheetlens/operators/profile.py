@@ -66,29 +66,44 @@ def _domain_text(c: Column, dt: T.DataType) -> Column:
     return render_text(c, dt)
 
 
-def _distinct_key(c: Column, dt: T.DataType) -> Column:
-    """A text key that is equal exactly when two non-null values are equal."""
+def _distinct_key(c: Column, dt: T.DataType) -> tuple[str, Column]:
+    """A key of one of three kinds (long, double, text) equal exactly when values are equal."""
+    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return "long", c.cast("long")
+    if isinstance(dt, T.BooleanType):
+        return "long", c.cast("long")
+    if isinstance(dt, T.DateType):
+        return "long", F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+        return "long", F.timestamp_diff("MICROSECOND", epoch, c.cast(T.TimestampNTZType()))
     if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return (c + F.lit(0.0)).cast("string")
+        return "double", c.cast("double")
     if isinstance(dt, T.BinaryType):
-        return F.hex(c)
+        return "text", F.hex(c)
     if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(c)
-    return c.cast("string")
+        return "text", F.to_json(c)
+    return "text", c.cast("string")
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column: i (column position), n_distinct.
 
-    All columns are stacked into (column, value) pairs in one pass; the
-    partial aggregate keeps each task's distinct pairs only, so one shuffle
-    serves every column.
+    Columns are stacked into (column, value) pairs, one stack per key kind
+    (whole numbers and times as longs, floating numbers, text), so that one
+    shuffle serves all columns of a kind; the partial aggregate keeps each
+    task's distinct pairs only.
     """
-    pairs = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), _distinct_key(col_of(f.name), f.dataType).alias("v"))
-        for i, f in enumerate(df.schema.fields)])))
-    distinct = pairs.where(F.col("v").isNotNull()).groupBy("i", "v").agg(F.lit(1).alias("__one"))
-    return distinct.groupBy("i").agg(F.count(F.lit(1)).alias("n_distinct"))
+    stacks: dict[str, list[Column]] = {}
+    for i, f in enumerate(df.schema.fields):
+        kind, key = _distinct_key(col_of(f.name), f.dataType)
+        stacks.setdefault(kind, []).append(F.struct(F.lit(i).alias("i"), key.alias("v")))
+    parts = []
+    for kind, structs in stacks.items():
+        pairs = df.select(F.inline(F.array(*structs)))
+        distinct = pairs.where(F.col("v").isNotNull()).groupBy("i", "v").agg(F.lit(1).alias("__one"))
+        parts.append(distinct.groupBy("i").agg(F.count(F.lit(1)).alias("n_distinct")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def filter_domains(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sheetlens.functions.columns import (
-    finite, flag_is, hours_between, minutes_between, minutes_of_day, norm_text,
+    flag_is, hours_between, minutes_between, minutes_of_day, norm_text,
 )
 from sheetlens.operators import charts, filters, profile, scales
 from sheetlens.operators.browse import sort_order, sort_rows

@@ -46,6 +46,19 @@ CELL_SCHEMA = T.StructType([
 _BATCH = 8192
 
 
+def read_uploads(spark, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Workbook files under ``path`` as rows of path, workbook, modification_time, length, content.
+
+    Uses Spark's binary file source, which lists files in parallel and reads
+    each one whole; ``workbook`` is the file name.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path))
+    return files.select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("workbook"),
+                        F.col("modificationTime").cast(T.TimestampNTZType()).alias("modification_time"),
+                        "length", "content")
+
+
 def _spread(files: DataFrame) -> DataFrame:
     ship_package(files.sparkSession)
     n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))

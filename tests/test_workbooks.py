@@ -113,3 +113,19 @@ def test_sheet_sizes(files):
     assert (z["n_rows"], z["n_columns"], z["n_error"], z["n_boolean"]) == (4, 8, 1, 2)
     assert sizes[("/up/main.xlsx", "Empty")]["n_cells"] == 0
     assert ("/up/junk.xlsx", "Zeta") not in sizes
+
+
+def test_read_uploads_from_a_folder(spark, scratch):
+    import os
+    folder = os.path.join(scratch, "uploads", "2030")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.xlsx"), "wb") as f:
+        f.write(workbook_bytes({"Zeta": {1: [("s", "k")], 2: [("n", 5)]}}))
+    with open(os.path.join(folder, "broken.xlsx"), "wb") as f:
+        f.write(b"made-up bytes, not a workbook")
+    with open(os.path.join(folder, "notes.txt"), "w") as f:
+        f.write("ignored")
+    files = wb.read_uploads(spark, os.path.join(scratch, "uploads"))
+    assert sorted(r["workbook"] for r in files.collect()) == ["a.xlsx", "broken.xlsx"]
+    listing = {r["file"].rsplit("/", 1)[-1]: r["readable"] for r in wb.workbook_listing(files).collect()}
+    assert listing == {"a.xlsx": True, "broken.xlsx": False}
