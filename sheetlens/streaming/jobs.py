@@ -59,32 +59,47 @@ LATEST_SCHEMA = T.StructType([
 _DAY_KEY = ["location", "civil_date", "source_norm"]
 
 
+def _year_key(ts: str) -> F.Column:
+    """The part a row belongs to: its year as text, or 'none' without a date."""
+    return F.coalesce(F.year(F.col(ts)).cast("string"), F.lit("none"))
+
+
 def upsert_zmanim(stream: DataFrame, target: str, checkpoint: str) -> None:
     """Keep, per place, day and source, the latest row of a zmanim stream in ``target``.
 
-    Each micro-batch is reduced to its latest rows, merged with the current
-    snapshot by the same rule, and written as the next snapshot.  Late rows
-    are merged like any other; a replayed batch is skipped.
+    The table is split by civil year.  Each micro-batch is reduced to its
+    latest rows, merged with the current rows of only the years it touches,
+    and those years are written anew; untouched years stay where they are.
+    Late rows are merged like any other; a replayed batch is skipped.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if log.is_committed(spark, target, batch_id):
             return
-        current = log.read_latest(spark, target, LATEST_SCHEMA)
-        merged = pick_per_key(current.unionByName(latest_per_day(batch)), _DAY_KEY,
+        fresh = latest_per_day(batch).withColumn("part_key", _year_key("civil_date"))
+        years = {r["part_key"] for r in fresh.select("part_key").distinct().collect()}
+        if not years:
+            return
+        current = log.read_paths(spark, log.latest_part_paths(spark, target, years), LATEST_SCHEMA)
+        merged = pick_per_key(current.unionByName(fresh.drop("part_key")), _DAY_KEY,
                               ["loaded_at", "zman_id"]).select(*LATEST_SCHEMA.names)
         folder = log.new_folder(target, batch_id)
-        merged.write.parquet(folder)
-        log.commit(spark, target, batch_id, folder)
+        log.write_parts(merged.withColumn("part_key", _year_key("civil_date")), folder, "part_key")
+        log.commit(spark, target, batch_id, folder, sorted(years))
     run_to_end(stream, apply, checkpoint)
 
 
+def read_upserted(spark: SparkSession, target: str) -> DataFrame:
+    """The current upserted table: the newest version of every year."""
+    return log.read_paths(spark, log.latest_part_paths(spark, target), LATEST_SCHEMA)
+
+
 def zmanim_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream zmanim into an upserted table of current rows; return the final table."""
     base = out_dir or fresh_dir(spark, "zmanim_stream_upsert")
     target = os.path.join(base, "table")
     upsert_zmanim(table_stream(spark, data_dir, "zmanim"), target, os.path.join(base, "checkpoint"))
-    return log.read_latest(spark, target, LATEST_SCHEMA)
+    return read_upserted(spark, target)
 
 
 # ---------------------------------------------------------------- events first arrivals
@@ -98,27 +113,41 @@ _EVENT_KEY = ["event_date", "__title_key", "category_norm", "location"]
 
 
 def dedup_events(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Append to ``target`` each event content's first arrival from a calendar stream."""
+    """Append to ``target`` each event content's first arrival from a calendar stream.
+
+    Kept rows are split by the year of event_date, which is part of the
+    sameness key, so each batch compares only with kept rows of its own years.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if log.is_committed(spark, target, batch_id):
             return
-        firsts = first_imports(batch).drop("n_copies").withColumn("__title_key", F.trim("title"))
-        seen = log.read_all(spark, target, FIRST_SCHEMA).withColumn("__title_key", F.trim("title"))
+        firsts = (first_imports(batch).drop("n_copies").withColumn("__title_key", F.trim("title"))
+                  .withColumn("part_key", _year_key("event_date")))
+        years = {r["part_key"] for r in firsts.select("part_key").distinct().collect()}
+        if not years:
+            return
+        seen = log.read_paths(spark, log.all_part_paths(spark, target, years), FIRST_SCHEMA)
+        seen = seen.withColumn("__title_key", F.trim("title"))
         fresh = join_on_keys(firsts, seen.select(*_EVENT_KEY), _EVENT_KEY, "left_anti")
         folder = log.new_folder(target, batch_id)
-        fresh.select(*FIRST_SCHEMA.names).write.parquet(folder)
-        log.commit(spark, target, batch_id, folder)
+        log.write_parts(fresh.select(*FIRST_SCHEMA.names, "part_key"), folder, "part_key")
+        log.commit(spark, target, batch_id, folder, sorted(years))
     run_to_end(stream, apply, checkpoint)
 
 
+def read_first_arrivals(spark: SparkSession, target: str) -> DataFrame:
+    """Every kept first arrival."""
+    return log.read_paths(spark, log.all_part_paths(spark, target), FIRST_SCHEMA)
+
+
 def events_stream_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the calendar feed, keeping the first arrival of each event; return all kept rows."""
     base = out_dir or fresh_dir(spark, "events_stream_dedup")
     target = os.path.join(base, "table")
     dedup_events(table_stream(spark, data_dir, "calendar_events"), target,
                  os.path.join(base, "checkpoint"))
-    return log.read_all(spark, target, FIRST_SCHEMA)
+    return read_first_arrivals(spark, target)
 
 
 # ---------------------------------------------------------------- arrivals per month

@@ -51,7 +51,7 @@ def test_upsert_survives_restart(spark, sf001, scratch):
     jobs.upsert_zmanim(jobs.file_stream(spark, watched, z.schema, 1), target, ckpt)
     jobs.upsert_zmanim(jobs.file_stream(spark, watched, z.schema, 1), target, ckpt)
     assert len(log.committed_folders(spark, target)) == 5
-    got = log.read_latest(spark, target, jobs.LATEST_SCHEMA)
+    got = jobs.read_upserted(spark, target)
     assert _rows(got) == _rows(latest_per_day(z))
 
 
@@ -64,7 +64,7 @@ def test_first_arrivals_survive_restart(spark, sf001, scratch):
     jobs.dedup_events(jobs.file_stream(spark, watched, e.schema, 1), target, ckpt)
     _feed(parts, watched, 4)
     jobs.dedup_events(jobs.file_stream(spark, watched, e.schema, 1), target, ckpt)
-    got = log.read_all(spark, target, jobs.FIRST_SCHEMA)
+    got = jobs.read_first_arrivals(spark, target)
     assert _rows(got) == _rows(first_imports(e).drop("n_copies"))
 
 
