@@ -61,3 +61,23 @@ def test_stream_month_counts(spark, sf001, scratch):
     streamed = streams.zmanim_arrivals_by_month(spark, sf001, scratch + "/am")
     cols, rows = duckdb_rows(sf001, zmanim.ZMANIM_ARRIVALS_BY_MONTH_SQL, SHEET_TABLES)
     assert not compare(streamed, cols, rows)
+
+
+@pytest.mark.parametrize("job,sql", PAIRS)
+def test_job_matches_statement_on_odd_rows(spark, odd_dir, job, sql):
+    """Nulls, repeated rows and repeated keys give the same rows as the statement."""
+    cols, rows = duckdb_rows(odd_dir, sql, SHEET_TABLES)
+    problems = compare(job(spark, odd_dir), cols, rows)
+    assert not problems, problems
+
+
+def test_stream_upsert_on_odd_rows(spark, odd_dir, scratch):
+    streamed = streams.zmanim_stream_upsert(spark, odd_dir, scratch + "/up")
+    cols, rows = duckdb_rows(odd_dir, zmanim.ZMANIM_LATEST_PER_DAY_SQL, SHEET_TABLES)
+    assert not compare(streamed, cols, rows)
+
+
+def test_stream_dedup_on_odd_rows(spark, odd_dir, scratch):
+    streamed = streams.events_stream_dedup(spark, odd_dir, scratch + "/dd")
+    cols, rows = duckdb_rows(odd_dir, calendar.EVENTS_STREAM_DEDUP_SQL, SHEET_TABLES)
+    assert not compare(streamed, cols, rows)
