@@ -48,6 +48,11 @@ def ingest_errors_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
     return wb.ingest_errors(wb.decode_cells(_files(spark, data_dir), "Zmanim"))
 
 
+def sheet_load_losses_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload and column of the Zmanim sheet, the filled cells the typed load nulls."""
+    return wb.load_losses(wb.decode_cells(_files(spark, data_dir), "Zmanim"))
+
+
 def workbook_sheet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and cells of each kind per sheet of every readable upload."""
     files = _files(spark, data_dir)

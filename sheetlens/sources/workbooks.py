@@ -351,6 +351,36 @@ def typed_tables(decoded: DataFrame, sheets: list[str]) -> dict[str, DataFrame]:
     return out
 
 
+def load_losses(decoded: DataFrame, guess_rows: int | None = None) -> DataFrame:
+    """Per file, sheet and column, the non-blank cells the typed load turns into null.
+
+    Columns are typed as ``typed_table`` types them (all rows, or each
+    sheet's first ``guess_rows`` rows as a guessing reader would).  A cell is
+    lost when it holds a spreadsheet error, or when its column's type cannot
+    hold it: text in a number, date or flag column, a number in a date
+    column, the 1900 system's day 60.  Whitespace-only text is a blank, not
+    a loss.  Output: file, sheet, column, spark_type, n_cells (non-blank data
+    cells), n_error, n_misfit, for columns that lose at least one cell.
+    """
+    types = infer_column_types(decoded, guess_rows, by_sheet=True).select(
+        "sheet", F.col("column").alias("name"), "spark_type")
+    cells = decoded.where(F.col("stage").isNull() & ~F.col("is_header")
+                          & (F.col("kind") != F.lit("blank"))
+                          & ~((F.col("kind") == F.lit("text")) & (F.trim("raw") == F.lit(""))))
+    typed = cells.select("_file", "sheet", "name", "kind", "raw").join(types, ["sheet", "name"])
+    kind, raw, target = F.col("kind"), F.col("raw"), F.col("spark_type")
+    is_null = F.lit(True)
+    for t in reversed(("boolean", "double", "timestamp_ntz", "string")):
+        is_null = F.when(target == F.lit(t), _cast_cell(kind, raw, t).cast(t).isNull()).otherwise(is_null)
+    error = kind == F.lit("error")
+    out = typed.groupBy("_file", "sheet", "name", "spark_type").agg(
+        F.count(F.lit(1)).alias("n_cells"), F.count_if(error).alias("n_error"),
+        F.count_if(~error & is_null).alias("n_misfit"))
+    return out.where((F.col("n_error") + F.col("n_misfit")) > 0).select(
+        F.col("_file").alias("file"), "sheet", F.col("name").alias("column"), "spark_type",
+        "n_cells", "n_error", "n_misfit")
+
+
 def sheet_sizes(listing: DataFrame, decoded: DataFrame) -> DataFrame:
     """Rows and cells per sheet of every readable workbook, empty sheets included."""
     sheets = listing.where(F.col("readable")).select(

@@ -129,3 +129,41 @@ def test_read_uploads_from_a_folder(spark, scratch):
     assert sorted(r["workbook"] for r in files.collect()) == ["a.xlsx", "broken.xlsx"]
     listing = {r["file"].rsplit("/", 1)[-1]: r["readable"] for r in wb.workbook_listing(files).collect()}
     assert listing == {"a.xlsx": True, "broken.xlsx": False}
+
+
+def test_load_losses_name_error_cells_and_misfits(files):
+    got = {(r["file"], r["column"]): (r["spark_type"], r["n_cells"], r["n_error"], r["n_misfit"])
+           for r in wb.load_losses(wb.decode_cells(files, "Zeta")).collect()}
+    assert got[("/up/main.xlsx", "a...3")] == ("double", 2, 1, 0)
+    assert got[("/up/main.xlsx", "when")] == ("timestamp_ntz", 3, 0, 1)
+    assert ("/up/main.xlsx", "mix") not in got
+
+
+def test_load_losses_agree_cell_by_cell_with_the_typed_table(spark, files):
+    decoded = wb.decode_cells(files, "Zeta").cache()
+    wide = wb.typed_table(decoded)
+    names = [c for c in wide.columns if c not in ("_file", "_row")]
+    values = {(r["_file"], r["_row"], n): r[n] for r in wide.collect() for n in names}
+    expected = {}
+    for r in decoded.where("stage IS NULL AND NOT is_header AND kind <> 'blank'").collect():
+        if r["kind"] == "text" and not (r["raw"] or "").strip():
+            continue
+        key = (r["_file"], r["name"])
+        total, lost = expected.get(key, (0, 0))
+        expected[key] = (total + 1, lost + (values[(r["_file"], r["_row"], r["name"])] is None))
+    got = {(r["file"], r["column"]): (r["n_cells"], r["n_error"] + r["n_misfit"])
+           for r in wb.load_losses(decoded).collect()}
+    assert got == {k: v for k, v in expected.items() if v[1] > 0}
+    decoded.unpersist()
+
+
+def test_guessing_reader_loses_late_misfits(spark):
+    rows = {1: [("s", "n")]}
+    rows.update({r: [("n", r)] for r in range(2, 8)})
+    rows[8] = [("s", "late text")]
+    files = _files(spark, [("/up/late.xlsx", workbook_bytes({"S": rows}))])
+    decoded = wb.decode_cells(files, "S")
+    assert wb.load_losses(decoded).count() == 0
+    got = wb.load_losses(decoded, guess_rows=3).collect()
+    assert [(r["column"], r["spark_type"], r["n_cells"], r["n_misfit"]) for r in got] == [
+        ("n", "double", 7, 1)]
