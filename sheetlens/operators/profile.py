@@ -60,50 +60,50 @@ def boolean_columns(df: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _domain_text(c: Column, dt: T.DataType) -> Column:
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
-    return render_text(c, dt)
-
-
-def _distinct_key(c: Column, dt: T.DataType) -> tuple[str, Column]:
-    """A key of one of three kinds (long, double, text) equal exactly when values are equal."""
-    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return "long", c.cast("long")
-    if isinstance(dt, T.BooleanType):
-        return "long", c.cast("long")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+
+_INTS = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_TIMES = (T.TimestampType, T.TimestampNTZType)
+
+
+def _is_wide_decimal(dt: T.DataType) -> bool:
+    return isinstance(dt, T.DecimalType) and dt.precision > 15
+
+
+def _slots(c: Column, dt: T.DataType) -> tuple[Column, Column, Column]:
+    """A value as (long, double, text) with exactly one slot set, equal exactly when values are.
+
+    Whole numbers, flags, dates (days) and timestamps (microseconds of wall
+    clock) take the long slot, so their extremes come back exactly; floating
+    numbers and decimals of up to 15 digits take the double slot; everything
+    else is compared as text.
+    """
+    none_l, none_d, none_t = F.lit(None).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("string")
+    if isinstance(dt, (*_INTS, T.BooleanType)):
+        return c.cast("long"), none_d, none_t
     if isinstance(dt, T.DateType):
-        return "long", F.datediff(c, F.lit("1970-01-01").cast("date")).cast("long")
-    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-        return "long", F.timestamp_diff("MICROSECOND", epoch, c.cast(T.TimestampNTZType()))
-    if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return "double", c.cast("double")
+        return F.unix_date(c).cast("long"), none_d, none_t
+    if isinstance(dt, _TIMES):
+        return F.timestamp_diff("MICROSECOND", _epoch_ntz(), c.cast(T.TimestampNTZType())), none_d, none_t
+    if isinstance(dt, (T.FloatType, T.DoubleType)) or (isinstance(dt, T.DecimalType) and not _is_wide_decimal(dt)):
+        return none_l, c.cast("double"), none_t
     if isinstance(dt, T.BinaryType):
-        return "text", F.hex(c)
+        return none_l, none_d, F.hex(c)
     if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-        return "text", F.to_json(c)
-    return "text", c.cast("string")
-
+        return none_l, none_d, F.to_json(c)
+    return none_l, none_d, c.cast("string")
 
-def distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact distinct non-null values per column: i (column position), n_distinct.
 
-    Columns are stacked into (column, value) pairs, one stack per key kind
-    (whole numbers and times as longs, floating numbers, text), so that one
-    shuffle serves all columns of a kind; the partial aggregate keeps each
-    task's distinct pairs only.
-    """
-    stacks: dict[str, list[Column]] = {}
-    for i, f in enumerate(df.schema.fields):
-        kind, key = _distinct_key(col_of(f.name), f.dataType)
-        stacks.setdefault(kind, []).append(F.struct(F.lit(i).alias("i"), key.alias("v")))
-    parts = []
-    for kind, structs in stacks.items():
-        pairs = df.select(F.inline(F.array(*structs)))
-        distinct = pairs.where(F.col("v").isNotNull()).groupBy("i", "v").agg(F.lit(1).alias("__one"))
-        parts.append(distinct.groupBy("i").agg(F.count(F.lit(1)).alias("n_distinct")))
-    return reduce(DataFrame.unionByName, parts)
+def _extreme_text(v: Column, dt: T.DataType) -> Column:
+    """An extreme taken in its slot, turned back into the column's type and shown as text."""
+    if isinstance(dt, T.DateType):
+        return F.date_format(F.date_from_unix_date(v.cast("int")), "yyyy-MM-dd HH:mm:ss")
+    if isinstance(dt, _TIMES):
+        return F.date_format(F.timestamp_add("MICROSECOND", v, _epoch_ntz()), "yyyy-MM-dd HH:mm:ss")
+    return render_text(v.cast(dt), dt)
 
 
 def filter_domains(df: DataFrame) -> DataFrame:
@@ -112,36 +112,61 @@ def filter_domains(df: DataFrame) -> DataFrame:
     kind is continuous for numbers, dates and timestamps and discrete
     otherwise; lo and hi are the extreme non-null, non-NaN values of a
     continuous column as text; n_null counts nulls; n_distinct counts
-    distinct non-null values; is_constant is n_distinct <= 1.  One
-    aggregation pass gives ranges and null counts, one stacked distinct
-    count gives n_distinct for all columns.
+    distinct non-null values; is_constant is n_distinct <= 1.
+
+    One scan does it all: every row is stacked into one (column, value) pair
+    per column, the pairs are counted by a partial aggregate before the
+    shuffle (so a hot or constant value costs one pair per task), and a
+    second, small aggregate per column reads the null count, the distinct
+    count and the extremes off the distinct pairs.
     """
-    aggs, rows = [], []
-    for i, f in enumerate(df.schema.fields):
-        c = col_of(f.name)
-        cont = is_continuous_type(f.dataType)
-        clean = c
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            clean = F.when(~F.isnan(c), c)
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if cont:
-            aggs.append(F.min(clean).alias(f"lo{i}"))
-            aggs.append(F.max(clean).alias(f"hi{i}"))
-            lo = _domain_text(F.col(f"lo{i}"), f.dataType)
-            hi = _domain_text(F.col(f"hi{i}"), f.dataType)
+    fields = df.schema.fields
+    spark = df.sparkSession
+    meta_schema = "i int, column string, kind string"
+    meta = spark.createDataFrame(
+        [(i, f.name, "continuous" if is_continuous_type(f.dataType) else "discrete")
+         for i, f in enumerate(fields)], meta_schema)
+    if not fields:
+        return meta.select("column", "kind", F.lit(None).cast("string").alias("lo"),
+                           F.lit(None).cast("string").alias("hi"), F.lit(0).cast("long").alias("n_null"),
+                           F.lit(0).cast("long").alias("n_distinct"), F.lit(True).alias("is_constant"))
+    structs = []
+    for i, f in enumerate(fields):
+        l, d, t = _slots(col_of(f.name), f.dataType)
+        structs.append(F.struct(F.lit(i).alias("i"), l.alias("l"), d.alias("d"), t.alias("t")))
+    pairs = df.select(F.inline(F.array(*structs)))
+    distinct = pairs.groupBy("i", "l", "d", "t").agg(F.count(F.lit(1)).alias("__c"))
+    is_null = F.col("l").isNull() & F.col("d").isNull() & F.col("t").isNull()
+    real = F.when(~F.isnan("d"), F.col("d"))
+    aggs = [F.sum(F.when(is_null, F.col("__c"))).alias("n_null"),
+            F.count_if(~is_null).alias("n_distinct"),
+            F.min("l").alias("lo_l"), F.max("l").alias("hi_l"),
+            F.min(real).alias("lo_d"), F.max(real).alias("hi_d")]
+    wide = [(i, f) for i, f in enumerate(fields) if _is_wide_decimal(f.dataType)]
+    for i, f in wide:
+        v = F.when(F.col("i") == F.lit(i), F.col("t").cast(f.dataType))
+        aggs += [F.min(v).alias(f"lo_w{i}"), F.max(v).alias(f"hi_w{i}")]
+    stats = distinct.groupBy("i").agg(*aggs)
+    lo = hi = F.lit(None).cast("string")
+    for i, f in enumerate(fields):
+        dt = f.dataType
+        if not is_continuous_type(dt):
+            continue
+        if _is_wide_decimal(dt):
+            lo_v, hi_v = F.col(f"lo_w{i}"), F.col(f"hi_w{i}")
+        elif isinstance(dt, (T.FloatType, T.DoubleType, T.DecimalType)):
+            lo_v, hi_v = F.col("lo_d"), F.col("hi_d")
         else:
-            lo = hi = F.lit(None).cast("string")
-        rows.append(F.struct(
-            F.lit(i).alias("i"),
-            F.lit(f.name).alias("column"),
-            F.lit("continuous" if cont else "discrete").alias("kind"),
-            lo.alias("lo"), hi.alias("hi"),
-            F.col(f"n{i}").cast("long").alias("n_null")))
-    ranges = df.agg(*aggs).select(F.inline(F.array(*rows)))
-    out = ranges.join(F.broadcast(distinct_counts(df)), "i", "left")
+            lo_v, hi_v = F.col("lo_l"), F.col("hi_l")
+        here = F.col("i") == F.lit(i)
+        lo = F.when(here, _extreme_text(lo_v, dt)).otherwise(lo)
+        hi = F.when(here, _extreme_text(hi_v, dt)).otherwise(hi)
+    # One row per column on both sides: the broadcast is bounded by the schema width.
+    out = meta.join(F.broadcast(stats), "i", "left")
     n = F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long")
-    return out.select("column", "kind", "lo", "hi", "n_null", n.alias("n_distinct"),
-                      (n <= 1).alias("is_constant"))
+    return out.select("column", "kind", lo.alias("lo"), hi.alias("hi"),
+                      F.coalesce(F.col("n_null"), F.lit(0)).cast("long").alias("n_null"),
+                      n.alias("n_distinct"), (n <= 1).alias("is_constant"))
 
 
 def match_counts(df: DataFrame, predicate: Column) -> DataFrame:

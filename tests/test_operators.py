@@ -278,3 +278,56 @@ def test_line_of_whole_table(spark):
                                    F.when(F.col("id") % 10 == 3, None).otherwise(F.col("id") * 1.0).alias("y"))
     got = {r["id"]: (r["segment"], r["seq"]) for r in charts.line_series(df, "x", "y", key="id").collect()}
     assert got[0] == (0, 1) and got[4] == (1, 4) and got[49] == (5, 45) and 3 not in got
+
+
+def test_filter_domains_agree_with_brute_force(spark):
+    import datetime as dt
+    import decimal
+    import math
+    schema = ("n int, x double, f float, small decimal(10,2), wide decimal(30,4), day date, "
+              "ts timestamp_ntz, flag boolean, s string")
+    D = decimal.Decimal
+    rows = [(1, 1.5, 0.1, D("1.10"), D("12345678901234567890.1234"), dt.date(2020, 1, 2),
+             dt.datetime(2020, 1, 2, 3, 4, 5), True, "a"),
+            (1, float("nan"), None, D("-3.00"), D("-1.0000"), None, None, False, "a"),
+            (None, -2.0, 0.1, None, None, dt.date(1969, 12, 31), dt.datetime(1969, 12, 31, 23, 59, 59),
+             None, None),
+            (7, float("nan"), 2.5, D("1.10"), D("12345678901234567890.1234"), dt.date(2020, 1, 2),
+             dt.datetime(2020, 1, 2, 3, 4, 5), True, "")]
+    df = spark.createDataFrame(rows, schema).repartition(3)
+    got = {r["column"]: r.asDict() for r in profile.filter_domains(df).collect()}
+
+    def show(v, name):
+        if v is None:
+            return None
+        if isinstance(v, dt.datetime):
+            return v.strftime("%Y-%m-%d %H:%M:%S")
+        if isinstance(v, dt.date):
+            return v.strftime("%Y-%m-%d 00:00:00")
+        if name == "f":
+            return str(v)
+        if isinstance(v, float) and v == math.floor(v):
+            return str(int(v))
+        return str(v)
+
+    floats = {"x": [1.5, -2.0], "f": ["0.1", "2.5"]}
+    for j, f in enumerate(df.schema.fields):
+        vals = [r[j] for r in rows]
+        present = [v for v in vals if v is not None]
+        keys = {("nan" if isinstance(v, float) and math.isnan(v) else v) for v in present}
+        g = got[f.name]
+        assert g["n_null"] == len(vals) - len(present), f.name
+        assert g["n_distinct"] == len(keys), f.name
+        assert g["is_constant"] == (len(keys) <= 1)
+        if f.name in ("flag", "s"):
+            assert g["kind"] == "discrete" and g["lo"] is None and g["hi"] is None
+            continue
+        assert g["kind"] == "continuous"
+        if f.name == "f":
+            assert (g["lo"], g["hi"]) == ("0.1", "2.5")
+            continue
+        real = [v for v in present if not (isinstance(v, float) and math.isnan(v))]
+        assert (g["lo"], g["hi"]) == (show(min(real), f.name), show(max(real), f.name)), f.name
+    empty = {r["column"]: r for r in profile.filter_domains(df.where("false")).collect()}
+    assert set(empty) == set(df.columns)
+    assert all(r["n_null"] == 0 and r["n_distinct"] == 0 and r["lo"] is None for r in empty.values())
