@@ -16,6 +16,7 @@ from sheetlens.functions.columns import col_of, finite, is_continuous_type
 from sheetlens.operators.filters import boolean_filter, drop_incomplete
 from sheetlens.operators.keys import join_on_keys
 from sheetlens.operators.positions import group_positions, running_sum
+from sheetlens.session import work_dir
 
 
 def _dtype(df: DataFrame, name: str) -> T.DataType:
@@ -201,8 +202,8 @@ def _quartile_ranks(method: str) -> list[tuple[str, Column, Column, Column]]:
     return out
 
 
-def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame:
-    """Exact quartiles per group from order statistics, without holding a group in memory."""
+def _ranked_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame:
+    """Exact quartiles per group by numbering every value of the group in order."""
     ranked = group_positions(base, groups, [F.col("y").asc()], "__r")
     sizes = ranked.groupBy(*groups).agg(F.first("__n").alias("__n"))
     spec = _quartile_ranks(method)
@@ -221,6 +222,74 @@ def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame
     return stats.select(*groups, F.col("__n").alias("n"), *cols)
 
 
+# Sketch-guided selection of order statistics.  Each quartile's ranks are
+# bracketed by sketch quantiles this far away in probability; the sketch's
+# own rank error is ten times smaller.  Groups below the size limit are
+# bracketed by their whole range, which holds every rank.
+_BRACKET = 1e-3
+_SKETCH_ACCURACY = 10_000
+_WHOLE_GROUP_LIMIT = 10_000
+_QUARTILE_P = (0.25, 0.5, 0.75)
+
+
+def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame:
+    """Exact quartiles per group without sorting or gathering whole groups.
+
+    Pass one gives each group's size, range and sketch quantiles just below
+    and above each quartile.  Pass two counts the values below each bracket
+    and keeps only the values inside it, a small share of a large group
+    (every value when the bracket is a run of equal values); only those are
+    numbered.  The value at rank r is then the (r - below)-th inside the
+    bracket.  A group whose bracket misses one of its ranks is done again by
+    numbering all its values, so the result is exact either way.
+    """
+    spec = _quartile_ranks(method)
+    probes = [q for p in _QUARTILE_P for q in (max(0.0, p - _BRACKET), min(1.0, p + _BRACKET))]
+    sketch = base.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("y").alias("__min"), F.max("y").alias("__max"),
+        F.percentile_approx("y", probes, _SKETCH_ACCURACY).alias("__p"))
+    whole = F.col("__n") < F.lit(_WHOLE_GROUP_LIMIT)
+    bracket_cols = []
+    for k, (nm, lo, hi, w) in enumerate(spec):
+        bracket_cols += [
+            lo.alias(f"__rlo{k}"), hi.alias(f"__rhi{k}"), w.alias(f"__w{k}"),
+            F.when(whole, F.col("__min")).otherwise(F.col("__p")[2 * k]).alias(f"__a{k}"),
+            F.when(whole, F.col("__max")).otherwise(F.col("__p")[2 * k + 1]).alias(f"__b{k}")]
+    # One row per group, read by both later passes: computed once and kept in
+    # memory (its lineage is a single aggregate, cheap to redo if lost).
+    brackets = sketch.select(*groups, "__n", *bracket_cols).cache()
+    bounds = [c for k in range(len(spec)) for c in (f"__a{k}", f"__b{k}")]
+    rows = join_on_keys(base.select(*groups, "y"), brackets.select(*groups, *bounds), groups)
+    y = F.col("y")
+    below = rows.groupBy(*groups).agg(
+        *[F.count_if(y < F.col(f"__a{k}")).alias(f"__below{k}") for k in range(len(spec))])
+    inside = rows.select(*groups, "y", F.explode(F.array(*[
+        F.when((y >= F.col(f"__a{k}")) & (y <= F.col(f"__b{k}")), F.lit(k)) for k in range(len(spec))
+    ])).alias("__k")).where(F.col("__k").isNotNull())
+    ranked = group_positions(inside, groups + ["__k"], [y.asc()], "__j")
+    stats = join_on_keys(brackets, below, groups)
+    slots = [F.struct(F.lit(2 * k + s).alias("__slot"), F.lit(k).alias("__k"),
+                      (F.col(f"__r{side}{k}") - F.col(f"__below{k}")).alias("__j"))
+             for k in range(len(spec)) for s, side in ((0, "lo"), (1, "hi"))]
+    needed = stats.select(*groups, F.inline(F.array(*slots)))
+    picked = join_on_keys(needed, ranked.select(*groups, "__k", "__j", "y"), groups + ["__k", "__j"])
+    values = picked.groupBy(*groups).agg(
+        F.map_from_entries(F.collect_list(F.struct("__slot", "y"))).alias("__vals"))
+    found = join_on_keys(stats, values, groups, "left")
+    cols, complete = [], F.lit(True)
+    for k, (nm, *_) in enumerate(spec):
+        vlo, vhi = F.element_at("__vals", F.lit(2 * k)), F.element_at("__vals", F.lit(2 * k + 1))
+        complete = complete & vlo.isNotNull() & vhi.isNotNull()
+        cols.append((vlo + F.col(f"__w{k}") * (vhi - vlo)).alias(nm))
+    out = found.select(*groups, F.col("__n").alias("n"), *cols, complete.alias("__ok")).cache()
+    missed = out.where(~F.col("__ok")).select(*groups)
+    good = out.where(F.col("__ok")).drop("__ok")
+    if missed.limit(1).count() == 0:
+        return good
+    redo = join_on_keys(base.select(*groups, "y"), missed, groups, "left_semi")
+    return good.unionByName(_ranked_quartiles(redo, groups, method))
+
+
 def _box_base(df: DataFrame, y: str, color: str | None, facet: str | None,
               key: list[str]) -> tuple[DataFrame, list[str]]:
     _require_numeric(df, y, "box y")

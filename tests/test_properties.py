@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -63,3 +64,62 @@ def test_histogram_matches_the_formula(spark, xs, bins):
         counts[b] = counts.get(b, 0) + 1
     assert {r["bin"]: r["n"] for r in h if r["n"]} == counts
     assert len(h) == bins
+
+
+def _hazen(ys, p):
+    s = np.sort(ys)
+    n = len(s)
+    h = min(max(n * p + 0.5, 1.0), float(n))
+    lo, hi = math.floor(h), math.ceil(h)
+    return s[lo - 1] + (h - lo) * (s[hi - 1] - s[lo - 1])
+
+
+def _large_groups(spark, n=120_000):
+    # "hot" holds two thirds of the rows with many ties; "spread" has distinct values;
+    # "flat" is one value repeated; "small" stays under the whole-group limit.
+    g = (F.when(F.col("id") % 3 != 0, F.lit("hot"))
+         .when(F.col("id") % 9 == 0, F.lit("flat"))
+         .when(F.col("id") % 9 == 3, F.lit("spread"))
+         .otherwise(F.when(F.col("id") < 3000, F.lit("small")).otherwise(F.lit("spread"))))
+    y = (F.when(g == "hot", (F.col("id") * 7919) % 1000 / F.lit(4.0))
+         .when(g == "flat", F.lit(2.5))
+         .otherwise(F.sin(F.col("id").cast("double")) * 100))
+    return spark.range(0, n).select("id", g.alias("g"), y.alias("y"))
+
+
+@pytest.mark.parametrize("method", ["linear", "hazen"])
+def test_box_quartiles_of_large_groups_match_numpy(spark, method):
+    df = _large_groups(spark)
+    got = {r["color"]: r for r in charts.box_stats(df, "y", color="g", method=method).collect()}
+    pdf = df.toPandas()
+    for g, part in pdf.groupby("g"):
+        ys = part["y"].to_numpy()
+        if method == "linear":
+            want = np.percentile(ys, [25, 50, 75])
+        else:
+            want = [_hazen(ys, p) for p in (0.25, 0.5, 0.75)]
+        r = got[g]
+        assert r["n"] == len(ys)
+        for k, w in zip(("q1", "median", "q3"), want):
+            assert math.isclose(r[k], w, rel_tol=1e-12, abs_tol=1e-9), (g, k, r[k], w)
+
+
+def test_box_quartiles_stay_exact_when_brackets_miss(spark, monkeypatch):
+    # A zero-width bracket misses most ranks, so the groups are redone by full numbering.
+    monkeypatch.setattr(charts, "_BRACKET", 0.0)
+    monkeypatch.setattr(charts, "_WHOLE_GROUP_LIMIT", 10)
+    redone = []
+    full = charts._ranked_quartiles
+
+    def counting(base, groups, method):
+        redone.append(1)
+        return full(base, groups, method)
+
+    monkeypatch.setattr(charts, "_ranked_quartiles", counting)
+    df = _large_groups(spark, 30_000)
+    got = {r["color"]: r for r in charts.box_stats(df, "y", color="g").collect()}
+    assert redone
+    pdf = df.toPandas()
+    for g, part in pdf.groupby("g"):
+        want = np.percentile(part["y"].to_numpy(), [25, 50, 75])
+        assert [got[g][k] for k in ("q1", "median", "q3")] == pytest.approx(list(want), rel=1e-12)
