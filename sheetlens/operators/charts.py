@@ -8,7 +8,6 @@ own.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -16,7 +15,6 @@ from sheetlens.functions.columns import col_of, finite, is_continuous_type
 from sheetlens.operators.filters import boolean_filter, drop_incomplete
 from sheetlens.operators.keys import join_on_keys
 from sheetlens.operators.positions import group_positions, running_sum
-from sheetlens.session import work_dir
 
 
 def _dtype(df: DataFrame, name: str) -> T.DataType:
@@ -313,22 +311,12 @@ def _whole_quartiles(base: DataFrame, method: str) -> dict | None:
         if not row["n"]:
             return None
         return {"n": row["n"], "q1": row["q"][0], "median": row["q"][1], "q3": row["q"][2]}
-    ranked = group_positions(base.select("y"), [], [F.col("y").asc()], "__r")
-    n = base.count()
-    if n == 0:
+    if method not in ("linear", "hazen"):
+        raise ValueError(f"unknown quartile method {method!r}")
+    row = _box_quartiles(base.select(F.lit(0).alias("__all"), "y"), ["__all"], method).first()
+    if row is None:
         return None
-    out = {"n": n}
-    spec = []
-    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-        h = 1 + (n - 1) * p if method == "linear" else min(max(n * p + 0.5, 1.0), float(n))
-        if method not in ("linear", "hazen"):
-            raise ValueError(f"unknown quartile method {method!r}")
-        spec.append((name, math.floor(h), math.ceil(h), h - math.floor(h)))
-    wanted = sorted({r for _, lo, hi, _ in spec for r in (lo, hi)})
-    values = {r["__r"]: r["y"] for r in ranked.where(F.col("__r").isin(*wanted)).collect()}
-    for name, lo, hi, w in spec:
-        out[name] = values[lo] + w * (values[hi] - values[lo])
-    return out
+    return {"n": row["n"], "q1": row["q1"], "median": row["median"], "q3": row["q3"]}
 
 
 def _whole_box(base: DataFrame, method: str) -> DataFrame:
