@@ -9,6 +9,9 @@ partitions.  The offsets table has one row per partition, a proven bound,
 so it is broadcast.  The numbered rows are checkpointed to the shared
 working folder: that fixes the order once, cuts the lineage, and keeps the
 positions stable if an executor is lost.
+
+Within groups, a partitioned window is used instead when an aggregate shows
+that no group exceeds a fixed row limit, so no window partition is unbounded.
 """
 
 from __future__ import annotations
@@ -20,6 +23,12 @@ from sheetlens.session import work_dir
 
 _PID, _LOCAL = "__pid", "__local"
 
+# A window partition may hold at most this many rows.  When every group is
+# this small, groups are numbered by a window partitioned on the group
+# (a hash shuffle); otherwise by the range-partitioned path, which spreads a
+# group of any size over many tasks.
+WINDOW_GROUP_LIMIT = 1_000_000
+
 
 def positions(df: DataFrame, order: list[Column], name: str = "pos",
               num_partitions: int | None = None, total: str | None = None) -> DataFrame:
@@ -56,11 +65,20 @@ def group_positions(df: DataFrame, groups: list[str], order: list[Column],
                     name: str = "rank", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group.
 
-    Also adds ``__n``, the size of the row's group.  A group may be any size;
-    its rows are numbered across as many partitions as it spans.
+    Also adds ``__n``, the size of the row's group.  A group may be any size:
+    one aggregate finds the largest group first, and only when it is within
+    ``WINDOW_GROUP_LIMIT`` rows are groups numbered by a partitioned window;
+    otherwise its rows are numbered across as many partitions as it spans.
+    Rows that tie in ``order`` get distinct positions in no set order, so the
+    order should end with a unique key.
     """
     if not groups:
         return positions(df, order, name, num_partitions, total="__n")
+    largest = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__c")).agg(F.max("__c")).first()[0]
+    if largest is None or largest <= WINDOW_GROUP_LIMIT:
+        group = Window.partitionBy(*[F.col(g) for g in groups])
+        return (df.withColumn(name, F.row_number().over(group.orderBy(*order)).cast("long"))
+                .withColumn("__n", F.count(F.lit(1)).over(group)))
     group_cols = [F.col(g).asc_nulls_last() for g in groups]
     pos = positions(df, group_cols + order, "__gpos", num_partitions)
     starts = pos.groupBy(*groups).agg(F.min("__gpos").alias("__start"),

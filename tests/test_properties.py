@@ -10,6 +10,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from sheetlens.operators import charts
+from sheetlens.operators import positions as positions_module
 from sheetlens.operators.positions import group_positions
 
 
@@ -21,7 +22,9 @@ def _hot(spark, n=30_000):
         ((F.col("id") * 7919) % 1000 / F.lit(10.0)).alias("y"))
 
 
-def test_group_positions_with_a_hot_group(spark):
+@pytest.mark.parametrize("limit", [10, 1_000_000], ids=["range_path", "window_path"])
+def test_group_positions_with_a_hot_group(spark, monkeypatch, limit):
+    monkeypatch.setattr(positions_module, "WINDOW_GROUP_LIMIT", limit)
     df = _hot(spark)
     ranked = group_positions(df, ["g"], [F.col("y"), F.col("id")], "r", num_partitions=16)
     rows = ranked.select("id", "g", "y", "r", "__n").toPandas()
