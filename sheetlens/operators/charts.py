@@ -259,12 +259,14 @@ def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame
     bounds = [c for k in range(len(spec)) for c in (f"__a{k}", f"__b{k}")]
     rows = join_on_keys(base.select(*groups, "y"), brackets.select(*groups, *bounds), groups)
     y = F.col("y")
+    in_bracket = [(y >= F.col(f"__a{k}")) & (y <= F.col(f"__b{k}")) for k in range(len(spec))]
     below = rows.groupBy(*groups).agg(
-        *[F.count_if(y < F.col(f"__a{k}")).alias(f"__below{k}") for k in range(len(spec))])
+        *[F.count_if(y < F.col(f"__a{k}")).alias(f"__below{k}") for k in range(len(spec))],
+        F.greatest(*[F.count_if(c) for c in in_bracket]).alias("__in")).cache()
+    largest = below.agg(F.max("__in")).first()[0]
     inside = rows.select(*groups, "y", F.explode(F.array(*[
-        F.when((y >= F.col(f"__a{k}")) & (y <= F.col(f"__b{k}")), F.lit(k)) for k in range(len(spec))
-    ])).alias("__k")).where(F.col("__k").isNotNull())
-    ranked = group_positions(inside, groups + ["__k"], [y.asc()], "__j")
+        F.when(c, F.lit(k)) for k, c in enumerate(in_bracket)])).alias("__k")).where(F.col("__k").isNotNull())
+    ranked = group_positions(inside, groups + ["__k"], [y.asc()], "__j", largest=largest)
     stats = join_on_keys(brackets, below, groups)
     slots = [F.struct(F.lit(2 * k + s).alias("__slot"), F.lit(k).alias("__k"),
                       (F.col(f"__r{side}{k}") - F.col(f"__below{k}")).alias("__j"))

@@ -62,7 +62,8 @@ def positions(df: DataFrame, order: list[Column], name: str = "pos",
 
 
 def group_positions(df: DataFrame, groups: list[str], order: list[Column],
-                    name: str = "rank", num_partitions: int | None = None) -> DataFrame:
+                    name: str = "rank", num_partitions: int | None = None,
+                    largest: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group.
 
     Also adds ``__n``, the size of the row's group.  A group may be any size:
@@ -70,11 +71,13 @@ def group_positions(df: DataFrame, groups: list[str], order: list[Column],
     ``WINDOW_GROUP_LIMIT`` rows are groups numbered by a partitioned window;
     otherwise its rows are numbered across as many partitions as it spans.
     Rows that tie in ``order`` get distinct positions in no set order, so the
-    order should end with a unique key.
+    order should end with a unique key.  A caller that already knows the
+    size of the largest group passes it as ``largest`` to skip the aggregate.
     """
     if not groups:
         return positions(df, order, name, num_partitions, total="__n")
-    largest = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__c")).agg(F.max("__c")).first()[0]
+    if largest is None:
+        largest = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__c")).agg(F.max("__c")).first()[0]
     if largest is None or largest <= WINDOW_GROUP_LIMIT:
         group = Window.partitionBy(*[F.col(g) for g in groups])
         return (df.withColumn(name, F.row_number().over(group.orderBy(*order)).cast("long"))
