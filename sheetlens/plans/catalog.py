@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sheetlens.operators import profile
+from sheetlens.plans.sql_rules import flag_columns_sql, table_summary_sql
 from sheetlens.sources.tables import SHEET_TABLES, read_table
 
 
@@ -21,3 +22,8 @@ def table_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape of every sheet table: rows, columns and column names."""
     parts = [profile.table_summary(read_table(spark, data_dir, t), t) for t in SHEET_TABLES]
     return reduce(DataFrame.unionByName, parts)
+
+
+FLAG_COLUMNS_ALL_TABLES_SQL = "\nUNION ALL\n".join(flag_columns_sql(t, with_table=True) for t in SHEET_TABLES)
+
+TABLE_SUMMARIES_SQL = "\nUNION ALL\n".join(table_summary_sql(t) for t in SHEET_TABLES)

@@ -65,3 +65,33 @@ SELECT {qg}, q.n,
 FROM f q JOIN s ON {on}
 GROUP BY {qg}, q.n, q.q1, q.median, q.q3
 """
+
+
+def flag_columns_sql(table: str, with_table: bool = False) -> str:
+    """The flag-column rule over one table: every column with whether it can filter true/false.
+
+    Column types come from the catalog; the values of all columns are stacked
+    as text (nulls drop out) and only text columns are judged by them.
+    """
+    tokens = "'TRUE', 'True', 'true', 'FALSE', 'False', 'false'"
+    name = f"'{table}' AS table_name, " if with_table else ""
+    return f"""
+SELECT {name}c.column_name AS "column",
+       CASE WHEN c.data_type = 'BOOLEAN' THEN true
+            WHEN c.data_type = 'VARCHAR' THEN coalesce(bool_and(v.v = '' OR v.v IN ({tokens})), true)
+            ELSE false END AS is_boolean
+FROM (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = '{table}') c
+LEFT JOIN (UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM {table})
+           ON COLUMNS(*) INTO NAME column_name VALUE v) v ON v.column_name = c.column_name
+GROUP BY c.column_name, c.data_type
+"""
+
+
+def table_summary_sql(table: str) -> str:
+    """The shape of one table: name, row count, column count and column names in order."""
+    return f"""
+SELECT '{table}' AS name, (SELECT count(*) FROM {table}) AS n_rows,
+       CAST(count(*) AS INTEGER) AS n_columns,
+       string_agg(column_name, ', ' ORDER BY ordinal_position) AS column_names
+FROM information_schema.columns WHERE table_name = '{table}'
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sheetlens.functions.columns import flag_is, norm_text
 from sheetlens.operators import charts, filters, profile
 from sheetlens.operators.browse import browse, sort_order
-from sheetlens.plans.sql_rules import box_sql, histogram_sql
+from sheetlens.plans.sql_rules import box_sql, flag_columns_sql, histogram_sql
 from sheetlens.session import fresh_dir
 from sheetlens.sources.tables import read_table
 
@@ -21,6 +21,9 @@ def flag_columns_mitzvos(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.boolean_columns(_t(spark, data_dir, "parasha_mitzvos"))
 
 
+FLAG_COLUMNS_MITZVOS_SQL = flag_columns_sql("parasha_mitzvos")
+
+
 def pasukim_global_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verses in which both 'kalo' and 'ren' occur somewhere in the row."""
     p = filters.global_search(_t(spark, data_dir, "pasukim"), "Kalo  ren")

@@ -17,7 +17,7 @@ from sheetlens.operators.browse import sort_order, sort_rows
 from sheetlens.operators.dedup import distinct_rows, pick_per_key
 from sheetlens.operators.keys import join_on_keys
 from sheetlens.operators.positions import group_positions
-from sheetlens.plans.sql_rules import box_sql, histogram_sql
+from sheetlens.plans.sql_rules import box_sql, flag_columns_sql, histogram_sql
 from sheetlens.session import fresh_dir
 from sheetlens.sources.convert import EXPORT_COLUMNS_SCHEMA, export_text
 from sheetlens.sources.tables import read_table
@@ -41,6 +41,9 @@ def flag_columns_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.boolean_columns(_zmanim(spark, data_dir))
 
 
+FLAG_COLUMNS_ZMANIM_SQL = flag_columns_sql("zmanim")
+
+
 def zmanim_filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range, null count and distinct count each zmanim column filter can offer."""
     return profile.filter_domains(_zmanim(spark, data_dir))

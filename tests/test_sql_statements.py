@@ -16,7 +16,7 @@ MODULES = [zmanim, texts, calendar, holidays, catalog, streams]
 
 def _pairs():
     out = []
-    for mod in (zmanim, texts, calendar, holidays):
+    for mod in (zmanim, texts, calendar, holidays, catalog):
         for attr, sql in vars(mod).items():
             if not attr.endswith("_SQL") or not isinstance(sql, str):
                 continue
