@@ -126,3 +126,23 @@ def test_box_quartiles_stay_exact_when_brackets_miss(spark, monkeypatch):
     for g, part in pdf.groupby("g"):
         want = np.percentile(part["y"].to_numpy(), [25, 50, 75])
         assert [got[g][k] for k in ("q1", "median", "q3")] == pytest.approx(list(want), rel=1e-12)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.floats(min_value=-1e4, max_value=1e4, allow_nan=False), min_size=2, max_size=60),
+       st.integers(min_value=2, max_value=40))
+def test_zero_aligned_histogram_matches_the_formula(spark, xs, bins):
+    lo, hi = min(xs), max(xs)
+    if hi == lo:
+        return
+    df = spark.createDataFrame([(float(x),) for x in xs], "x double")
+    h = charts.histogram(df, "x", bins=bins, align="zero").collect()
+    w = (hi - lo) / (bins - 1)
+    origin = w / 2 + math.floor((lo - w / 2) / w) * w
+    counts = {}
+    for x in xs:
+        b = max(1, math.ceil((x - origin) / w - 1e-8))
+        counts[b] = counts.get(b, 0) + 1
+    assert {r["bin"]: r["n"] for r in h if r["n"]} == counts
+    assert len(h) == max(counts)
+    assert all(math.isclose(r["lo"], origin + (r["bin"] - 1) * w, abs_tol=1e-9) for r in h)
