@@ -146,3 +146,40 @@ def test_zero_aligned_histogram_matches_the_formula(spark, xs, bins):
     assert {r["bin"]: r["n"] for r in h if r["n"]} == counts
     assert len(h) == max(counts)
     assert all(math.isclose(r["lo"], origin + (r["bin"] - 1) * w, abs_tol=1e-9) for r in h)
+
+
+def _paged(spark, n=40_000):
+    # The leading column has many ties, some nulls, and is a date for a second variant.
+    return spark.range(0, n).select(
+        "id",
+        F.when(F.col("id") % 101 == 0, F.lit(None)).otherwise((F.col("id") * 7919) % 997).alias("lead"),
+        F.date_add(F.lit("2020-01-01").cast("date"), ((F.col("id") * 31) % 500).cast("int")).alias("day"))
+
+
+def _brute_page(pdf, lead, asc, first, last):
+    present = pdf[pdf[lead].notna()].sort_values([lead, "id"], ascending=[asc, True])
+    missing = pdf[pdf[lead].isna()].sort_values("id")
+    ordered = list(present["id"]) + list(missing["id"])
+    return {pos: i for pos, i in enumerate(ordered, start=1) if first <= pos <= last}
+
+
+@pytest.mark.parametrize("lead,asc,page", [("lead", True, 700), ("lead", False, 801), ("day", True, 1200),
+                                          ("lead", True, 1580)], ids=["ties", "descending", "date", "into_nulls"])
+def test_far_page_selection_matches_brute_force(spark, lead, asc, page):
+    from sheetlens.operators import browse
+    df = _paged(spark)
+    order = browse.sort_order([(lead, asc)], "id")
+    got = {r["pos"]: r["id"] for r in browse.page_rows(df, order, page=page, size=25, lead=(lead, asc)).collect()}
+    first, last = (page - 1) * 25 + 1, page * 25
+    assert got == _brute_page(df.toPandas(), lead, asc, first, last)
+    assert browse._select_page(df, order, (lead, asc), first, last, "pos") is not None
+
+
+def test_far_page_is_exact_when_the_bracket_misses(spark, monkeypatch):
+    from sheetlens.operators import browse
+    monkeypatch.setattr(browse, "_PAGE_BRACKET", -0.01)
+    df = _paged(spark)
+    order = browse.sort_order([("lead", True)], "id")
+    assert browse._select_page(df, order, ("lead", True), 17476, 17500, "pos") is None
+    got = {r["pos"]: r["id"] for r in browse.page_rows(df, order, page=700, size=25, lead=("lead", True)).collect()}
+    assert got == _brute_page(df.toPandas(), "lead", True, 17476, 17500)
