@@ -84,7 +84,8 @@ def upsert_zmanim(stream: DataFrame, target: str, checkpoint: str) -> None:
         merged = pick_per_key(current.unionByName(fresh.drop("part_key")), _DAY_KEY,
                               ["loaded_at", "zman_id"]).select(*LATEST_SCHEMA.names)
         folder = log.new_folder(target, batch_id)
-        log.write_parts(merged.withColumn("part_key", _year_key("civil_date")), folder, "part_key")
+        log.write_parts(merged.withColumn("part_key", _year_key("civil_date")), folder, "part_key",
+                        spread=_DAY_KEY)
         log.commit(spark, target, batch_id, folder, sorted(years))
     run_to_end(stream, apply, checkpoint)
 
@@ -131,7 +132,8 @@ def dedup_events(stream: DataFrame, target: str, checkpoint: str) -> None:
         seen = seen.withColumn("__title_key", F.trim("title"))
         fresh = join_on_keys(firsts, seen.select(*_EVENT_KEY), _EVENT_KEY, "left_anti")
         folder = log.new_folder(target, batch_id)
-        log.write_parts(fresh.select(*FIRST_SCHEMA.names, "part_key"), folder, "part_key")
+        log.write_parts(fresh.select(*FIRST_SCHEMA.names, "part_key"), folder, "part_key",
+                        spread=["event_date", "event_id"])
         log.commit(spark, target, batch_id, folder, sorted(years))
     run_to_end(stream, apply, checkpoint)
 

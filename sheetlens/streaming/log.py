@@ -84,8 +84,18 @@ def all_part_paths(spark: SparkSession, target: str, parts: set[str] | None = No
             for p in (written or []) if parts is None or p in parts]
 
 
-def write_parts(df: DataFrame, folder: str, part_col: str) -> None:
-    """Write ``df`` split by ``part_col`` into ``folder`` (the column itself is not stored)."""
+def write_parts(df: DataFrame, folder: str, part_col: str, spread: list[str] | None = None) -> None:
+    """Write ``df`` split by ``part_col`` into ``folder`` (the column itself is not stored).
+
+    With ``spread`` the rows are first range-partitioned and sorted on the
+    part and those columns: each task then holds one stretch of one or two
+    parts and writes about one file, a large part is split over several
+    tasks by the range sampler, and files come out sorted, so later reads
+    can skip row groups by their min / max statistics.
+    """
+    if spread:
+        keys = [F.col(part_col)] + [F.col(c) for c in spread]
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     df.write.partitionBy(part_col).parquet(folder)
 
 
