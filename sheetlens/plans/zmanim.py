@@ -681,7 +681,8 @@ def zmanim_export_by_zone(spark: SparkSession, data_dir: str, out_dir: str | Non
     cols = ["tz_name", "zman_id", "location", "civil_date", "shkia", "notes"]
     target = out_dir or fresh_dir(spark, "zmanim_export_by_zone")
     df = _zmanim(spark, data_dir).select(*cols)
-    return export_text(df, target, "tz_name", EXPORT_COLUMNS_SCHEMA).select(*cols)
+    return export_text(df, target, "tz_name", EXPORT_COLUMNS_SCHEMA,
+                       spread=["location", "civil_date", "zman_id"]).select(*cols)
 
 
 ZMANIM_EXPORT_BY_ZONE_SQL = """

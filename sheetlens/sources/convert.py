@@ -31,15 +31,32 @@ _CSV_READ = {"header": "true", "nullValue": "\\N", "emptyValue": "", "multiLine"
              "mode": "FAILFAST"}
 
 
+def _clustered(df: DataFrame, partition_cols: list[str], spread: list[str] | None) -> DataFrame:
+    """Rows range-partitioned and sorted on the folder columns and ``spread``.
+
+    Each task then writes one stretch of one or two folders, about one file,
+    instead of a file for every folder each input split touches; a large
+    folder is split over several tasks by the range sampler.
+    """
+    if not spread:
+        return df
+    keys = [col_of(c) for c in partition_cols + spread]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 def convert_table(df: DataFrame, path: str, fmt: str = "parquet",
-                  columns: list[str] | None = None, partition_by: list[str] | None = None) -> DataFrame:
+                  columns: list[str] | None = None, partition_by: list[str] | None = None,
+                  spread: list[str] | None = None) -> DataFrame:
     """Store a copy with only ``columns`` in ``fmt`` (parquet or csv) and scan it back.
 
     The rows returned come from the written copy, read with the copy's
-    schema; later filters on a Parquet copy reach its scan.
+    schema; later filters on a Parquet copy reach its scan.  With
+    ``partition_by``, ``spread`` columns cluster the rows before writing.
     """
     out = df.select(*[col_of(c) for c in columns]) if columns else df
     schema = out.schema
+    if partition_by:
+        out = _clustered(out, partition_by, spread)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -54,12 +71,15 @@ def convert_table(df: DataFrame, path: str, fmt: str = "parquet",
     raise ValueError(f"unknown format {fmt!r}")
 
 
-def export_text(df: DataFrame, path: str, partition_col: str, schema: T.StructType) -> DataFrame:
+def export_text(df: DataFrame, path: str, partition_col: str, schema: T.StructType,
+                spread: list[str] | None = None) -> DataFrame:
     """Write delimited text with a header, one folder per value of ``partition_col``.
 
     A null partition value lands in Spark's default-partition folder and is
-    read back as null.  Returns the rows read back from the folders.
+    read back as null.  ``spread`` columns cluster the rows before writing
+    (see ``_clustered``).  Returns the rows read back from the folders.
     """
+    df = _clustered(df, [partition_col], spread)
     (df.write.mode("errorifexists").partitionBy(partition_col).options(**_CSV_WRITE).csv(path))
     back = df.sparkSession.read.schema(schema).options(**_CSV_READ).csv(path)
     return back.withColumn(partition_col, F.col(partition_col).cast("string"))
