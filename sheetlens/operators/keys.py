@@ -18,9 +18,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     """
     if not keys:
         raise ValueError("join_on_keys needs at least one key; use a literal group column")
-    renamed = right
-    for i, k in enumerate(keys):
-        renamed = renamed.withColumnRenamed(k, f"__rk{i}")
+    renamed = right.withColumnsRenamed({k: f"__rk{i}" for i, k in enumerate(keys)})
     cond = reduce(lambda a, b: a & b,
                   [col_of(k).eqNullSafe(F.col(f"__rk{i}")) for i, k in enumerate(keys)])
     out = left.join(renamed, cond, how)
