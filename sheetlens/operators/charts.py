@@ -228,6 +228,10 @@ _BRACKET = 1e-3
 _SKETCH_ACCURACY = 10_000
 _WHOLE_GROUP_LIMIT = 10_000
 _QUARTILE_P = (0.25, 0.5, 0.75)
+# Inputs with fewer values than this in all are numbered whole: a few larger
+# jobs cost less than the selection passes.  The check reads at most this
+# many rows.
+_SELECT_MIN_VALUES = 1_000_000
 
 
 def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame:
@@ -241,6 +245,8 @@ def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame
     bracket.  A group whose bracket misses one of its ranks is done again by
     numbering all its values, so the result is exact either way.
     """
+    if base.limit(_SELECT_MIN_VALUES).count() < _SELECT_MIN_VALUES:
+        return _ranked_quartiles(base, groups, method)
     spec = _quartile_ranks(method)
     probes = [q for p in _QUARTILE_P for q in (max(0.0, p - _BRACKET), min(1.0, p + _BRACKET))]
     sketch = base.groupBy(*groups).agg(

@@ -91,7 +91,9 @@ def _large_groups(spark, n=120_000):
 
 
 @pytest.mark.parametrize("method", ["linear", "hazen"])
-def test_box_quartiles_of_large_groups_match_numpy(spark, method):
+@pytest.mark.parametrize("select_from", [1_000_000, 1], ids=["whole", "selection"])
+def test_box_quartiles_of_large_groups_match_numpy(spark, monkeypatch, method, select_from):
+    monkeypatch.setattr(charts, "_SELECT_MIN_VALUES", select_from)
     df = _large_groups(spark)
     got = {r["color"]: r for r in charts.box_stats(df, "y", color="g", method=method).collect()}
     pdf = df.toPandas()
@@ -111,6 +113,7 @@ def test_box_quartiles_stay_exact_when_brackets_miss(spark, monkeypatch):
     # A zero-width bracket misses most ranks, so the groups are redone by full numbering.
     monkeypatch.setattr(charts, "_BRACKET", 0.0)
     monkeypatch.setattr(charts, "_WHOLE_GROUP_LIMIT", 10)
+    monkeypatch.setattr(charts, "_SELECT_MIN_VALUES", 1)
     redone = []
     full = charts._ranked_quartiles
 
