@@ -168,8 +168,9 @@ def _brute_page(pdf, lead, asc, first, last):
 
 @pytest.mark.parametrize("lead,asc,page", [("lead", True, 700), ("lead", False, 801), ("day", True, 1200),
                                           ("lead", True, 1580)], ids=["ties", "descending", "date", "into_nulls"])
-def test_far_page_selection_matches_brute_force(spark, lead, asc, page):
+def test_far_page_selection_matches_brute_force(spark, monkeypatch, lead, asc, page):
     from sheetlens.operators import browse
+    monkeypatch.setattr(browse, "_PAGE_SELECT_MIN_ROWS", 10_000)
     df = _paged(spark)
     order = browse.sort_order([(lead, asc)], "id")
     got = {r["pos"]: r["id"] for r in browse.page_rows(df, order, page=page, size=25, lead=(lead, asc)).collect()}
@@ -181,6 +182,7 @@ def test_far_page_selection_matches_brute_force(spark, lead, asc, page):
 def test_far_page_is_exact_when_the_bracket_misses(spark, monkeypatch):
     from sheetlens.operators import browse
     monkeypatch.setattr(browse, "_PAGE_BRACKET", -0.01)
+    monkeypatch.setattr(browse, "_PAGE_SELECT_MIN_ROWS", 10_000)
     df = _paged(spark)
     order = browse.sort_order([("lead", True)], "id")
     assert browse._select_page(df, order, ("lead", True), 17476, 17500, "pos") is None
