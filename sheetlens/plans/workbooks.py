@@ -21,6 +21,16 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workbook_files")
 
 
+def _decoded_once(spark: SparkSession, data_dir: str, sheet: str | None) -> DataFrame:
+    """Decoded cells of the uploads, written to the working folder.
+
+    Jobs that read the cells in more than one branch (types and values,
+    headers and data) would otherwise run the decoder once per branch.
+    """
+    work_dir(spark)
+    return wb.decode_cells(_files(spark, data_dir), sheet).checkpoint(eager=True)
+
+
 def workbook_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sheets of every readable upload in workbook order, with the sheet count."""
     return wb.workbook_catalog(_files(spark, data_dir))
@@ -40,7 +50,7 @@ def sheet_cells_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_column_types_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
     """One inferred type per repaired column of the Zmanim sheets, from all rows."""
-    return wb.infer_column_types(wb.decode_cells(_files(spark, data_dir), "Zmanim"))
+    return wb.infer_column_types(_decoded_once(spark, data_dir, "Zmanim"))
 
 
 def ingest_errors_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,21 +60,17 @@ def ingest_errors_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_load_losses_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per upload and column of the Zmanim sheet, the filled cells the typed load nulls."""
-    return wb.load_losses(wb.decode_cells(_files(spark, data_dir), "Zmanim"))
+    return wb.load_losses(_decoded_once(spark, data_dir, "Zmanim"))
 
 
 def workbook_sheet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and cells of each kind per sheet of every readable upload."""
-    files = _files(spark, data_dir)
-    return wb.sheet_sizes(wb.workbook_listing(files), wb.decode_cells(files))
+    return wb.sheet_sizes(wb.workbook_listing(_files(spark, data_dir)), _decoded_once(spark, data_dir, None))
 
 
 def load_sheet_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Zmanim sheets of all uploads as one typed table, aligned by column name."""
-    decoded = wb.decode_cells(_files(spark, data_dir), "Zmanim")
-    work_dir(spark)
-    decoded = decoded.checkpoint(eager=True)
-    return wb.typed_table(decoded)
+    return wb.typed_table(_decoded_once(spark, data_dir, "Zmanim"))
 
 
 def convert_zmanim_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
