@@ -622,23 +622,31 @@ ON l.location = s.location
 
 
 def shabbos_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours from Friday candle lighting to Saturday nightfall per place and source."""
-    z = distinct_rows(_zmanim(spark, data_dir).select(
-        "zman_id", "location", "source", "civil_date", "candle_lighting", "tzeis", "loaded_at")).withColumn(
-        "source_norm", norm_text(F.col("source")))
-    fri = z.where((F.dayofweek("civil_date") == 6) & F.col("candle_lighting").isNotNull())
-    fri = pick_per_key(fri.select("location", "source_norm", F.col("civil_date").alias("friday"),
-                                  "loaded_at", "zman_id", "candle_lighting"),
-                       ["location", "friday", "source_norm"], ["loaded_at", "zman_id"])
-    sat = z.where(F.col("tzeis").isNotNull()).select(
-        "location", "source_norm", (F.col("civil_date") - F.expr("INTERVAL 1 DAY")).alias("friday"),
-        "loaded_at", "zman_id", "tzeis")
-    sat = pick_per_key(sat, ["location", "friday", "source_norm"], ["loaded_at", "zman_id"])
-    pairs = fri.select("location", "friday", "source_norm", "candle_lighting").join(
-        sat.select("location", "friday", "source_norm", "tzeis"),
-        ["location", "friday", "source_norm"])
+    """Hours from Friday candle lighting to Saturday nightfall per place and source.
+
+    One scan and one aggregation: each row offers itself as a Friday start
+    (a Friday with candle lighting) and as the following day's end (any day
+    with nightfall, keyed by the day before), and per place, Friday and
+    source the latest report (loaded_at, then zman_id) of each side is kept.
+    Copies of a report are equal, so they need no removal first.
+    """
+    z = _zmanim(spark, data_dir)
+    friday_start = F.when(
+        (F.dayofweek("civil_date") == 6) & F.col("candle_lighting").isNotNull(),
+        F.struct(F.lit(0).alias("side"), F.col("civil_date").alias("friday"),
+                 F.struct("loaded_at", "zman_id", F.col("candle_lighting").alias("t")).alias("v")))
+    saturday_end = F.when(
+        F.col("tzeis").isNotNull(),
+        F.struct(F.lit(1).alias("side"), (F.col("civil_date") - F.expr("INTERVAL 1 DAY")).alias("friday"),
+                 F.struct("loaded_at", "zman_id", F.col("tzeis").alias("t")).alias("v")))
+    sides = z.select("location", norm_text(F.col("source")).alias("source_norm"),
+                     F.explode(F.array(friday_start, saturday_end)).alias("e")).where(F.col("e").isNotNull())
+    latest = sides.groupBy("location", F.col("e.friday").alias("friday"), "source_norm").agg(
+        F.max(F.when(F.col("e.side") == 0, F.col("e.v"))).alias("__start"),
+        F.max(F.when(F.col("e.side") == 1, F.col("e.v"))).alias("__end"))
+    pairs = latest.where(F.col("__start").isNotNull() & F.col("__end").isNotNull())
     return pairs.select("location", "friday", "source_norm",
-                        hours_between(F.col("candle_lighting"), F.col("tzeis")).alias("hours"))
+                        hours_between(F.col("__start.t"), F.col("__end.t")).alias("hours"))
 
 
 SHABBOS_DURATION_SQL = """
