@@ -79,9 +79,13 @@ def group_positions(df: DataFrame, groups: list[str], order: list[Column],
     if largest is None:
         largest = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("__c")).agg(F.max("__c")).first()[0]
     if largest is None or largest <= WINDOW_GROUP_LIMIT:
+        # Checkpointed like the range path: numbered once, then read by every
+        # branch that uses the positions, and kept if an executor is lost.
+        work_dir(df.sparkSession)
         group = Window.partitionBy(*[F.col(g) for g in groups])
-        return (df.withColumn(name, F.row_number().over(group.orderBy(*order)).cast("long"))
-                .withColumn("__n", F.count(F.lit(1)).over(group)))
+        numbered = (df.withColumn(name, F.row_number().over(group.orderBy(*order)).cast("long"))
+                    .withColumn("__n", F.count(F.lit(1)).over(group)))
+        return numbered.checkpoint(eager=True)
     group_cols = [F.col(g).asc_nulls_last() for g in groups]
     pos = positions(df, group_cols + order, "__gpos", num_partitions)
     starts = pos.groupBy(*groups).agg(F.min("__gpos").alias("__start"),
