@@ -200,9 +200,13 @@ def _quartile_ranks(method: str) -> list[tuple[str, Column, Column, Column]]:
     return out
 
 
-def _ranked_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame:
-    """Exact quartiles per group by numbering every value of the group in order."""
-    ranked = group_positions(base, groups, [F.col("y").asc()], "__r")
+def _ranked_quartiles(base: DataFrame, groups: list[str], method: str,
+                      largest: int | None = None) -> DataFrame:
+    """Exact quartiles per group by numbering every value of the group in order.
+
+    ``largest`` bounds the size of the largest group when it is known.
+    """
+    ranked = group_positions(base, groups, [F.col("y").asc()], "__r", largest=largest)
     sizes = ranked.groupBy(*groups).agg(F.first("__n").alias("__n"))
     spec = _quartile_ranks(method)
     wanted = sizes.select(*groups, "__n", *[c.alias(f"__{nm}_{s}") for nm, lo, hi, w in spec
@@ -245,8 +249,10 @@ def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame
     bracket.  A group whose bracket misses one of its ranks is done again by
     numbering all its values, so the result is exact either way.
     """
-    if base.limit(_SELECT_MIN_VALUES).count() < _SELECT_MIN_VALUES:
-        return _ranked_quartiles(base, groups, method)
+    n_values = base.limit(_SELECT_MIN_VALUES).count()
+    if n_values < _SELECT_MIN_VALUES:
+        # No group holds more values than the whole input.
+        return _ranked_quartiles(base, groups, method, largest=n_values)
     spec = _quartile_ranks(method)
     probes = [q for p in _QUARTILE_P for q in (max(0.0, p - _BRACKET), min(1.0, p + _BRACKET))]
     sketch = base.groupBy(*groups).agg(
