@@ -188,3 +188,17 @@ def test_far_page_is_exact_when_the_bracket_misses(spark, monkeypatch):
     assert browse._select_page(df, order, ("lead", True), 17476, 17500, "pos") is None
     got = {r["pos"]: r["id"] for r in browse.page_rows(df, order, page=700, size=25, lead=("lead", True)).collect()}
     assert got == _brute_page(df.toPandas(), "lead", True, 17476, 17500)
+
+
+@pytest.mark.parametrize("limit", [10, 1_000_000], ids=["range_path", "window_path"])
+def test_group_positions_treat_a_null_level_as_a_group(spark, monkeypatch, limit):
+    monkeypatch.setattr(positions_module, "WINDOW_GROUP_LIMIT", limit)
+    df = spark.range(0, 3000).select(
+        "id", F.when(F.col("id") % 4 == 0, F.lit(None)).otherwise((F.col("id") % 3).cast("string")).alias("g"),
+        ((F.col("id") * 37) % 101).alias("y"))
+    rows = group_positions(df, ["g"], [F.col("y"), F.col("id")], "r").select("id", "g", "y", "r", "__n").toPandas()
+    for _, part in rows.groupby(rows["g"].fillna("<null>")):
+        expect = part.sort_values(["y", "id"]).reset_index(drop=True)
+        assert list(expect["r"]) == list(range(1, len(part) + 1))
+        assert set(part["__n"]) == {len(part)}
+    assert rows["g"].isna().sum() == 750
