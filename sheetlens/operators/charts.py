@@ -247,7 +247,8 @@ def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame
     (every value when the bracket is a run of equal values); only those are
     numbered.  The value at rank r is then the (r - below)-th inside the
     bracket.  A group whose bracket misses one of its ranks is done again by
-    numbering all its values, so the result is exact either way.
+    numbering all its values, so the result is exact either way.  An input
+    of fewer than ``_SELECT_MIN_VALUES`` values is numbered whole at once.
     """
     n_values = base.limit(_SELECT_MIN_VALUES).count()
     if n_values < _SELECT_MIN_VALUES:
