@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetlens.llm import minhash, packing, pii, toxicity
+from sheetlens.llm import embeddings, hamming, minhash, packing, pii, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +35,19 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their five-word shingles."""
     return minhash.near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95, whatever their labels."""
+    return embeddings.near_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts of every document, and where a limit of 512 tokens cuts it."""
+    return token_counts.token_counts(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest sign codes of every fiftieth embedding among all embeddings."""
+    codes = hamming.sign_codes(_table(spark, data_dir, "embeddings"))
+    return hamming.top_k(codes, codes.where("id % 50 = 0"))
