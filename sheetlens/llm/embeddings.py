@@ -94,7 +94,7 @@ def _linked(table: pa.Table, cosine: float) -> pa.Table:
                      for name, column in zip(("a", "b", "links"), zip(*rows, strict=True), strict=True)})
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int = 12) -> DataFrame:
+def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int = 16) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least `cosine`.
 
     vectors: vec_id and embedding; further columns are ignored.  Returns per
@@ -111,7 +111,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int = 12)
                            "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     distinct = (usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))).checkpoint()
     n, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    hashes = max(2, ceil(log(1000 * max(n, 1)) / log(2 * max(width or 2, 2))))
+    hashes = max(2, ceil(log(100_000 * max(n, 1)) / log(2 * max(width or 2, 2))))
     keys = (distinct.select(F.col("node").alias("a"), "embedding")
             .mapInArrow(partial(_keys, tables=tables, hashes=hashes), "a long, keys array<long>")
             .select("a", F.explode("keys").alias("key")))

@@ -22,53 +22,24 @@ from sheetlens.llm import ragged
 CACHED_WORDS = 1_500_000
 
 
-class WordIds:
-    """Token ids of texts from a tokenizer that treats white space only as a boundary.
-
-    Each distinct word is encoded once; texts are assembled from the words' ids.
-    """
+class WordIds(ragged.IdStore):
+    """Token ids of texts from a tokenizer that treats white space only as a boundary."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        super().__init__(CACHED_WORDS)
         self.tokenizer = Tokenizer.from_file(path)
-        self._clear()
-
-    def _clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
-        self.starts, self.lengths = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
-
-    def _add(self, new: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        n = len(self.known)
-        while n + len(new) > len(self.starts):
-            self.starts, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.lengths))
-        self.ids[self.used:self.used + len(flat)] = flat
-        self.starts[n:n + len(new)] = self.used + np.cumsum(lengths) - lengths
-        self.lengths[n:n + len(new)] = lengths
-        self.used += len(flat)
-        self.known.update(zip(new, range(n, n + len(new)), strict=True))
+
+    def encode_units(self, units: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(units, add_special_tokens=False)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offsets of the texts in it."""
         raw, offsets = ragged.text_buffers(texts)
         starts, ends, before = ragged.words(raw, offsets)
-        coded = ragged.strings(raw, starts, ends).dictionary_encode()
-        words = coded.dictionary.cast(pa.large_string()).to_pylist()
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self._clear()
-        new = [w for w in words if w not in self.known]
-        if new:
-            self._add(new)
-        word = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
-        lengths = self.lengths[word]
-        total = np.concatenate([[0], np.cumsum(lengths)])
-        return ragged.gather(self.ids, self.starts[word], lengths), total[before]
+        ids, at = self.ids_of(ragged.strings(raw, starts, ends))
+        return ids, at[before]
 
 
 @lru_cache(maxsize=2)

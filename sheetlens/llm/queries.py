@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetlens.llm import embeddings, hamming, minhash, packing, pii, token_counts, toxicity
+from sheetlens.llm import embeddings, hamming, html_text, minhash, packing, pieces, pii, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,13 @@ def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest sign codes of every fiftieth embedding among all embeddings."""
     codes = hamming.sign_codes(_table(spark, data_dir, "embeddings"))
     return hamming.top_k(codes, codes.where("id % 50 = 0"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as ids of word pieces, and whether decoding them restores it."""
+    return pieces.encode_documents(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.page_texts(_table(spark, data_dir, "pages"))

@@ -90,3 +90,47 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A list column from flat values and offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+class IdStore:
+    """Ids of distinct units of text: each unit is encoded once, texts are assembled from the results."""
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self._clear()
+
+    def encode_units(self, units: list[str]) -> list[list[int]]:
+        raise NotImplementedError
+
+    def _clear(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
+        self.starts, self.lengths = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
+
+    def _add(self, new: list[str]) -> None:
+        encoded = self.encode_units(new)
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+        n = len(self.known)
+        while self.used + len(flat) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        while n + len(new) > len(self.starts):
+            self.starts, self.lengths = (np.concatenate([x, np.zeros_like(x)]) for x in (self.starts, self.lengths))
+        self.ids[self.used:self.used + len(flat)] = flat
+        self.starts[n:n + len(new)] = self.used + np.cumsum(lengths) - lengths
+        self.lengths[n:n + len(new)] = lengths
+        self.used += len(flat)
+        self.known.update(zip(new, range(n, n + len(new)), strict=True))
+
+    def ids_of(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all units in one array, and the offsets of the units in it."""
+        coded = units.dictionary_encode()
+        names = coded.dictionary.cast(pa.large_string()).to_pylist()
+        if len(self.known) + len(names) > self.limit:
+            self._clear()
+        new = [w for w in names if w not in self.known]
+        if new:
+            self._add(new)
+        unit = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
+        lengths = self.lengths[unit]
+        return gather(self.ids, self.starts[unit], lengths), np.concatenate([[0], np.cumsum(lengths)])
