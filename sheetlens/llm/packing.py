@@ -21,6 +21,10 @@ from sheetlens.llm import ragged
 #: Distinct words whose ids a worker remembers before it starts afresh.
 CACHED_WORDS = 1_500_000
 
+_IS_STOP, _IS_LETTER = np.zeros(256, bool), np.zeros(256, bool)
+_IS_STOP[list(b".,;:!?")] = True
+_IS_LETTER[list(range(65, 91)) + list(range(97, 123))] = True
+
 
 class WordIds(ragged.IdStore):
     """Token ids of texts from a tokenizer that treats white space only as a boundary."""
@@ -37,9 +41,22 @@ class WordIds(ragged.IdStore):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offsets of the texts in it."""
         raw, offsets = ragged.text_buffers(texts)
-        starts, ends, before = ragged.words(raw, offsets)
+        if b"<|" not in raw.tobytes():  # special strings are told apart by case, all else is not
+            raw = ragged.LOWER[raw]
+        starts, ends, _ = ragged.words(raw, offsets)
+        cut = _word_stops(raw)
+        starts, ends = (np.sort(np.concatenate([side, cut])) for side in (starts, ends))
         ids, at = self.ids_of(ragged.strings(raw, starts, ends))
-        return ids, at[before]
+        return ids, at[np.searchsorted(starts, offsets)]
+
+
+def _word_stops(raw: np.ndarray) -> np.ndarray:
+    """Where a letter meets a stop: the tokenizer cuts there too, and words with and without stops then count as one."""
+    stop = np.flatnonzero(_IS_STOP[raw])
+    stop = stop[stop >= 2]
+    before, lead = raw[stop - 1], raw[stop - 2]
+    accented = (lead == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
+    return stop[_IS_LETTER[before] | accented]
 
 
 @lru_cache(maxsize=2)

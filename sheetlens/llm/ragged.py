@@ -7,6 +7,7 @@ word of the corpus is a numpy or Arrow kernel over a whole batch of texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,10 @@ STEP_BYTES = 4 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
+#: A-Z as a-z, other bytes as they are.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes and offsets of a string column; null texts read as empty."""
@@ -45,8 +50,8 @@ def strings(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Byte ranges of a buffer as an Arrow binary array; the ranges must be in order and not overlap."""
     if len(starts) and (starts[1:] != ends[:-1]).any():
         keep = np.zeros(len(raw) + 1, np.int8)
-        np.add.at(keep, starts, 1)
-        np.add.at(keep, ends, -1)
+        keep[starts] += 1
+        keep[ends] -= 1
         raw = raw[np.cumsum(keep[:-1]).astype(bool)]
         offsets = np.concatenate([[0], np.cumsum(ends - starts)])
     else:
@@ -110,7 +115,7 @@ class IdStore:
     def _add(self, new: list[str]) -> None:
         encoded = self.encode_units(new)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
         n = len(self.known)
         while self.used + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])

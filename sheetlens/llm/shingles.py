@@ -8,8 +8,6 @@ import pyarrow as pa
 
 from sheetlens.llm import ragged
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -28,7 +26,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     than `size` words is one shingle; a text without words has none.
     """
     raw, offsets = ragged.text_buffers(texts)
-    raw = _LOWER[raw]
+    raw = ragged.LOWER[raw]
     starts, ends, before = ragged.words(raw, offsets)
     hashes = word_hashes(raw, starts, ends)
     n = np.diff(before)
