@@ -75,14 +75,16 @@ def _close(stack: list[_Box]) -> None:
     if box.tag not in _BLOCKS:
         return
     text = box.text()
-    if box.tag in ("td", "th"):
-        row = next((b for b in reversed(stack) if b.tag in ("tr", "table")), parent)
+    row = next((b for b in reversed(stack) if b.tag in ("tr", "table")), None)
+    if box.tag in ("td", "th") and row:
         row.rows = row.rows or [[]]
         row.rows[-1].append(text)
         return
     if box.tag == "tr" and box.rows:
         table = next((b for b in reversed(stack) if b.tag == "table"), None)
         if table:
+            if text:
+                table.add(text, False)
             table.rows += box.rows
             return
     if box.rows:

@@ -33,7 +33,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     rolled = np.zeros(len(hashes), np.uint64)
     for k in range(size):
         part = np.zeros(len(hashes), np.uint64)
-        part[:len(hashes) - k] = hashes[k:]
+        part[:max(0, len(hashes) - k)] = hashes[k:]
         rolled = ragged.mixed(rolled + _STEP) + part
     sets = []
     for i, count in enumerate(n):
