@@ -80,16 +80,21 @@ def convert_zmanim_parquet(spark: SparkSession, data_dir: str, out_dir: str | No
     return convert_table(loaded, target, "parquet", ["_file", "_row", "id", "name", "date", "value"])
 
 
-def load_all_sheets(files: DataFrame) -> dict[str, DataFrame]:
-    """Every named sheet of every upload as its own typed table, from a single decode pass."""
-    spark = files.sparkSession
-    work_dir(spark)
-    decoded = wb.decode_cells(files).checkpoint(eager=True)
-    return wb.typed_tables(decoded, SHEET_NAMES)
+def load_all_sheets(files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Load every named sheet of every upload into a typed Parquet table of its own under ``out_dir``.
+
+    The files are decoded once, into one folder of cells per sheet, so that
+    each table reads only its own.  Returns the written tables by sheet name.
+    """
+    cells = f"{out_dir}/cells"
+    wb.decode_cells(files).write.partitionBy("sheet").parquet(cells)
+    decoded = files.sparkSession.read.schema(wb.CELL_SCHEMA).parquet(cells)
+    tables = wb.typed_tables(decoded, SHEET_NAMES)
+    return {name: convert_table(df, f"{out_dir}/{name}") for name, df in tables.items()}
 
 
-def load_all_sheets_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the eight named sheets at once; report each typed table's shape."""
-    tables = load_all_sheets(_files(spark, data_dir))
+def load_all_sheets_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the eight named sheets into eight typed tables; report each written table's shape."""
+    tables = load_all_sheets(_files(spark, data_dir), out_dir or fresh_dir(spark, "all_sheets"))
     parts = [profile.table_summary(df, name) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -31,6 +31,29 @@ _CSV_READ = {"header": "true", "nullValue": "\\N", "emptyValue": "", "multiLine"
              "mode": "FAILFAST"}
 
 
+def _escaped(df: DataFrame, folders: list[str]) -> DataFrame:
+    """Text columns in a form that no value shares with a null: a leading backslash is doubled.
+
+    A folder's value cannot be empty text, which is written as \\E there.
+    """
+    def escaped(name: str) -> F.Column:
+        text = F.when(col_of(name).startswith("\\"), F.concat(F.lit("\\"), col_of(name))).otherwise(col_of(name))
+        return F.when(col_of(name) == "", F.lit("\\E")).otherwise(text) if name in folders else text
+
+    return df.select(*[escaped(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else col_of(f.name)
+                       for f in df.schema.fields])
+
+
+def _restored(df: DataFrame, folders: list[str]) -> DataFrame:
+    """The text columns as they were before ``_escaped``."""
+    def restored(name: str) -> F.Column:
+        text = F.when(col_of(name).startswith("\\"), F.substr(col_of(name), F.lit(2))).otherwise(col_of(name))
+        return F.when(col_of(name) == "\\E", F.lit("")).otherwise(text) if name in folders else text
+
+    return df.select(*[restored(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else col_of(f.name)
+                       for f in df.schema.fields])
+
+
 def _clustered(df: DataFrame, partition_cols: list[str], spread: list[str] | None) -> DataFrame:
     """Rows range-partitioned and sorted on the folder columns and ``spread``.
 
@@ -57,6 +80,8 @@ def convert_table(df: DataFrame, path: str, fmt: str = "parquet",
     schema = out.schema
     if partition_by:
         out = _clustered(out, partition_by, spread)
+    if fmt == "csv":
+        out = _escaped(out, partition_by or [])
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -67,7 +92,7 @@ def convert_table(df: DataFrame, path: str, fmt: str = "parquet",
         writer.options(**_CSV_WRITE).csv(path)
         ordered = T.StructType([f for f in schema.fields if f.name not in (partition_by or [])]
                                + [f for f in schema.fields if f.name in (partition_by or [])])
-        return df.sparkSession.read.schema(ordered).options(**_CSV_READ).csv(path)
+        return _restored(df.sparkSession.read.schema(ordered).options(**_CSV_READ).csv(path), partition_by or [])
     raise ValueError(f"unknown format {fmt!r}")
 
 
@@ -79,7 +104,7 @@ def export_text(df: DataFrame, path: str, partition_col: str, schema: T.StructTy
     read back as null.  ``spread`` columns cluster the rows before writing
     (see ``_clustered``).  Returns the rows read back from the folders.
     """
-    df = _clustered(df, [partition_col], spread)
+    df = _escaped(_clustered(df, [partition_col], spread), [partition_col])
     (df.write.mode("errorifexists").partitionBy(partition_col).options(**_CSV_WRITE).csv(path))
     back = df.sparkSession.read.schema(schema).options(**_CSV_READ).csv(path)
-    return back.withColumn(partition_col, F.col(partition_col).cast("string"))
+    return _restored(back, [partition_col])

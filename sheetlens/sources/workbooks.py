@@ -2,9 +2,9 @@
 
 Input is a DataFrame of files with ``path`` and ``content`` (binary) columns,
 such as ``spark.read.format("binaryFile")`` gives or a table of uploads.  A
-workbook cannot be split, so scale comes from the number of files: they are
-spread over tasks by a hash of the path and decoded in parallel inside
-``mapInArrow``, streaming cells out in Arrow batches.  Unreadable files
+workbook cannot be split, so scale comes from the number of files: each task
+decodes the files it scans inside ``mapInArrow``, streaming cells out in Arrow
+batches.  Unreadable files
 become tagged failure rows instead of failing the job.  Everything after the
 decode (header repair, type inference, typing, pivoting) is built-in Spark.
 """
@@ -59,10 +59,10 @@ def read_uploads(spark, path: str, glob: str = "*.xlsx") -> DataFrame:
                         "length", "content")
 
 
-def _spread(files: DataFrame) -> DataFrame:
+def _contents(files: DataFrame) -> DataFrame:
+    """Paths and contents, decoded by the tasks that scan them, so that no file content is shuffled."""
     ship_package(files.sparkSession)
-    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return files.select("path", "content").repartition(n, "path")
+    return files.select("path", "content")
 
 
 def _listing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,7 @@ def _listing_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 def workbook_listing(files: DataFrame) -> DataFrame:
     """One row per file: whether it is a readable workbook, its sheets in order, or why not."""
-    return _spread(files).mapInArrow(_listing_batches, LISTING_SCHEMA)
+    return _contents(files).mapInArrow(_listing_batches, LISTING_SCHEMA)
 
 
 def workbook_catalog(files: DataFrame) -> DataFrame:
@@ -222,7 +222,7 @@ def decode_cells(files: DataFrame, sheet: str | None = None) -> DataFrame:
     (file or sheet) and ``message``.  Header cells are marked, and every
     cell carries its column's repaired header name.
     """
-    return _spread(files).mapInArrow(partial(_cell_batches, sheet=sheet), CELL_SCHEMA)
+    return _contents(files).mapInArrow(partial(_cell_batches, sheet=sheet), CELL_SCHEMA)
 
 
 def sheet_cells(decoded: DataFrame) -> DataFrame:
@@ -255,6 +255,8 @@ def infer_column_types(decoded: DataFrame, guess_rows: int | None = None,
                        by_sheet: bool = False) -> DataFrame:
     """One type per repaired column name over all files: column, kind, spark_type, n_files.
 
+    Names that differ only in case are one column, under the spelling that sorts first.
+
     kind is the widest data-cell kind in the order blank < boolean < date <
     number < text (errors count as blank, both date systems as date).  All
     data rows count unless ``guess_rows`` limits the guess to each sheet's
@@ -262,8 +264,8 @@ def infer_column_types(decoded: DataFrame, guess_rows: int | None = None,
     sheet are typed in the same pass, keyed by ``sheet`` as well, and
     ``position`` gives the least header column of each name.
     """
-    keys = ["sheet", "name"] if by_sheet else ["name"]
-    cells = decoded.where(F.col("stage").isNull())
+    keys = ["sheet", "folded"] if by_sheet else ["folded"]
+    cells = decoded.where(F.col("stage").isNull()).withColumn("folded", F.lower("name"))
     data = cells.where(~F.col("is_header"))
     if guess_rows is not None:
         first = cells.where(F.col("is_header")).groupBy("_file", "sheet").agg(
@@ -271,8 +273,8 @@ def infer_column_types(decoded: DataFrame, guess_rows: int | None = None,
         data = data.join(first, ["_file", "sheet"]).where(F.col("_row") <= F.col("__h") + guess_rows)
     widest = data.groupBy(*keys).agg(F.max(_rank(F.col("kind"))).alias("__r"))
     headers = cells.where(F.col("is_header")).groupBy(*keys).agg(
-        F.count_distinct("_file").alias("n_files"), F.min("col").alias("position"))
-    names = headers.join(widest, keys, "full")
+        F.min("name").alias("name"), F.count_distinct("_file").alias("n_files"), F.min("col").alias("position"))
+    names = headers.join(widest, keys, "full").withColumn("name", F.coalesce("name", "folded"))
     kinds = F.lit("blank")
     for k in reversed(KINDS):
         kinds = F.when(F.col("__r") == F.lit(KINDS.index(k)), F.lit(k)).otherwise(kinds)
@@ -335,9 +337,10 @@ def typed_table(decoded: DataFrame, types: list[tuple[str, str, int]] | None = N
         types = [(r["column"], r["spark_type"], r["position"]) for r in rows]
     spec = sorted(types, key=lambda t: (t[2] if t[2] is not None else 1 << 30, t[0]))
     cells = decoded.where(F.col("stage").isNull() & ~F.col("is_header"))
-    aggs = [F.first(F.when(F.col("name") == F.lit(n), _cast_cell(F.col("kind"), F.col("raw"), t).cast(t)),
+    aggs = [F.first(F.when(F.lower("name") == F.lower(F.lit(n)), _cast_cell(F.col("kind"), F.col("raw"), t).cast(t)),
                     ignorenulls=True).alias(n) for n, t, _ in spec]
-    wide = cells.groupBy("_file", "_row").agg(*aggs)
+    rows = cells.groupBy("_file", "_row")
+    wide = rows.agg(*aggs) if aggs else cells.select("_file", "_row").distinct()
     return wide.select("_file", "_row", *[F.col(quote(n)) for n, _, _ in spec])
 
 
@@ -363,11 +366,11 @@ def load_losses(decoded: DataFrame, guess_rows: int | None = None) -> DataFrame:
     cells), n_error, n_misfit, for columns that lose at least one cell.
     """
     types = infer_column_types(decoded, guess_rows, by_sheet=True).select(
-        "sheet", F.col("column").alias("name"), "spark_type")
+        "sheet", F.lower("column").alias("folded"), F.col("column").alias("name"), "spark_type")
     cells = decoded.where(F.col("stage").isNull() & ~F.col("is_header")
                           & (F.col("kind") != F.lit("blank"))
                           & ~((F.col("kind") == F.lit("text")) & (F.trim("raw") == F.lit(""))))
-    typed = cells.select("_file", "sheet", "name", "kind", "raw").join(types, ["sheet", "name"])
+    typed = cells.select("_file", "sheet", F.lower("name").alias("folded"), "kind", "raw").join(types, ["sheet", "folded"])
     kind, raw, target = F.col("kind"), F.col("raw"), F.col("spark_type")
     is_null = F.lit(True)
     for t in reversed(("boolean", "double", "timestamp_ntz", "string")):

@@ -11,7 +11,9 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
@@ -27,6 +29,12 @@ DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 27, 28, 29, 30, 31, 32, 3
 KINDS = ["blank", "boolean", "date", "number", "text"]
 
 
+# What a damaged archive, compressed part, XML text or number raises while it is decoded.
+_DAMAGE = (ET.ParseError, zipfile.BadZipFile, zlib.error, struct.error, OSError, EOFError, LookupError, ValueError,
+           TypeError, AttributeError, NotImplementedError, RuntimeError)
+_LAST_ROW = 1_048_576
+
+
 class WorkbookError(Exception):
     """A workbook or sheet that cannot be read; ``stage`` is ``file`` or ``sheet``."""
 
@@ -59,7 +67,7 @@ class Workbook:
         try:
             self.zip = zipfile.ZipFile(io.BytesIO(content))
             names = set(self.zip.namelist())
-        except (zipfile.BadZipFile, OSError, ValueError, EOFError) as e:
+        except _DAMAGE as e:
             raise WorkbookError("file", f"not a readable zip archive: {e}") from None
         if "xl/workbook.xml" not in names:
             raise WorkbookError("file", "no workbook part (xl/workbook.xml)")
@@ -69,7 +77,7 @@ class Workbook:
             if "xl/_rels/workbook.xml.rels" in names:
                 for r in ET.fromstring(self.zip.read("xl/_rels/workbook.xml.rels")):
                     rels[r.get("Id")] = r.get("Target")
-        except (ET.ParseError, zipfile.BadZipFile, OSError, EOFError, KeyError) as e:
+        except _DAMAGE as e:
             raise WorkbookError("file", f"unreadable workbook part: {e}") from None
         pr = root.find(f"{_MAIN}workbookPr")
         self.date1904 = pr is not None and pr.get("date1904", "0").lower() in ("1", "true")
@@ -93,7 +101,13 @@ class Workbook:
     def _read(self, part: str) -> bytes:
         try:
             return self.zip.read(part)
-        except (zipfile.BadZipFile, OSError, EOFError, KeyError) as e:
+        except _DAMAGE as e:
+            raise WorkbookError("file", f"unreadable part {part}: {e}") from None
+
+    def _root(self, part: str) -> ET.Element:
+        try:
+            return ET.fromstring(self._read(part))
+        except _DAMAGE as e:
             raise WorkbookError("file", f"unreadable part {part}: {e}") from None
 
     def strings(self) -> list[str]:
@@ -101,7 +115,7 @@ class Workbook:
         if self._strings is None:
             out = []
             if "xl/sharedStrings.xml" in self._names:
-                root = ET.fromstring(self._read("xl/sharedStrings.xml"))
+                root = self._root("xl/sharedStrings.xml")
                 for si in root.iter(f"{_MAIN}si"):
                     out.append(_text_of(si))
             self._strings = out
@@ -112,7 +126,7 @@ class Workbook:
         if self._date_styles is None:
             found: set[int] = set()
             if "xl/styles.xml" in self._names:
-                root = ET.fromstring(self._read("xl/styles.xml"))
+                root = self._root("xl/styles.xml")
                 custom = set()
                 fmts = root.find(f"{_MAIN}numFmts")
                 for f in (fmts if fmts is not None else []):
@@ -138,11 +152,13 @@ class Workbook:
         part = parts[sheet]
         if part not in self._names:
             raise WorkbookError("file", f"sheet part {part} is missing")
-        strings = self.strings()
-        dates = self.date_styles()
         date_kind = "date1904" if self.date1904 else "date1900"
         last_row = 0
         try:
+            strings, dates = self.strings(), self.date_styles()
+            with self.zip.open(part) as packed:  # a first pass finds damage before any cell is given out
+                while packed.read(1 << 20):
+                    pass
             stream = self.zip.open(part)
             row_no = 0
             for _, el in ET.iterparse(stream, events=("end",)):
@@ -150,6 +166,8 @@ class Workbook:
                     continue
                 r = el.get("r")
                 row_no = int(r) if r else row_no + 1
+                if not last_row < row_no <= _LAST_ROW:
+                    raise ValueError(f"row number {row_no} out of order")
                 out = []
                 col_no = 0
                 for c in el.iter(f"{_MAIN}c"):
@@ -167,7 +185,7 @@ class Workbook:
                         yield (blank, 1, "blank", None)
                 last_row = row_no
                 yield from out
-        except (ET.ParseError, zipfile.BadZipFile, OSError, EOFError) as e:
+        except _DAMAGE as e:
             raise WorkbookError("file", f"unreadable sheet {sheet!r}: {e}") from None
 
 

@@ -12,6 +12,8 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from sheetlens.plans.calendar import havdalah_parts
+from sheetlens.plans.zmanim import locations_per_year_approx
 from sheetlens.sources.convert import convert_table, export_text
 
 ROWS = [(1, "a", "", dt.datetime(2024, 1, 1, 12, 0, 0, 250000)),
@@ -39,3 +41,24 @@ def test_partitioned_text_export(spark, scratch):
     assert sorted((r["id"], r["zone"], r["note"], r["at"]) for r in back.collect()) == \
         sorted((r[0], r[1], r[2], r[3]) for r in ROWS)
     assert any(name.startswith("zone=") for name in os.listdir(os.path.join(scratch, "zones")))
+
+
+def test_text_copies_keep_null_markers_and_empty_folders(spark, scratch):
+    rows = [("", "\\N"), (None, None), ("\\E", "\\\\N"), ("a/b", ""), ("z", "line\nbreak  ")]
+    df = spark.createDataFrame(rows, "zone string, note string")
+    back = export_text(df, scratch + "/out", "zone", T.StructType([df.schema["note"], df.schema["zone"]]))
+    assert sorted(back.select("zone", "note").collect(), key=str) == sorted(map(tuple, rows), key=str)
+
+
+def test_havdalah_titles_parse_exactly(spark):
+    good = "Havdalah (50 min): 18:05"
+    rows = [(1, good), (2, good + "\n"), (3, "Havdalah (12345678901 min): 18:05"), (4, None)]
+    parts = havdalah_parts(spark.createDataFrame([(*r, "havdalah") for r in rows], "event_id int, title string, category string"))
+    assert [tuple(r) for r in parts.orderBy("event_id").select("ok", "wait_min", "hour", "minute").collect()] == [
+        (True, 50, 18, 5), (False, None, None, None), (False, None, None, None), (False, None, None, None)]
+
+
+def test_places_per_year_are_exact(spark, scratch):
+    df = spark.range(1800).selectExpr("timestamp_ntz'2030-01-01 00:00:00' as civil_date", "cast(id % 900 as string) as location")
+    df.write.parquet(scratch + "/zmanim.parquet")
+    assert [tuple(r) for r in locations_per_year_approx(spark, scratch).collect()] == [(2030, 1800, 900)]

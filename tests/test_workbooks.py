@@ -7,10 +7,13 @@ ZIP archive and another is cut short.
 from __future__ import annotations
 
 import datetime as dt
+import io
+import zipfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from sheetlens.plans.workbooks import load_all_sheets
 from sheetlens.sources import workbooks as wb
 from tests.xlsx_maker import workbook_bytes
 
@@ -167,3 +170,47 @@ def test_guessing_reader_loses_late_misfits(spark):
     got = wb.load_losses(decoded, guess_rows=3).collect()
     assert [(r["column"], r["spark_type"], r["n_cells"], r["n_misfit"]) for r in got] == [
         ("n", "double", 7, 1)]
+
+
+def _with_part(content: bytes, name: str, part: bytes) -> bytes:
+    """The workbook with one part replaced."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for item in old.namelist():
+            new.writestr(item, part if item == name else old.read(item))
+        if name not in old.namelist():
+            new.writestr(name, part)
+    return out.getvalue()
+
+
+def _garbled(content: bytes, name: str) -> bytes:
+    """The workbook with the compressed bytes of one part overwritten."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        info = z.getinfo(name)
+    start = info.header_offset + 30 + len(name)
+    return content[:start] + b"\xff" * info.compress_size + content[start + info.compress_size:]
+
+
+def test_each_damaged_part_gives_one_error_row(spark):
+    # Deliberately damaged copies of a good workbook.
+    good = _with_part(workbook_bytes({"S": {1: [("s", "a")], 2: [("n", 1)]}}), "none.xml", b"")
+    with zipfile.ZipFile(io.BytesIO(good)) as z:
+        sheet = next(n for n in z.namelist() if "sheets/" in n)
+    bad = {"part": _garbled(good, sheet), "strings": _with_part(good, "xl/sharedStrings.xml", b"<sst><si>"),
+           "styles": _with_part(good, "xl/styles.xml", b"<styleSheet xmlns='http://schemas.openxmlformats.org/spreadsheetml/2006/main'>"
+                                                       b"<cellXfs><xf numFmtId='x'/></cellXfs></styleSheet>"),
+           "listing": _garbled(good, "xl/workbook.xml")}
+    decoded = wb.decode_cells(_files(spark, [("good", good), *bad.items()]), "S")
+    assert sorted((r["file"], r["stage"]) for r in wb.ingest_errors(decoded).collect()) == sorted((n, "file") for n in bad)
+    assert {r["_file"] for r in wb.sheet_cells(decoded).collect()} == {"good"}
+    listing = {r["file"]: r["readable"] for r in wb.workbook_listing(_files(spark, [("good", good), *bad.items()])).collect()}
+    assert listing["good"] and not listing["listing"]
+
+
+def test_names_that_differ_in_case_share_a_column_of_written_tables(spark, scratch):
+    one = workbook_bytes({"Zmanim": {1: [("s", "Name"), ("s", "n")], 2: [("s", "x"), ("n", 1)]}})
+    two = workbook_bytes({"Zmanim": {1: [("s", "N"), ("s", "name")], 2: [("n", 2), ("s", "y")]}})
+    tables = load_all_sheets(_files(spark, [("one", one), ("two", two)]), scratch + "/out")
+    assert len(tables) == 8
+    rows = {(r["_file"], r["Name"], r["N"]) for r in tables["Zmanim"].collect()}
+    assert rows == {("one", "x", 1.0), ("two", "y", 2.0)}
