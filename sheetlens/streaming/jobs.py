@@ -7,9 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from sheetlens.functions.columns import norm_text
 from sheetlens.operators.dedup import pick_per_key
-from sheetlens.operators.keys import join_on_keys
-from sheetlens.plans.calendar import first_imports
 from sheetlens.plans.zmanim import latest_per_day
 from sheetlens.session import fresh_dir, ship_package
 from sheetlens.sources import workbooks as wb
@@ -108,43 +107,44 @@ def zmanim_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 FIRST_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()), T.StructField("event_date", T.TimestampNTZType()),
     T.StructField("title", T.StringType()), T.StructField("category_norm", T.StringType()),
-    T.StructField("location", T.StringType())])
+    T.StructField("location", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType())])
 
 _EVENT_KEY = ["event_date", "__title_key", "category_norm", "location"]
 
 
 def dedup_events(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Append to ``target`` each event content's first arrival from a calendar stream.
+    """Keep in ``target`` the first import of each event of a calendar stream, in whatever order rows arrive.
 
-    Kept rows are split by the year of event_date, which is part of the
-    sameness key, so each batch compares only with kept rows of its own years.
+    The first import has the least (loaded_at, event_id) of its content.  Kept
+    rows are split by the year of event_date, which is part of the content;
+    each batch is merged with the years it touches, and those are written anew.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if log.is_committed(spark, target, batch_id):
             return
-        firsts = (first_imports(batch).drop("n_copies").withColumn("__title_key", F.trim("title"))
-                  .withColumn("part_key", _year_key("event_date")))
-        years = {r["part_key"] for r in firsts.select("part_key").distinct().collect()}
+        firsts = (batch.select("event_id", "event_date", "title", norm_text(F.col("category")).alias("category_norm"),
+                               "location", "loaded_at"))
+        years = {r["part_key"] for r in firsts.select(_year_key("event_date").alias("part_key")).distinct().collect()}
         if not years:
             return
-        seen = log.read_paths(spark, log.all_part_paths(spark, target, years), FIRST_SCHEMA)
-        seen = seen.withColumn("__title_key", F.trim("title"))
-        fresh = join_on_keys(firsts, seen.select(*_EVENT_KEY), _EVENT_KEY, "left_anti")
+        current = log.read_paths(spark, log.latest_part_paths(spark, target, years), FIRST_SCHEMA)
+        merged = pick_per_key(current.unionByName(firsts).withColumn("__title_key", F.trim("title")), _EVENT_KEY,
+                              ["loaded_at", "event_id"], latest=False).select(*FIRST_SCHEMA.names)
         folder = log.new_folder(target, batch_id)
-        log.write_parts(fresh.select(*FIRST_SCHEMA.names, "part_key"), folder, "part_key",
+        log.write_parts(merged.withColumn("part_key", _year_key("event_date")), folder, "part_key",
                         spread=["event_date", "event_id"])
         log.commit(spark, target, batch_id, folder, sorted(years))
     run_to_end(stream, apply, checkpoint)
 
 
 def read_first_arrivals(spark: SparkSession, target: str) -> DataFrame:
-    """Every kept first arrival."""
-    return log.read_paths(spark, log.all_part_paths(spark, target), FIRST_SCHEMA)
+    """Every kept first import."""
+    return log.read_paths(spark, log.latest_part_paths(spark, target), FIRST_SCHEMA).drop("loaded_at")
 
 
 def events_stream_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the calendar feed, keeping the first arrival of each event; return all kept rows."""
+    """Stream the calendar feed, keeping the first import of each event; return all kept rows."""
     base = out_dir or fresh_dir(spark, "events_stream_dedup")
     target = os.path.join(base, "table")
     dedup_events(table_stream(spark, data_dir, "calendar_events"), target,

@@ -78,12 +78,6 @@ def latest_part_paths(spark: SparkSession, target: str, parts: set[str] | None =
     return [newest[p] for p in sorted(newest)]
 
 
-def all_part_paths(spark: SparkSession, target: str, parts: set[str] | None = None) -> list[str]:
-    """Every batch's folder for each part (or each of ``parts``)."""
-    return [_part_dir(folder, p) for _, folder, written in _entries(spark, target)
-            for p in (written or []) if parts is None or p in parts]
-
-
 def write_parts(df: DataFrame, folder: str, part_col: str, spread: list[str] | None = None) -> None:
     """Write ``df`` split by ``part_col`` into ``folder`` (the column itself is not stored).
 
@@ -106,14 +100,6 @@ def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_latest(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The newest committed snapshot of an unsplit output, or an empty frame of ``schema``."""
-    folders = committed_folders(spark, target)
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folders[-1][1])
-
-
 def read_all(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """The union of every committed batch output of an unsplit output."""
     folders = [f for _, f in committed_folders(spark, target)]

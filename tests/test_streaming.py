@@ -68,6 +68,18 @@ def test_first_arrivals_survive_restart(spark, sf001, scratch):
     assert _rows(got) == _rows(first_imports(e).drop("n_copies"))
 
 
+def test_first_imports_in_any_order_and_batches_of_copies(spark, scratch):
+    day = "timestamp_ntz'2030-05-01 00:00:00'"
+    row = lambda i, loaded: spark.sql(f"""select {i}L event_id, {day} event_date, 'Omer' title, 'omer' category, 'X' location,
+                                          timestamp_ntz'2030-01-0{loaded} 00:00:00' loaded_at""")
+    watched, target, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    for name, df in (("a", row(2, 2)), ("b", row(1, 1)), ("c", row(3, 3))):
+        df.coalesce(1).write.parquet(os.path.join(scratch, name))
+        _feed([os.path.join(scratch, n) for n in "abc" if n <= name], watched, 3)
+        jobs.dedup_events(jobs.file_stream(spark, watched, df.schema, 1), target, ckpt)
+    assert [r["event_id"] for r in jobs.read_first_arrivals(spark, target).collect()] == [1]
+
+
 def test_month_counts_over_batches(spark, sf001, scratch):
     z = read_table(spark, sf001, "zmanim")
     parts = _split_by_arrival(z, os.path.join(scratch, "src"), 3)
