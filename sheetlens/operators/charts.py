@@ -15,6 +15,7 @@ from sheetlens.functions.columns import col_of, finite, is_continuous_type
 from sheetlens.operators.filters import boolean_filter, drop_incomplete
 from sheetlens.operators.keys import join_on_keys
 from sheetlens.operators.positions import group_positions, running_sum
+from sheetlens.session import work_dir
 
 
 def _dtype(df: DataFrame, name: str) -> T.DataType:
@@ -200,42 +201,11 @@ def _quartile_ranks(method: str) -> list[tuple[str, Column, Column, Column]]:
     return out
 
 
-def _ranked_quartiles(base: DataFrame, groups: list[str], method: str,
-                      largest: int | None = None) -> DataFrame:
-    """Exact quartiles per group by numbering every value of the group in order.
-
-    ``largest`` bounds the size of the largest group when it is known.
-    """
-    ranked = group_positions(base, groups, [F.col("y").asc()], "__r", largest=largest)
-    sizes = ranked.groupBy(*groups).agg(F.first("__n").alias("__n"))
-    spec = _quartile_ranks(method)
-    wanted = sizes.select(*groups, "__n", *[c.alias(f"__{nm}_{s}") for nm, lo, hi, w in spec
-                                             for s, c in (("lo", lo), ("hi", hi), ("w", w))])
-    needed = wanted.select(*groups, F.explode(F.array_distinct(F.array(
-        *[F.col(f"__{nm}_{s}") for nm, *_ in spec for s in ("lo", "hi")]))).alias("__r"))
-    picked = join_on_keys(needed, ranked.select(*groups, "__r", "y"), groups + ["__r"])
-    values = picked.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("__r", "y"))).alias("__vals"))
-    stats = join_on_keys(wanted, values, groups)
-    cols = []
-    for nm, *_ in spec:
-        vlo = F.element_at("__vals", F.col(f"__{nm}_lo"))
-        vhi = F.element_at("__vals", F.col(f"__{nm}_hi"))
-        cols.append((vlo + F.col(f"__{nm}_w") * (vhi - vlo)).alias(nm))
-    return stats.select(*groups, F.col("__n").alias("n"), *cols)
-
-
-# Sketch-guided selection of order statistics.  Each quartile's ranks are
-# bracketed by sketch quantiles this far away in probability; the sketch's
-# own rank error is ten times smaller.  Groups below the size limit are
-# bracketed by their whole range, which holds every rank.
+# Each quartile's ranks are bracketed by sketch quantiles this far away in
+# probability; the sketch's own rank error is ten times smaller.
 _BRACKET = 1e-3
 _SKETCH_ACCURACY = 10_000
-_WHOLE_GROUP_LIMIT = 10_000
 _QUARTILE_P = (0.25, 0.5, 0.75)
-# Inputs with fewer values than this in all are numbered whole: a few larger
-# jobs cost less than the selection passes.  The check reads at most this
-# many rows.
-_SELECT_MIN_VALUES = 1_000_000
 
 
 def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame:
@@ -243,64 +213,52 @@ def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame
 
     Pass one gives each group's size, range and sketch quantiles just below
     and above each quartile.  Pass two counts the values below each bracket
-    and keeps only the values inside it, a small share of a large group
-    (every value when the bracket is a run of equal values); only those are
-    numbered.  The value at rank r is then the (r - below)-th inside the
-    bracket.  A group whose bracket misses one of its ranks is done again by
-    numbering all its values, so the result is exact either way.  An input
-    of fewer than ``_SELECT_MIN_VALUES`` values is numbered whole at once.
+    and how often each value inside it occurs; only these counts are summed in
+    order.  A group whose bracket misses one of its ranks is done again with
+    its whole range as the bracket, so the result is exact either way.
     """
-    n_values = base.limit(_SELECT_MIN_VALUES).count()
-    if n_values < _SELECT_MIN_VALUES:
-        # No group holds more values than the whole input.
-        return _ranked_quartiles(base, groups, method, largest=n_values)
     spec = _quartile_ranks(method)
     probes = [q for p in _QUARTILE_P for q in (max(0.0, p - _BRACKET), min(1.0, p + _BRACKET))]
+    ranks = [c for k, (_, lo, hi, w) in enumerate(spec)
+             for c in (lo.alias(f"__rlo{k}"), hi.alias(f"__rhi{k}"), w.alias(f"__w{k}"))]
+    work_dir(base.sparkSession)
     sketch = base.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("__n"), F.min("y").alias("__min"), F.max("y").alias("__max"),
-        F.percentile_approx("y", probes, _SKETCH_ACCURACY).alias("__p"))
-    whole = F.col("__n") < F.lit(_WHOLE_GROUP_LIMIT)
-    bracket_cols = []
-    for k, (nm, lo, hi, w) in enumerate(spec):
-        bracket_cols += [
-            lo.alias(f"__rlo{k}"), hi.alias(f"__rhi{k}"), w.alias(f"__w{k}"),
-            F.when(whole, F.col("__min")).otherwise(F.col("__p")[2 * k]).alias(f"__a{k}"),
-            F.when(whole, F.col("__max")).otherwise(F.col("__p")[2 * k + 1]).alias(f"__b{k}")]
-    # One row per group, read by both later passes: computed once and kept in
-    # memory (its lineage is a single aggregate, cheap to redo if lost).
-    brackets = sketch.select(*groups, "__n", *bracket_cols).cache()
-    bounds = [c for k in range(len(spec)) for c in (f"__a{k}", f"__b{k}")]
-    rows = join_on_keys(base.select(*groups, "y"), brackets.select(*groups, *bounds), groups)
-    y = F.col("y")
-    in_bracket = [(y >= F.col(f"__a{k}")) & (y <= F.col(f"__b{k}")) for k in range(len(spec))]
-    below = rows.groupBy(*groups).agg(
-        *[F.count_if(y < F.col(f"__a{k}")).alias(f"__below{k}") for k in range(len(spec))],
-        F.greatest(*[F.count_if(c) for c in in_bracket]).alias("__in")).cache()
-    largest = below.agg(F.max("__in")).first()[0]
-    inside = rows.select(*groups, "y", F.explode(F.array(*[
-        F.when(c, F.lit(k)) for k, c in enumerate(in_bracket)])).alias("__k")).where(F.col("__k").isNotNull())
-    ranked = group_positions(inside, groups + ["__k"], [y.asc()], "__j", largest=largest)
+        F.percentile_approx("y", probes, _SKETCH_ACCURACY).alias("__p")).select("*", *ranks).checkpoint()
+    sides = [(2 * k, 2 * k + 1) for k in range(len(spec))]
+    near = sketch.select("*", *[F.col("__p")[i].alias(f"__{s}{k}") for k, side in enumerate(sides)
+                                for s, i in zip("ab", side)])
+    found = _select_quartiles(base, groups, spec, near).checkpoint()
+    missed = found.where(F.greatest(*[F.col(nm).isNull() for nm, *_ in spec]))
+    if missed.isEmpty():
+        return found
+    wide = join_on_keys(sketch, missed.select(*groups), groups, "left_semi").select(
+        "*", *[F.col(c).alias(f"__{s}{k}") for k in range(len(spec)) for s, c in (("a", "__min"), ("b", "__max"))])
+    good = found.where(~F.greatest(*[F.col(nm).isNull() for nm, *_ in spec]))
+    return good.unionByName(_select_quartiles(base, groups, spec, wide))
+
+
+def _select_quartiles(base: DataFrame, groups: list[str], spec: list[tuple], brackets: DataFrame) -> DataFrame:
+    """The quartiles whose ranks lie in the brackets __a0..__b2; null where one lies outside."""
+    n, y = range(len(spec)), F.col("y")
+    rows = join_on_keys(base.select(*groups, "y"),
+                        brackets.select(*groups, *[f"__{s}{k}" for k in n for s in "ab"]), groups)
+    below = rows.groupBy(*groups).agg(*[F.count_if(y < F.col(f"__a{k}")).alias(f"__below{k}") for k in n])
+    inside = F.filter(F.array(*[F.when(y.between(F.col(f"__a{k}"), F.col(f"__b{k}")), F.lit(k)) for k in n]),
+                      lambda k: k.isNotNull())
+    counts = (rows.select(*groups, "y", F.explode(inside).alias("__k"))
+              .groupBy(*groups, "__k", "y").agg(F.count(F.lit(1)).alias("__c")))
+    summed = running_sum(counts, [*groups, "__k"], [y.asc()], F.col("__c"), "__upto")
     stats = join_on_keys(brackets, below, groups)
-    slots = [F.struct(F.lit(2 * k + s).alias("__slot"), F.lit(k).alias("__k"),
-                      (F.col(f"__r{side}{k}") - F.col(f"__below{k}")).alias("__j"))
-             for k in range(len(spec)) for s, side in ((0, "lo"), (1, "hi"))]
-    needed = stats.select(*groups, F.inline(F.array(*slots)))
-    picked = join_on_keys(needed, ranked.select(*groups, "__k", "__j", "y"), groups + ["__k", "__j"])
-    values = picked.groupBy(*groups).agg(
-        F.map_from_entries(F.collect_list(F.struct("__slot", "y"))).alias("__vals"))
-    found = join_on_keys(stats, values, groups, "left")
-    cols, complete = [], F.lit(True)
-    for k, (nm, *_) in enumerate(spec):
-        vlo, vhi = F.element_at("__vals", F.lit(2 * k)), F.element_at("__vals", F.lit(2 * k + 1))
-        complete = complete & vlo.isNotNull() & vhi.isNotNull()
-        cols.append((vlo + F.col(f"__w{k}") * (vhi - vlo)).alias(nm))
-    out = found.select(*groups, F.col("__n").alias("n"), *cols, complete.alias("__ok")).cache()
-    missed = out.where(~F.col("__ok")).select(*groups)
-    good = out.where(F.col("__ok")).drop("__ok")
-    if missed.limit(1).count() == 0:
-        return good
-    redo = join_on_keys(base.select(*groups, "y"), missed, groups, "left_semi")
-    return good.unionByName(_ranked_quartiles(redo, groups, method))
+    wanted = join_on_keys(summed, stats.select(*groups, *[c for c in stats.columns if c.startswith(("__r", "__below"))]), groups)
+
+    def at(k: int, side: str) -> Column:
+        rank = F.col(f"__r{side}{k}") - F.col(f"__below{k}")
+        return F.min(F.when((F.col("__k") == k) & (rank >= 1) & (F.col("__upto") >= rank), y)).alias(f"__v{side}{k}")
+
+    values = wanted.groupBy(*groups).agg(*[at(k, side) for k in n for side in ("lo", "hi")])
+    quartiles = [(F.col(f"__vlo{k}") + F.col(f"__w{k}") * (F.col(f"__vhi{k}") - F.col(f"__vlo{k}"))).alias(spec[k][0]) for k in n]
+    return join_on_keys(stats, values, groups, "left").select(*groups, F.col("__n").alias("n"), *quartiles)
 
 
 def _box_base(df: DataFrame, y: str, color: str | None, facet: str | None,

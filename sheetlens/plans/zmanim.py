@@ -557,16 +557,13 @@ WHERE n_peers >= 2 AND abs(m - peer_median) BETWEEN 50 AND 70
 
 
 def locations_per_year_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and approximate distinct places per civil year.
+    """Rows and distinct places per civil year.
 
-    ``approx_count_distinct`` is a HyperLogLog++ sketch of fixed size; at
-    rsd 0.02 the error is within 5% at 95% confidence, and below about a
-    thousand distinct values the sketch counts exactly (sparse mode).
+    Places are grouped before they are counted, so the counts are exact and
+    each task holds only the places that it has met.
     """
-    z = _zmanim(spark, data_dir)
-    return z.groupBy(F.year("civil_date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("location", 0.02).alias("approx_locations"))
+    places = _zmanim(spark, data_dir).groupBy(F.year("civil_date").alias("year"), "location").agg(F.count("*").alias("n"))
+    return places.groupBy("year").agg(F.sum("n").alias("n_rows"), F.count("location").alias("approx_locations"))
 
 
 LOCATIONS_PER_YEAR_APPROX_SQL = """

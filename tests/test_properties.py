@@ -79,7 +79,7 @@ def _hazen(ys, p):
 
 def _large_groups(spark, n=120_000):
     # "hot" holds two thirds of the rows with many ties; "spread" has distinct values;
-    # "flat" is one value repeated; "small" stays under the whole-group limit.
+    # "flat" is one value repeated; "small" has few rows.
     g = (F.when(F.col("id") % 3 != 0, F.lit("hot"))
          .when(F.col("id") % 9 == 0, F.lit("flat"))
          .when(F.col("id") % 9 == 3, F.lit("spread"))
@@ -91,9 +91,7 @@ def _large_groups(spark, n=120_000):
 
 
 @pytest.mark.parametrize("method", ["linear", "hazen"])
-@pytest.mark.parametrize("select_from", [1_000_000, 1], ids=["whole", "selection"])
-def test_box_quartiles_of_large_groups_match_numpy(spark, monkeypatch, method, select_from):
-    monkeypatch.setattr(charts, "_SELECT_MIN_VALUES", select_from)
+def test_box_quartiles_of_large_groups_match_numpy(spark, method):
     df = _large_groups(spark)
     got = {r["color"]: r for r in charts.box_stats(df, "y", color="g", method=method).collect()}
     pdf = df.toPandas()
@@ -110,21 +108,10 @@ def test_box_quartiles_of_large_groups_match_numpy(spark, monkeypatch, method, s
 
 
 def test_box_quartiles_stay_exact_when_brackets_miss(spark, monkeypatch):
-    # A zero-width bracket misses most ranks, so the groups are redone by full numbering.
+    # A zero-width bracket misses most ranks, so the groups are redone over their whole range.
     monkeypatch.setattr(charts, "_BRACKET", 0.0)
-    monkeypatch.setattr(charts, "_WHOLE_GROUP_LIMIT", 10)
-    monkeypatch.setattr(charts, "_SELECT_MIN_VALUES", 1)
-    redone = []
-    full = charts._ranked_quartiles
-
-    def counting(base, groups, method):
-        redone.append(1)
-        return full(base, groups, method)
-
-    monkeypatch.setattr(charts, "_ranked_quartiles", counting)
     df = _large_groups(spark, 30_000)
     got = {r["color"]: r for r in charts.box_stats(df, "y", color="g").collect()}
-    assert redone
     pdf = df.toPandas()
     for g, part in pdf.groupby("g"):
         want = np.percentile(part["y"].to_numpy(), [25, 50, 75])
@@ -168,9 +155,8 @@ def _brute_page(pdf, lead, asc, first, last):
 
 @pytest.mark.parametrize("lead,asc,page", [("lead", True, 700), ("lead", False, 801), ("day", True, 1200),
                                           ("lead", True, 1580)], ids=["ties", "descending", "date", "into_nulls"])
-def test_far_page_selection_matches_brute_force(spark, monkeypatch, lead, asc, page):
+def test_far_page_selection_matches_brute_force(spark, lead, asc, page):
     from sheetlens.operators import browse
-    monkeypatch.setattr(browse, "_PAGE_SELECT_MIN_ROWS", 10_000)
     df = _paged(spark)
     order = browse.sort_order([(lead, asc)], "id")
     got = {r["pos"]: r["id"] for r in browse.page_rows(df, order, page=page, size=25, lead=(lead, asc)).collect()}
@@ -182,7 +168,6 @@ def test_far_page_selection_matches_brute_force(spark, monkeypatch, lead, asc, p
 def test_far_page_is_exact_when_the_bracket_misses(spark, monkeypatch):
     from sheetlens.operators import browse
     monkeypatch.setattr(browse, "_PAGE_BRACKET", -0.01)
-    monkeypatch.setattr(browse, "_PAGE_SELECT_MIN_ROWS", 10_000)
     df = _paged(spark)
     order = browse.sort_order([("lead", True)], "id")
     assert browse._select_page(df, order, ("lead", True), 17476, 17500, "pos") is None
