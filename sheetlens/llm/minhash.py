@@ -135,7 +135,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: in
     texts = (docs.withColumnRenamed("doc_id", "node").join(members, "node")
              .select("node", "group", "text")
              .mapInArrow(partial(_with_sets, size=size), "node long, group long, shingles array<long>"))
-    links = groups.compare_members(texts, partial(_linked, percent=percent), "a long, b long")
+    links = groups.compare_members(texts, partial(_linked, percent=percent), "a long, b long").checkpoint()
     joined = groups.connected(links).withColumnRenamed("node", "first_id")
     component = F.coalesce("component", "first_id", "doc_id")
     return (labelled.join(joined, "first_id", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sheetlens.llm import ragged
 
 #: Distinct words whose ids a worker remembers before it starts afresh.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 
 _IS_STOP, _IS_LETTER = np.zeros(256, bool), np.zeros(256, bool)
 _IS_STOP[list(b".,;:!?")] = True

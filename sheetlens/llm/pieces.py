@@ -21,7 +21,7 @@ from sheetlens.llm import ragged
 SPACE = "▁"
 #: Penalty below the least score for a character without a piece, which is then spelt in bytes.
 UNKNOWN_PENALTY = 10.0
-CACHED_UNITS = 1_000_000
+CACHED_UNITS = 500_000
 _NORMAL, _UNKNOWN, _USER, _BYTE = 1, 2, 4, 6
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one step works on; a longer single text is a step of its own.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 2 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -44,6 +44,7 @@ def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[p
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+        pa.default_memory_pool().release_unused()
 
 
 def strings(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

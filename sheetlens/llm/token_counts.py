@@ -23,7 +23,7 @@ from sheetlens.llm import ragged
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SPACES = regex.compile(r"\s+")
 #: Entries that a worker remembers before it starts afresh.
-CACHED = 1_000_000
+CACHED = 500_000
 
 
 def _byte_letters() -> dict[str, int]:
