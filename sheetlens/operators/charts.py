@@ -3,7 +3,8 @@
 A chart here is the table a plotting tool would draw.  Roles name columns
 chosen at run time; a role left as None has no output column.  Facets and
 discrete colours are ordinary group keys, and a null level is a level of its
-own.
+own.  A key column whose name is that of an output column, such as ``x``, is
+returned as ``key_x``.
 """
 
 from __future__ import annotations
@@ -35,10 +36,20 @@ def _roles(**roles: str | None) -> list[Column]:
     return [col_of(name).alias(role) for role, name in roles.items() if name is not None]
 
 
-def _keys(key: str | list[str] | None) -> list[str]:
-    if key is None:
-        return []
-    return [key] if isinstance(key, str) else list(key)
+_OUTPUTS = {"facet", "x", "y", "color", "y_start", "y_end", "segment", "seq"}
+
+
+def _keys(key: str | list[str] | None) -> dict[str, Column]:
+    """Key columns by the names they get beside the roles."""
+    names = [key] if isinstance(key, str) else list(key or [])
+    out: dict[str, Column] = {}
+    taken = _OUTPUTS | {n.lower() for n in names}
+    for name in names:
+        free = name
+        while free.lower() in _OUTPUTS or (free != name and free.lower() in taken):
+            free = f"key_{free}"
+        out[free] = col_of(name).alias(free)
+    return out
 
 
 def bar_totals(df: DataFrame, x: str, y: str, color: str | None = None,
@@ -77,15 +88,14 @@ def bar_segments(df: DataFrame, x: str, y: str, color: str | None = None,
         raise ValueError("bar_segments needs a key that identifies rows")
     if not _discrete(df, color):
         color = None
-    base = (df.select(*[col_of(k).alias(k) for k in keys],
-                      *_roles(facet=facet, x=x, color=color),
+    base = (df.select(*keys.values(), *_roles(facet=facet, x=x, color=color),
                       col_of(y).cast("double").alias("y"))
             .where(finite(F.col("y")))
             .withColumn("__neg", F.col("y") < 0))
     groups = [r for r, n in (("facet", facet), ("x", x)) if n is not None] + ["__neg"]
-    order = ([F.col("color").desc_nulls_first()] if color else []) + [F.col(k).asc() for k in keys]
+    order = ([F.col("color").desc_nulls_first()] if color else []) + [col_of(k).asc() for k in keys]
     out = running_sum(base, groups, order, F.col("y"), name="y_end")
-    cols = keys + [r for r, n in (("facet", facet), ("x", x), ("color", color)) if n is not None]
+    cols = [*map(col_of, keys), *[r for r, n in (("facet", facet), ("x", x), ("color", color)) if n is not None]]
     return out.select(*cols, "y", F.col("y_end_before").alias("y_start"), "y_end")
 
 
@@ -102,10 +112,10 @@ def line_series(df: DataFrame, x: str, y: str, color: str | None = None,
     keys = _keys(key)
     split = _discrete(df, color)
     base = df.select(*_roles(facet=facet, color=color, x=x),
-                     col_of(y).alias("y"), *[col_of(k).alias(k) for k in keys])
+                     col_of(y).alias("y"), *keys.values())
     base = base.where(F.col("x").isNotNull())
     groups = [r for r, n in (("facet", facet), ("color", color if split else None)) if n is not None]
-    order = [F.col("x").asc()] + [F.col(k).asc() for k in keys]
+    order = [F.col("x").asc()] + [col_of(k).asc() for k in keys]
     ranked = group_positions(base, groups, order, "__p").drop("__n")
     missing = F.col("y").isNull()
     if isinstance(_dtype(df, y), (T.FloatType, T.DoubleType)):
@@ -115,14 +125,14 @@ def line_series(df: DataFrame, x: str, y: str, color: str | None = None,
     out = numbered.withColumn("segment", F.col("__p") - F.col("seq"))
     cols = [r for r, n in (("facet", facet), ("color", color)) if n is not None]
     return out.select(*cols, F.col("segment").cast("long"), F.col("seq").cast("long"),
-                      "x", "y", *keys)
+                      "x", "y", *map(col_of, keys))
 
 
 def scatter_points(df: DataFrame, x: str, y: str, color: str | None = None,
                    facet: str | None = None, key: str | list[str] | None = None) -> DataFrame:
     """One point per row whose x and y are placeable; duplicates kept; no shuffle."""
     keys = _keys(key)
-    base = df.select(*_roles(facet=facet, x=x, y=y, color=color), *[col_of(k).alias(k) for k in keys])
+    base = df.select(*_roles(facet=facet, x=x, y=y, color=color), *keys.values())
     return drop_incomplete(base, ["x", "y"])
 
 
@@ -186,6 +196,45 @@ def histogram(df: DataFrame, x: str, facet: str | None = None, bins: int = 30,
                        F.coalesce(F.element_at("__m", F.col("bin")), F.lit(0)).cast("long").alias("n"))
 
 
+def histograms(df: DataFrame, xs: list[str], facets: list[str], bins: int = 30) -> DataFrame:
+    """The ``histogram`` of every column of ``xs`` with every panel column of ``facets``.
+
+    The rows are read twice whatever the number of columns: once for all
+    ranges, once to count all bins by the values of all panel columns, which
+    are then added up for each of them.  Output: x_column, facet_column,
+    facet (as text), bin, lo, hi, n.
+    """
+    values = {name: _as_number(df, name) for name in xs}
+    kept = {name: F.when(finite(v), v) for name, v in values.items()}
+    ranges = df.agg(*[F.struct(F.min(v), F.max(v)) for v in kept.values()]).first()
+    scales = []
+    for (name, v), (lo, hi) in zip(kept.items(), ranges, strict=True):
+        if lo is not None:
+            width = (hi - lo) / (bins - 1) if hi > lo else 0.1
+            scales.append(F.struct(F.lit(name).alias("x_column"), v.alias("x"), F.lit(lo - width / 2).alias("origin"),
+                                   F.lit(width).alias("width"), F.lit(bins if hi > lo else 1).alias("bins")))
+    if not scales:
+        return df.sparkSession.createDataFrame(
+            [], "x_column string, facet_column string, facet string, bin int, lo double, hi double, n long")
+    panels = [f"__facet{i}" for i in range(len(facets))]
+    rows = df.select(F.explode(F.array(*scales)).alias("s"),
+                     *[col_of(f).cast("string").alias(p) for f, p in zip(facets, panels, strict=True)])
+    number = F.greatest(F.lit(1), F.ceil((F.col("x") - F.col("origin")) / F.col("width") - F.lit(1e-8))).cast("int")
+    scale = ["x_column", "origin", "width", "bins"]
+    counts = (rows.select("s.*", *panels).where(F.col("x").isNotNull())
+              .groupBy(*scale, *panels, number.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+    facet = F.array(*[F.struct(F.lit(f).alias("facet_column"), F.col(p).alias("facet"))
+                      for f, p in zip(facets, panels, strict=True)])
+    panel = [*scale, "facet_column", "facet"]
+    filled = (counts.select(*scale, F.inline(facet), "bin", "n").groupBy(*panel, "bin").agg(F.sum("n").alias("n"))
+              .groupBy(*panel).agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("__m")))
+    grid = filled.select("*", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
+    lo_edge = F.col("origin") + (F.col("bin") - 1) * F.col("width")
+    return grid.select("x_column", "facet_column", "facet", "bin", lo_edge.alias("lo"),
+                       (lo_edge + F.col("width")).alias("hi"),
+                       F.coalesce(F.element_at("__m", F.col("bin")), F.lit(0)).cast("long").alias("n"))
+
+
 def _quartile_ranks(method: str) -> list[tuple[str, Column, Column, Column]]:
     """Per quartile: name, lower rank, upper rank and interpolation weight."""
     n = F.col("__n").cast("double")
@@ -262,10 +311,10 @@ def _select_quartiles(base: DataFrame, groups: list[str], spec: list[tuple], bra
 
 
 def _box_base(df: DataFrame, y: str, color: str | None, facet: str | None,
-              key: list[str]) -> tuple[DataFrame, list[str]]:
+              keys: dict[str, Column]) -> tuple[DataFrame, list[str]]:
     _require_numeric(df, y, "box y")
     base = df.select(*_roles(facet=facet, color=color), col_of(y).cast("double").alias("y"),
-                     *[col_of(k).alias(k) for k in key]).where(finite(F.col("y")))
+                     *keys.values()).where(finite(F.col("y")))
     groups = [r for r, n in (("facet", facet), ("color", color)) if n is not None]
     return base, groups
 
@@ -320,7 +369,7 @@ def box_stats(df: DataFrame, y: str, color: str | None = None, facet: str | None
     n_outliers counts values strictly outside.  Output: facet, color, n,
     whisker_lo, q1, median, q3, whisker_hi, n_outliers.
     """
-    base, groups = _box_base(df, y, color, facet, [])
+    base, groups = _box_base(df, y, color, facet, {})
     if not groups:
         return _whole_box(base, method)
     if method == "approx":
@@ -353,10 +402,10 @@ def box_outliers(df: DataFrame, y: str, color: str | None = None, facet: str | N
     if not groups:
         q = _whole_quartiles(base.select("y"), method)
         if q is None:
-            return base.select(*keys, "y").where(F.lit(False))
+            return base.select(*map(col_of, keys), "y").where(F.lit(False))
         lof = q["q1"] - 1.5 * (q["q3"] - q["q1"])
         hif = q["q3"] + 1.5 * (q["q3"] - q["q1"])
-        return base.where((F.col("y") < F.lit(lof)) | (F.col("y") > F.lit(hif))).select(*keys, "y")
+        return base.where((F.col("y") < F.lit(lof)) | (F.col("y") > F.lit(hif))).select(*map(col_of, keys), "y")
     qbase = base.select(*groups, "y")
     if method == "approx":
         q = F.percentile_approx("y", [0.25, 0.75], 10000)
@@ -367,7 +416,7 @@ def box_outliers(df: DataFrame, y: str, color: str | None = None, facet: str | N
     fenced = _fenced(stats).select(*groups, "__lof", "__hif")
     rows = join_on_keys(base, fenced, groups)
     out = rows.where((F.col("y") < F.col("__lof")) | (F.col("y") > F.col("__hif")))
-    return out.select(*groups, *keys, "y")
+    return out.select(*groups, *map(col_of, keys), "y")
 
 
 def chart_data(df: DataFrame, kind: str, x: str | None = None, y: str | None = None,
@@ -399,5 +448,5 @@ def chart_data(df: DataFrame, kind: str, x: str | None = None, y: str | None = N
     raise ValueError(f"unknown chart kind {kind!r}")
 
 
-__all__ = ["bar_totals", "bar_segments", "line_series", "scatter_points", "histogram",
+__all__ = ["bar_totals", "bar_segments", "line_series", "scatter_points", "histogram", "histograms",
            "box_stats", "box_outliers", "chart_data"]

@@ -46,10 +46,10 @@ def color_scale(df: DataFrame, color: str, keep: list[str] | None = None) -> Dat
     A continuous colour is scaled to [0, 1] by the min and max of its finite
     values over the whole table (0.5 when they are equal); rows with a null
     colour are dropped.  A discrete colour gets its 1-based level index in
-    ascending order, null last.  Output: ``keep`` columns, the colour and
+    ascending order, null last.  Output: ``keep`` columns, the colour (once) and
     ``scaled`` (continuous) or ``level`` (discrete).
     """
-    keep = keep or []
+    keep = [k for k in keep or [] if k.lower() != color.lower()]
     dt = df.schema[color].dataType
     c = col_of(color)
     if is_continuous_type(dt):

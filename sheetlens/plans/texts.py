@@ -273,3 +273,77 @@ w AS (SELECT unnest(regexp_split_to_array(plain, '\\s+')) AS w FROM v),
 top AS (SELECT w FROM w WHERE w <> '' GROUP BY w ORDER BY count(*) DESC, w LIMIT 1)
 SELECT pasuk_id, plain FROM v, top WHERE list_contains(regexp_split_to_array(plain, '\\s+'), top.w)
 """
+
+
+def verse_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Hebrew word with the verses that contain it, how often, and where first.
+
+    Vowel marks are ignored and final letter forms count as letters of their
+    own.  A frequent word stands in many verses, so its verse count is joined
+    back to its rows instead of being taken over a window on the word.
+    """
+    v = _t(spark, data_dir, "pasukim")
+    plain = F.regexp_replace("text_he", HEBREW_MARKS, "")
+    words = v.select("pasuk_id", F.posexplode(F.regexp_extract_all(plain, F.lit("[\u05D0-\u05EA]+"), F.lit(0))).alias("i", "word"))
+    per_verse = words.groupBy("word", "pasuk_id").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("i") + 1).cast("int").alias("first_pos"))
+    n_verses = per_verse.groupBy("word").agg(F.count(F.lit(1)).alias("n_verses"))
+    return per_verse.join(n_verses, "word").select("word", "pasuk_id", "n", "first_pos", "n_verses")
+
+
+VERSE_CONCORDANCE_SQL = """
+WITH v AS (SELECT pasuk_id, regexp_extract_all(
+             regexp_replace(text_he, '[\u0591-\u05BD\u05BF\u05C1\u05C2\u05C4\u05C5\u05C7]', '', 'g'),
+             '[\u05D0-\u05EA]+') AS ws FROM pasukim),
+w AS (SELECT pasuk_id, unnest(ws) AS word, generate_subscripts(ws, 1) AS i FROM v)
+SELECT word, pasuk_id, count(*) AS n, CAST(min(i) AS INTEGER) AS first_pos,
+       count(*) OVER (PARTITION BY word) AS n_verses
+FROM w GROUP BY word, pasuk_id
+"""
+
+
+def mitzvos_with_source_verses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every commandment with the text of each verse that its source reference cites.
+
+    A commandment without a verse, or whose reference is not of the form
+    'Book chapter:verse', keeps one row without verse columns.
+    """
+    form, ref = r"(?s)^(.*) ([0-9]+):([0-9]+)\z", F.col("source_ref")
+    m = _t(spark, data_dir, "parasha_mitzvos").select(
+        "mitzvah_id", F.col("parasha_id").alias("own_portion"),
+        F.when(ref.rlike(form), F.regexp_extract(ref, form, 1)).alias("book"),
+        *[F.regexp_extract(ref, form, i).try_cast("int").alias(c) for i, c in ((2, "chapter"), (3, "verse"))])
+    v = _t(spark, data_dir, "pasukim").select("book", "chapter", "verse", "pasuk_id", "text_he", "parasha_id")
+    same = F.when(F.col("parasha_id").isNotNull(), F.col("parasha_id").eqNullSafe(F.col("own_portion")))
+    return m.join(v, ["book", "chapter", "verse"], "left").select(
+        "mitzvah_id", "pasuk_id", "text_he", same.alias("same_portion"))
+
+
+MITZVOS_WITH_SOURCE_VERSES_SQL = """
+WITH m AS (SELECT mitzvah_id, parasha_id, regexp_extract(source_ref, '^(.*) [0-9]+:[0-9]+$', 1) AS book,
+             TRY_CAST(regexp_extract(source_ref, ' ([0-9]+):[0-9]+$', 1) AS INTEGER) AS chapter,
+             TRY_CAST(regexp_extract(source_ref, ' [0-9]+:([0-9]+)$', 1) AS INTEGER) AS verse
+           FROM parasha_mitzvos)
+SELECT m.mitzvah_id, v.pasuk_id, v.text_he,
+       CASE WHEN v.parasha_id IS NOT NULL THEN v.parasha_id IS NOT DISTINCT FROM m.parasha_id END AS same_portion
+FROM m LEFT JOIN pasukim v ON v.book = m.book AND v.chapter = m.chapter AND v.verse = m.verse
+"""
+
+
+def chart_columns_named_like_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verse length over chapters as lines, from a table whose columns are named like chart roles."""
+    named = {"x": "pasuk_id", "y": "chapter", "color": "word_count", "facet": "book", "None": "is_poetry"}
+    verses = _t(spark, data_dir, "pasukim").select(*[F.col(c).alias(r) for r, c in named.items()])
+    lines = charts.line_series(verses, x="y", y="color", color="facet", facet="None", key="x")
+    return lines.select("facet", "color", "seq", "segment", "x", "y")
+
+
+CHART_COLUMNS_NAMED_LIKE_ROLES_SQL = """
+WITH r AS (SELECT *, count(*) FILTER (WHERE word_count IS NULL)
+             OVER (PARTITION BY is_poetry, book ORDER BY chapter, pasuk_id) AS segment
+           FROM pasukim WHERE chapter IS NOT NULL)
+SELECT is_poetry AS facet, book AS color,
+       row_number() OVER (PARTITION BY is_poetry, book ORDER BY chapter, pasuk_id) AS seq,
+       segment, chapter AS x, word_count AS y
+FROM r WHERE word_count IS NOT NULL
+"""

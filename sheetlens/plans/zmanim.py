@@ -7,10 +7,10 @@ are exact copies that share a ``zman_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from sheetlens.functions.columns import (
-    flag_is, hours_between, minutes_between, minutes_of_day, norm_text,
+    flag_is, hours_between, is_continuous_type, minutes_between, minutes_of_day, norm_text,
 )
 from sheetlens.operators import charts, filters, profile, scales
 from sheetlens.operators.browse import sort_order, sort_rows
@@ -681,6 +681,43 @@ FROM z GROUP BY location HAVING count(*) FILTER (WHERE netz IS NULL) > 0
 """
 
 
+def zmanim_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of days that no source reported, between a place's first and last report.
+
+    Days are made distinct before the window, so a place holds at most one
+    row per calendar day there, however many reports it has.
+    """
+    days = _zmanim(spark, data_dir).select("location", F.to_date("civil_date").alias("day")).dropna().distinct()
+    following = F.lead("day").over(Window.partitionBy("location").orderBy("day"))
+    gaps = days.select("location", F.date_add("day", 1).alias("first_day"), F.date_sub(following, 1).alias("last_day"))
+    return gaps.where("first_day <= last_day").withColumn("n_days", F.date_diff("last_day", "first_day") + 1)
+
+
+ZMANIM_MISSING_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT location, CAST(civil_date AS DATE) AS day FROM zmanim
+           WHERE location IS NOT NULL AND civil_date IS NOT NULL),
+g AS (SELECT location, day, lead(day) OVER (PARTITION BY location ORDER BY day) AS next FROM d)
+SELECT location, day + 1 AS first_day, next - 1 AS last_day, CAST(next - day - 1 AS INTEGER) AS n_days
+FROM g WHERE next - day > 1
+"""
+
+
+def facet_histogram_any_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of every continuous column, with panels by DST flag and by time zone."""
+    z = _zmanim(spark, data_dir)
+    return charts.histograms(z, [f.name for f in z.schema if is_continuous_type(f.dataType)], ["is_dst", "tz_name"])
+
+
+_CONTINUOUS = {"zman_id": False, "latitude": False, "longitude": False, "elevation_m": False,
+               **dict.fromkeys(["civil_date", "alos", "netz", "sof_zman_shma", "chatzos", "mincha_gedola", "shkia",
+                                "tzeis", "candle_lighting", "loaded_at"], True)}
+
+FACET_HISTOGRAM_ANY_COLUMN_SQL = " UNION ALL ".join(
+    f"SELECT '{x}' AS x_column, '{facet}' AS facet_column, * FROM (" + histogram_sql(
+        f"SELECT CAST({facet} AS VARCHAR) AS f, {f'epoch_us({x}) / 1e6' if is_time else x} AS v FROM zmanim", "v", "f") + ")"
+    for x, is_time in _CONTINUOUS.items() for facet in ("is_dst", "tz_name"))
+
+
 def zmanim_export_by_zone(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export as delimited text in one folder per time zone and scan the export back."""
     cols = ["tz_name", "zman_id", "location", "civil_date", "shkia", "notes"]

@@ -331,3 +331,51 @@ def test_filter_domains_agree_with_brute_force(spark):
     empty = {r["column"]: r for r in profile.filter_domains(df.where("false")).collect()}
     assert set(empty) == set(df.columns)
     assert all(r["n_null"] == 0 and r["n_distinct"] == 0 and r["lo"] is None for r in empty.values())
+
+
+def test_columns_named_like_roles_chart_in_every_kind(spark):
+    df = spark.createDataFrame([(1, 5, 1.0, "a", "p"), (2, 5, 2.0, "a", "p"), (3, 6, None, "a", "p"), (4, 7, 4.0, "b", "p")],
+                               "x long, y int, color double, facet string, None string")
+    roles = {"x": "y", "y": "color", "color": "facet", "facet": "None", "key": "x"}
+    rows = {kind: charts.chart_data(df, kind, **roles) for kind in
+            ("bar", "bar_segments", "line", "scatter", "histogram", "box", "box_outliers")}
+    assert {tuple(r) for r in rows["bar"].select("x", "color", "total").collect()} == {(5, "a", 3.0), (7, "b", 4.0)}
+    assert {tuple(r) for r in rows["bar_segments"].select("key_x", "y_start", "y_end").collect()} == {
+        (1, 0.0, 1.0), (2, 1.0, 3.0), (4, 0.0, 4.0)}
+    assert {tuple(r) for r in rows["line"].select("key_x", "color", "seq", "x", "y").collect()} == {
+        (1, "a", 1, 5, 1.0), (2, "a", 2, 5, 2.0), (4, "b", 1, 7, 4.0)}
+    assert {r["key_x"] for r in rows["scatter"].collect()} == {1, 2, 4}
+    assert sum(r["n"] for r in rows["histogram"].collect()) == 4
+    assert {(r["color"], r["median"]) for r in rows["box"].collect()} == {("a", 1.5), ("b", 4.0)}
+    assert rows["box_outliers"].columns == ["facet", "color", "key_x", "y"] and rows["box_outliers"].count() == 0
+
+
+def test_colour_may_be_among_the_kept_columns(spark):
+    df = spark.createDataFrame([(1, "b"), (2, "a"), (3, None)], "id long, c string")
+    levels = scales.color_scale(df, "c", keep=["id", "c"]).select("id", "c", "level").collect()
+    assert {tuple(r) for r in levels} == {(1, "b", 2), (2, "a", 1), (3, None, 3)}
+
+
+@pytest.mark.parametrize("ascending", [True, False])
+def test_far_page_of_a_text_order(spark, monkeypatch, ascending):
+    monkeypatch.setattr(browse, "TOP_K_LIMIT", 10)
+    titles = [None if i % 10 == 0 else "hot" if i % 3 == 0 else f"t{i % 40:02d}" for i in range(400)]
+    df = spark.createDataFrame(list(enumerate(titles)), "id long, title string").repartition(5)
+    named = sorted([t, i] for i, t in enumerate(titles) if t is not None)
+    named = named if ascending else sorted(named, key=lambda r: r[0], reverse=True)
+    expected = [i for _, i in named] + [i for i, t in enumerate(titles) if t is None]
+    order = browse.sort_order([("title", ascending)], "id")
+    for page in (2, 7, 15, 16, 20):
+        rows = browse.page_rows(df, order, page, 25, lead=("title", ascending)).orderBy("pos").collect()
+        assert [(r["pos"], r["id"]) for r in rows] == [(p + 1, expected[p]) for p in range((page - 1) * 25, min(page * 25, 400))]
+
+
+def test_histograms_of_many_columns_equal_single_ones(spark):
+    df = spark.range(200).selectExpr("id", "cast(id * id % 17 as double) as v", "cast(null as int) as none", "7 as same",
+                                     "if(id % 5 = 0, null, id % 3 = 0) as flag", "cast(id % 4 as string) as zone")
+    many = charts.histograms(df, ["id", "v", "none", "same"], ["flag", "zone"])
+    for x in ("id", "v", "none", "same"):
+        for facet in ("flag", "zone"):
+            got = many.where((F.col("x_column") == x) & (F.col("facet_column") == facet))
+            one = charts.histogram(df, x, facet).withColumn("facet", F.col("facet").cast("string"))
+            assert sorted(map(str, got.select(one.columns).collect())) == sorted(map(str, one.collect()))
