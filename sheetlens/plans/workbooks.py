@@ -6,7 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sheetlens.operators import profile
+from sheetlens.functions.columns import col_of, flag_is
+from sheetlens.operators import charts, profile
 from sheetlens.session import fresh_dir, work_dir
 from sheetlens.sources import workbooks as wb
 from sheetlens.sources.convert import convert_table
@@ -84,12 +85,18 @@ def load_all_sheets(files: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Load every named sheet of every upload into a typed Parquet table of its own under ``out_dir``.
 
     The files are decoded once, into one folder of cells per sheet, so that
-    each table reads only its own.  Returns the written tables by sheet name.
+    each table reads only its own.  White space alone counts as a blank cell.
+    Files and sheets that could not be loaded are named in the table
+    ``errors`` and give no rows.  Returns the written tables by sheet name.
     """
     cells = f"{out_dir}/cells"
-    wb.decode_cells(files).write.partitionBy("sheet").parquet(cells)
+    blank = (F.col("kind") == "text") & F.col("raw").rlike(r"^\s*$")
+    decoded = wb.decode_cells(files).withColumn("kind", F.when(blank, "blank").otherwise(F.col("kind")))
+    decoded.write.partitionBy("sheet").parquet(cells)
     decoded = files.sparkSession.read.schema(wb.CELL_SCHEMA).parquet(cells)
-    tables = wb.typed_tables(decoded, SHEET_NAMES)
+    failed = decoded.where("stage is not null").select("_file", "sheet", "stage", "message")
+    errors = convert_table(failed, f"{out_dir}/errors")
+    tables = wb.typed_tables(decoded.join(errors.select("_file", "sheet"), ["_file", "sheet"], "left_anti"), SHEET_NAMES)
     return {name: convert_table(df, f"{out_dir}/{name}") for name, df in tables.items()}
 
 
@@ -98,3 +105,45 @@ def load_all_sheets_typed(spark: SparkSession, data_dir: str, out_dir: str | Non
     tables = load_all_sheets(_files(spark, data_dir), out_dir or fresh_dir(spark, "all_sheets"))
     parts = [profile.table_summary(df, name) for name, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+_VALUE_FIELDS = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz", "flag_value": "boolean"}
+
+
+def sheet_values(table: DataFrame, sheet: str) -> DataFrame:
+    """Every non-null value of a typed sheet table as a row, in the field of its column's type."""
+    cells = [F.struct(F.lit(f.name.lower()).alias("column"),
+                      *[(col_of(f.name) if f.dataType.simpleString() == t else F.lit(None).cast(t)).alias(field)
+                        for field, t in _VALUE_FIELDS.items()])
+             for f in table.schema if f.name not in ("_file", "_row")]
+    none = F.array().cast("array<struct<column string, " + ", ".join(f"{f} {t}" for f, t in _VALUE_FIELDS.items()) + ">>")
+    values = table.select(F.lit(sheet).alias("sheet"), "_file", "_row", F.inline(F.array(*cells) if cells else none))
+    return values.where(" or ".join(f"{field} is not null" for field in _VALUE_FIELDS))
+
+
+def all_sheets_read_back(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the eight named sheets into eight typed tables and read every value back from them."""
+    tables = load_all_sheets(_files(spark, data_dir), out_dir or fresh_dir(spark, "all_sheets"))
+    return reduce(DataFrame.unionByName, [sheet_values(df, name) for name, df in tables.items()])
+
+
+def current_dates(files: DataFrame, sheet: str) -> DataFrame:
+    """Dates of the ticked rows of a sheet in the newest upload of each workbook, in 30 bins, a panel per workbook.
+
+    An older upload never stands in for a newest one that is unreadable or
+    lacks the sheet.  Cells are decoded where the files are scanned and
+    superseded ones dropped afterwards, so no file content is shuffled.
+    """
+    newest = (files.groupBy("workbook").agg(F.max(F.struct("modification_time", "path")).alias("last"))
+              .select(F.col("last.path").alias("_file"), "workbook"))
+    work_dir(files.sparkSession)
+    decoded = wb.decode_cells(files, sheet).join(newest, "_file", "left_semi").checkpoint()
+    rows = wb.typed_table(decoded)
+    if not {"date", "flag"} <= {c.lower() for c in rows.columns}:
+        rows = rows.select("_file", F.lit(None).cast("timestamp_ntz").alias("date"), F.lit(None).cast("boolean").alias("flag"))
+    return charts.histogram(rows.where(flag_is(F.col("flag"), True)).join(newest, "_file"), "date", facet="workbook")
+
+
+def current_upload_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticked holiday dates of every workbook's current upload, counted in bins."""
+    return current_dates(_files(spark, data_dir), "Holidays")

@@ -13,7 +13,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from sheetlens.plans.workbooks import load_all_sheets
+from sheetlens.plans.workbooks import current_dates, load_all_sheets, sheet_values
 from sheetlens.sources import workbooks as wb
 from tests.xlsx_maker import workbook_bytes
 
@@ -214,3 +214,33 @@ def test_names_that_differ_in_case_share_a_column_of_written_tables(spark, scrat
     assert len(tables) == 8
     rows = {(r["_file"], r["Name"], r["N"]) for r in tables["Zmanim"].collect()}
     assert rows == {("one", "x", 1.0), ("two", "y", 2.0)}
+
+
+def test_values_read_back_from_written_tables(spark, scratch):
+    # One sheet of the second workbook is deliberately cut off half-way.
+    good = workbook_bytes({"Fasts": {1: [("s", "Name"), ("s", "n"), ("s", "ok"), ("s", "at")],
+                                     2: [("s", " x "), ("n", 1), ("b", True), ("d", 45292.5)],
+                                     3: [None, ("s", "  "), ("e", "#REF!"), None]}})
+    two = workbook_bytes({"Fasts": {1: [("s", "n")], 2: [("n", 5)]}, "Zmanim": {1: [("s", "k")], 2: [("n", 7)]}})
+    with zipfile.ZipFile(io.BytesIO(two)) as z:
+        sheet = min(n for n in z.namelist() if "sheets/" in n)
+        cut = _with_part(two, sheet, z.read(sheet)[:-20])
+    tables = load_all_sheets(_files(spark, [("good", good), ("cut", cut), ("junk", b"junk")]), scratch + "/back")
+    values = {tuple(r) for name, df in tables.items() for r in sheet_values(df, name).collect()}
+    assert values == {("Fasts", "good", 2, "name", "x", None, None, None), ("Fasts", "good", 2, "n", None, 1.0, None, None),
+                      ("Fasts", "good", 2, "ok", None, None, None, True),
+                      ("Fasts", "good", 2, "at", None, None, dt.datetime(2024, 1, 1, 12), None),
+                      ("Zmanim", "cut", 2, "k", None, 7.0, None, None)}
+    errors = spark.read.parquet(scratch + "/back/errors").collect()
+    assert {(r["_file"], r["sheet"]) for r in errors} == {("cut", "Fasts"), ("junk", None)}
+
+
+def test_chart_of_current_uploads_ignores_superseded_ones(spark):
+    def book(flag, *days):
+        return workbook_bytes({"Holidays": {1: [("s", "date"), ("s", "flag")], **{i + 2: [("d", d), ("b", flag)] for i, d in enumerate(days)}}})
+    files = _files(spark, [("a1", book(True, 1000)), ("a2", book(True, 45292, 45293, 45293)), ("b1", book(True, 45300)),
+                           ("b2", b"junk"), ("c1", book(False, 2000))])
+    files = files.withColumn("workbook", F.substring("path", 1, 1))
+    bins = current_dates(files, "Holidays").collect()
+    assert len(bins) == 30 and {r["facet"] for r in bins} == {"a"}
+    assert {r["bin"]: r["n"] for r in bins if r["n"]} == {1: 1, 30: 2}
