@@ -20,6 +20,8 @@ _TOKEN = re.compile(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("head script style noscript template title iframe object svg math select datalist audio video canvas".split())
 _RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "iframe", "noscript")}
+#: Elements that can stand in a head; anything else ends a head that is still open.
+_HEAD = frozenset("base link meta title noscript noframes style script template".split())
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 _BLOCKS = _SPACED | frozenset("""address article aside body center details dialog dd div dt fieldset figcaption footer form
     header html legend li main menu nav option section summary tr td th thead tbody tfoot caption""".split())
@@ -118,6 +120,8 @@ def visible_text(html: str | None) -> str:
             continue
         at = token.end()
         closing, tag, attributes, text = token.groups()
+        if stack[-1].tag == "head" and (text.strip(" \t\n\r\f") if text else tag and not closing and tag.lower() not in _HEAD):
+            _close(stack)
         if text:
             if not stack[-1].unseen:
                 text = unescape(text) if "&" in text else text

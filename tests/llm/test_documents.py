@@ -182,3 +182,10 @@ def test_page_text_keeps_layout_and_drops_what_is_hidden(spark):
         "a\n\nb cd\n\n- x\n- y\n  1. 1\n  2. 2\n\nname       n\nlong cell  2\n\ntail\nnew & old\n\nk\n  l")
     pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "<"), (4, "u", "</p><td>x")], "page_id long, url string, html string")
     assert [r.text for r in html_text.page_texts(pages).orderBy("page_id").collect()][1:] == ["", "<", "x"]
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><body><p>Hello", "<head><meta charset=utf-8><style>p {}</style>\n<p>Hello", "<head><title>t</title>\nHello",
+    "<head><template><p>no</p></template><link rel=icon></head><body>Hello"])
+def test_page_text_follows_a_head_without_end_tag(page):
+    assert html_text.visible_text(page) == "Hello"
