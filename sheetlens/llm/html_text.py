@@ -30,7 +30,9 @@ _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("op
            "tr": ("td", "th", "tr"), "tbody": ("td", "th", "tr", "thead", "tbody", "caption"),
            "thead": ("caption",), "tfoot": ("td", "th", "tr", "thead", "tbody")}
 _SCOPE = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "option": ("select", "datalist")}
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]*)))?")
+_MAY_HIDE = re.compile("hidden|style", re.I)
+_HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|(?:content-)?visibility\s*:\s*hidden)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -64,6 +66,16 @@ class _Box:
         return "\n".join(self.lines)
 
 
+def _hides(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element: by the name `hidden` or by the style."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    return "hidden" in values or bool(_HIDING_STYLE.search(unescape(values.get("style", ""))))
+
+
 def _aligned(rows: list[list[str]]) -> str:
     """Table rows with each column as wide as its widest cell; a cell's line breaks become spaces."""
     rows = [[" ".join(cell.split("\n")).strip() for cell in row] for row in rows]
@@ -159,7 +171,7 @@ def visible_text(html: str | None) -> str:
                 if stack[depth].tag in closes:
                     while len(stack) > depth:
                         _close(stack)
-            unseen = stack[-1].unseen or tag in _UNSEEN or bool(attributes and _HIDDEN.search(attributes))
+            unseen = stack[-1].unseen or tag in _UNSEEN or _hides(attributes)
             if tag in _RAW:
                 finish = _RAW[tag].search(html, at)
                 if not unseen:

@@ -189,3 +189,11 @@ def test_page_text_keeps_layout_and_drops_what_is_hidden(spark):
     "<head><template><p>no</p></template><link rel=icon></head><body>Hello"])
 def test_page_text_follows_a_head_without_end_tag(page):
     assert html_text.visible_text(page) == "Hello"
+
+
+def test_page_text_is_hidden_by_attribute_names_and_style_only():
+    shown = ['class="nav hidden md:flex"', "title='The hidden valley'", 'data-x="style=display:none"', "aria-hidden=false", "title=hidden",
+             'style="backface-visibility: hidden"', ""]
+    unseen = ["hidden", 'class="a" HIDDEN=""', "id=a hidden", 'style="color: red; display : none"', "style=visibility:hidden"]
+    assert [html_text.visible_text(f"<div {a}>x</div>") for a in shown] == ["x"] * len(shown)
+    assert [html_text.visible_text(f"<div {a}>x</div>") for a in unseen] == [""] * len(unseen)
