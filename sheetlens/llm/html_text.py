@@ -18,10 +18,19 @@ from pyspark.sql import types as T
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.S)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("head script style noscript template title iframe object svg math select datalist audio video canvas".split())
+_UNSEEN = frozenset("head script style noscript template title iframe object select datalist audio video canvas".split())
 _RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "iframe", "noscript")}
 #: Elements that can stand in a head; anything else ends a head that is still open.
 _HEAD = frozenset("base link meta title noscript noframes style script template".split())
+#: What the content of an element in a drawing or formula is: "svg" draws no text of its own, "text" and "math" do, "" is HTML again.
+_LABELS = {"text": "text", "foreignobject": "", "desc": "", "title": ""}
+_CONTENT = {"svg": _LABELS, "text": _LABELS, "math": dict.fromkeys("mi mo mn ms mtext annotation-xml".split(), "")}
+_UNDRAWN = frozenset("title desc metadata defs symbol clippath mask marker pattern annotation annotation-xml mphantom".split())
+#: Labels and cells that stand apart from the text around them, and HTML elements that end a drawing or formula left open.
+_APART = frozenset("text foreignobject mtd".split())
+_ENDS_FOREIGN = frozenset("""b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu
+    meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var""".split())
+_UNQUOTED_SLASH = re.compile(r"=\s*[^\s\"']*/\Z")
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 _BLOCKS = _SPACED | frozenset("""address article aside body center details dialog dd div dt fieldset figcaption footer form
     header html legend li main menu nav option section summary tr td th thead tbody tfoot caption""".split())
@@ -39,10 +48,10 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 class _Box:
     """Text of one open element: finished lines and the line being written."""
 
-    __slots__ = ("tag", "unseen", "lines", "line", "gap", "number", "rows")
+    __slots__ = ("tag", "unseen", "lines", "line", "gap", "number", "rows", "foreign")
 
-    def __init__(self, tag: str, unseen: bool):
-        self.tag, self.unseen = tag, unseen
+    def __init__(self, tag: str, unseen: bool, foreign: str = ""):
+        self.tag, self.unseen, self.foreign = tag, unseen, foreign
         self.lines: list[str] = []
         self.line: list[str] = []
         self.gap, self.number = False, 0
@@ -134,14 +143,27 @@ def visible_text(html: str | None) -> str:
         closing, tag, attributes, text = token.groups()
         if stack[-1].tag == "head" and (text.strip(" \t\n\r\f") if text else tag and not closing and tag.lower() not in _HEAD):
             _close(stack)
+        foreign = stack[-1].foreign
+        if foreign and html.startswith("<![CDATA[", token.start()):
+            finish = html.find("]]>", token.start())
+            if not stack[-1].unseen and foreign != "svg":
+                target.line.append(html[token.start() + 9:finish if finish >= 0 else end])
+            at = finish + 3 if finish >= 0 else end
+            continue
         if text:
-            if not stack[-1].unseen:
+            if not stack[-1].unseen and foreign != "svg":
                 text = unescape(text) if "&" in text else text
                 target.line.append(text)
             continue
         if not tag:
             continue
         tag = tag.lower()
+        if foreign and not closing and tag in _ENDS_FOREIGN:
+            while stack[-1].foreign:
+                _close(stack)
+            foreign, target = "", next(b for b in reversed(stack) if b.tag in _BLOCKS)
+        if (tag in _APART and foreign or stack[-1].tag == "mfrac") and not stack[-1].unseen:
+            target.line.append(" ")
         if closing:
             if tag == "p" and not any(b.tag == "p" for b in stack):
                 continue
@@ -165,14 +187,17 @@ def visible_text(html: str | None) -> str:
             closes, scope = _CLOSES.get(tag, ()), _SCOPE.get(tag, ("table",))
             if tag in _BLOCKS and tag not in _CLOSES:
                 closes, scope = ("p",), ("table", "td", "th", "li", "div", "section", "article", "button")
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if not foreign else ():
                 if stack[depth].tag in scope:
                     break
                 if stack[depth].tag in closes:
                     while len(stack) > depth:
                         _close(stack)
-            unseen = stack[-1].unseen or tag in _UNSEEN or _hides(attributes)
-            if tag in _RAW:
+            inner = tag if tag in ("svg", "math") else _CONTENT[foreign].get(tag, foreign) if foreign else ""
+            if (foreign or inner) and attributes.endswith("/") and not _UNQUOTED_SLASH.search(attributes):
+                continue
+            unseen = stack[-1].unseen or tag in _UNSEEN or bool(foreign and tag in _UNDRAWN) or _hides(attributes)
+            if tag in _RAW and not foreign:
                 finish = _RAW[tag].search(html, at)
                 if not unseen:
                     target.line.append(unescape(html[at:finish.start() if finish else end]))
@@ -180,7 +205,7 @@ def visible_text(html: str | None) -> str:
                 continue
             if tag in _BLOCKS and not unseen and target.tag not in ("table", "tr"):
                 target.end_line()
-            stack.append(_Box(tag, unseen))
+            stack.append(_Box(tag, unseen, inner))
         target = next(b for b in reversed(stack) if b.tag in _BLOCKS)
     while len(stack) > 1:
         _close(stack)

@@ -197,3 +197,13 @@ def test_page_text_is_hidden_by_attribute_names_and_style_only():
     unseen = ["hidden", 'class="a" HIDDEN=""', "id=a hidden", 'style="color: red; display : none"', "style=visibility:hidden"]
     assert [html_text.visible_text(f"<div {a}>x</div>") for a in shown] == ["x"] * len(shown)
     assert [html_text.visible_text(f"<div {a}>x</div>") for a in unseen] == [""] * len(unseen)
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    ('<p><svg class="i"/> Call us</p>', "Call us"), ("<body><math/>a<p>b", "a\n\nb"), ("<p><svg><path d='M0'><p>after", "after"),
+    ("<p>See <svg>no SVG<title>no</title><style/><defs><text>no</text></defs><g><text>Jan</text><text>Feb</text></g></svg>.", "See Jan Feb ."),
+    ("<svg><text><![CDATA[a > b]]></text><foreignObject><div>c</div></foreignObject></svg>", "a > b\nc"),
+    ("<p>so <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow><annotation>no</annotation></semantics></math>", "so x= 1 2"),
+    ("<p>a<svg><title>no</svg>b<p><desc>c</desc><svg width=1/>no</svg>d", "ab\n\ncd")])
+def test_page_text_shows_formulas_and_labels_of_drawings(page, text):
+    assert html_text.visible_text(page) == text
