@@ -29,6 +29,14 @@ _EMAIL = re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(rb"[0-9]+(?:\.[0-9]+){3}")
 _PHONE = re.compile(rb"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(rb"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of an account number by its country code.
+IBAN_LENGTHS = {code.encode(): length for length, codes in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}.items() for code in codes.split()}
+_IBAN_OF = {n: re.compile(rb"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (n - 4)) for n in set(IBAN_LENGTHS.values())}
 _SSN = re.compile(rb"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}")
 _WORDS = {kind: re.compile(rb"\b(?:" + b"|".join(w.encode() for w in words) + rb")", re.I) for kind, words in CONTEXT.items()}
 
@@ -118,7 +126,9 @@ def _proposed(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[str, int,
     place = place[(place >= 2) & (place + 1 < len(raw))]
     done = 0
     for i in (place[_IS_DIGIT[raw[place + 1]] & _IS_UPPER[raw[place - 1]] & _IS_UPPER[raw[place - 2]]] - 2).tolist() if len(place) else ():
-        if i >= done and not text[max(0, i - 1):i].isalnum() and (m := _IBAN.match(text, i, end_of(i))) and mod97(m[0]):
+        inside = text[max(0, i - 1):i].isalnum() and i not in offsets
+        pattern = _IBAN_OF.get(IBAN_LENGTHS.get(text[i:i + 2]), _IBAN)
+        if i >= done and not inside and (m := pattern.match(text, i, end_of(i))) and mod97(m[0]):
             done = m.end()
             yield "iban", *m.span()
 

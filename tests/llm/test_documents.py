@@ -105,6 +105,14 @@ def test_personal_data_matches_plain_patterns(spark):
     assert masked[2] == "call <PHONE> now" and masked[5] is None and masked[6] == ""
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # The account numbers are published examples, the texts are made up for this test.
+    texts = ["DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "GB29NWBK60161331926819 2024 NOTE", "pay NO93 8601 1117 947 OR FR14 2004 1010 0505 0001 3M02 606 NOW",
+             "DE89 3704 0044 0532 0130 01 BIC", "DE89370400440532013000BIC"]
+    masked = [r[0] for r in documents(spark, texts).coalesce(1).orderBy("doc_id").select(pii.mask_spans("text")).collect()]
+    assert masked == ["<IBAN> BIC COBADEFFXXX", "<IBAN> 2024 NOTE", "pay <IBAN> OR <IBAN> NOW", *texts[3:]]
+
+
 def test_toxicity_learns_terms_and_counts_length(spark):
     rng = random.Random(3)
     # The insults are made-up words.
