@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
-from math import log
+from math import ceil, log
 
 import ahocorasick
 import numpy as np
@@ -26,6 +26,8 @@ _FOLD = str.maketrans(LOOKALIKES, LETTERS)
 
 #: Words added to a text's length, so that one term does not decide a text of a few words alone.
 SHORT_TEXT_WORDS = 20
+#: Share of the distinct toxic documents that hold a term, and the fewest documents that tell a term from chance.
+SUPPORT_SHARE, LEAST_SUPPORT = 0.03, 3
 
 
 @dataclass(frozen=True)
@@ -115,8 +117,9 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_suppor
 
     docs: doc_id and text; labels: doc_id and toxic (0 or 1; null is ignored).
     At most `max_rows` labelled rows, chosen by a hash of the id, are used.
-    Terms are word stems of four or more letters that at least `min_support`
-    toxic documents hold and that are 20 times likelier there than elsewhere.
+    Terms are word stems of four or more letters that are 20 times likelier in
+    toxic documents than elsewhere and that enough of these hold: `min_support`,
+    or where toxic documents are few, 3 in 100 of them and at least 3.
     Near copies of a document count once.  Common clean words that start
     with a term become exceptions, besides the phrases given.  Without toxic
     labels the lexicon is empty and every text scores low.
@@ -135,10 +138,11 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_suppor
               .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     n = {r["toxic"]: r["n"] for r in distinct.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     ratio = F.log((F.col("bad") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (n.get(0, 0) + 1))
+    support = min(min_support, max(LEAST_SUPPORT, ceil(SUPPORT_SHARE * n.get(1, 0))))
     stems = (spread.select(F.explode(F.transform(F.sequence(F.lit(4), F.least(F.length("word"), F.lit(12))),
                                                  lambda k: F.substring("word", F.lit(1), k))).alias("stem"), "bad", "good")
              .groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-             .where(F.col("bad") >= min_support).withColumn("weight", ratio).where(F.col("weight") >= log(20))
+             .where(F.col("bad") >= support).withColumn("weight", ratio).where(F.col("weight") >= log(20))
              .orderBy(F.desc("bad"), "stem").limit(max_terms).collect())
     terms = _select({r["stem"]: (r["bad"], r["weight"]) for r in stems})
     if not terms:

@@ -132,6 +132,15 @@ def test_toxicity_learns_terms_and_counts_length(spark):
     assert toxicity.learn(docs, labels.limit(0)).terms == ()
 
 
+def test_toxicity_learns_from_few_labels(spark):
+    # The insult is a made-up word.
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(30)) + " zorgle" * (i in (0, 10, 20, 30)) for i in range(100)]
+    docs = documents(spark, texts)
+    lexicon = toxicity.learn(docs, docs.selectExpr("doc_id", "cast(doc_id % 10 = 0 as int) as toxic"))
+    assert [term for term, _ in lexicon.terms] == ["zorgle"]
+
+
 @needs_tokenizers
 def test_token_counts_of_all_prefixes_match_the_library(spark):
     from tokenizers import Tokenizer
