@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetlens.llm import minhash
 from sheetlens.session import work_dir
 
 #: Cyrillic and Greek letters, digits and signs that pass for Latin letters, and the letters they stand for.
@@ -129,11 +130,12 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_suppor
     work_dir(docs.sparkSession)
     folded = F.translate(F.lower("text"), LOOKALIKES, LETTERS)
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
-              .select("text", F.col("toxic").cast("int").alias("toxic"), F.split(folded, r"[^\p{L}\p{N}]+").alias("words")))
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.xxhash64(a, b))
-    distinct = (sample.select("toxic", F.array_min(pairs).alias("print"),
-                              F.array_distinct(F.filter("words", lambda w: F.length(w) >= 4)).alias("words"))
-                .groupBy("print", "toxic").agg(F.max_by("words", F.size("words")).alias("words")).checkpoint())
+              .select(F.monotonically_increasing_id().alias("row"), "text", F.col("toxic").cast("int").alias("toxic"),
+                      F.split(folded, r"[^\p{L}\p{N}]+").alias("words")).checkpoint())
+    copies = minhash.near_duplicates(sample.select(F.col("row").alias("doc_id"), "text")).where("n_shingles > 0")
+    distinct = (sample.join(copies.select(F.col("doc_id").alias("row"), "component_id"), "row")
+                .select("toxic", "component_id", F.array_distinct(F.filter("words", lambda w: F.length(w) >= 4)).alias("words"))
+                .groupBy("component_id", "toxic").agg(F.max_by("words", F.size("words")).alias("words")).checkpoint())
     spread = (distinct.select("toxic", F.explode("words").alias("word"))
               .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
     n = {r["toxic"]: r["n"] for r in distinct.groupBy("toxic").agg(F.count("*").alias("n")).collect()}

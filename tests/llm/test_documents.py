@@ -141,6 +141,16 @@ def test_toxicity_learns_from_few_labels(spark):
     assert [term for term, _ in lexicon.terms] == ["zorgle"]
 
 
+def test_toxicity_counts_unlike_texts_with_a_common_phrase_and_near_copies_once(spark):
+    # The insults are made-up words; "zorgle" is in unlike texts, "blarf" in near copies of one text.
+    texts = [f"aa bb cc zorgle u{i} ee ff gg hh" for i in range(4)]
+    texts += [" ".join(f"c{j}" for j in range(60)) + f" blarf n{i}" for i in range(30)]
+    texts += [" ".join(f"w{i}x{j}" for j in range(30)) for i in range(60)]
+    docs = documents(spark, texts)
+    lexicon = toxicity.learn(docs, docs.selectExpr("doc_id", "cast(doc_id < 34 as int) as toxic"))
+    assert [term for term, _ in lexicon.terms] == ["zorgle"]
+
+
 @needs_tokenizers
 def test_token_counts_of_all_prefixes_match_the_library(spark):
     from tokenizers import Tokenizer
