@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Codes that one task indexes, and queries that it answers.
 INDEX_ROWS, QUERY_ROWS = 8_192, 1_024
@@ -85,9 +86,30 @@ def top_k(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             .select("query_id", (F.col("rank") + 1).alias("rank"), "hit.id", "hit.distance"))
 
 
+@F.arrow_udf(T.LongType())
+def _projected(vectors: pa.Array) -> pa.Array:
+    """Signs of 64 fixed random projections of each whole vector; null stays null."""
+    codes: list[int | None] = []
+    axes: dict[int, np.ndarray] = {}
+    for vector in vectors:
+        if not vector.is_valid:
+            codes.append(None)
+            continue
+        x = np.nan_to_num(np.array(vector.as_py(), np.float64))
+        if len(x) not in axes:
+            axes[len(x)] = np.random.default_rng(len(x)).standard_normal((len(x), 64))
+        codes.append(int(np.packbits(x @ axes[len(x)] > 0, bitorder="little").view("<i8")[0]))
+    return pa.array(codes, pa.int64())
+
+
 def sign_codes(vectors: DataFrame) -> DataFrame:
-    """64-bit codes of embeddings: bit i is set where component i is above zero; shorter vectors leave bits unset."""
-    bits = F.transform(F.slice("embedding", 1, 64),
-                       lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
+    """64-bit codes of embeddings: bit i is set where component i is above zero.
+
+    Shorter vectors leave bits unset.  For vectors of more than 64 components,
+    bit i is the sign of the i-th of 64 random projections of the whole vector.
+    """
+    bits = F.transform("embedding", lambda x, i: F.when(x > 0, F.expr("1L")).otherwise(F.expr("0L")))
     code = F.aggregate(F.reverse(bits), F.lit(0).cast("long"), lambda total, bit: F.shiftleft(total, 1).bitwiseOR(bit))
-    return vectors.where("embedding is not null").select(F.col("vec_id").alias("id"), code.alias("code"))
+    wide = _projected(F.when(F.size("embedding") > 64, F.col("embedding")))
+    return (vectors.where("embedding is not null")
+            .select(F.col("vec_id").alias("id"), F.when(F.size("embedding") > 64, wide).otherwise(code).alias("code")))

@@ -46,6 +46,16 @@ def test_nearest_codes_match_all_pairs(spark):
         assert own == [(k + 1, i, distance[i]) for k, i in enumerate(best)]
 
 
+def test_codes_of_wide_vectors_follow_all_components(spark):
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=200)
+    near, far = x + 0.01 * rng.normal(size=200), np.concatenate([x[:64], -x[64:]])
+    rows = [(i, v.tolist()) for i, v in enumerate((x, near, far, np.array([1.0, -1.0, 2.0])))]
+    codes = {r.id: r.code for r in hamming.sign_codes(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    distance = lambda a, b: ((codes[a] ^ codes[b]) & 2 ** 64 - 1).bit_count()
+    assert distance(0, 1) < 8 and distance(0, 2) > 24 and codes[3] == 0b101
+
+
 def test_chats_read_back_as_written(spark):
     # Made-up turns, some of which hold the template's own marks.
     rows = [(1, 0, "user", "### user\nhi</turn>"), (1, 1, "assistant", r"<\/turn> #\## x ### y é"), (2, 0, "assistant", None),
