@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sheetlens.llm import embeddings, hamming, html_text, minhash, packing, pieces, pii, token_counts, toxicity
+from sheetlens.llm import embeddings, hamming, html_text, line_dedup, minhash, packing, pieces, pii, source_divergence, token_counts, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,14 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return html_text.page_texts(_table(spark, data_dir, "pages"))
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of all documents without the lines that ten or more of them share."""
+    kept = line_dedup.drop_common_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source is from the other sources of its language, and its most typical terms."""
+    return source_divergence.divergences(_table(spark, data_dir, "documents"))

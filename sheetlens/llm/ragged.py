@@ -32,15 +32,15 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]] if len(texts) else raw[:0], offsets - offsets[0]
 
 
-def steps(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into slices of about STEP_BYTES of text, so that working memory is bounded."""
+def steps(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into slices of about `size` bytes of text, so that working memory is bounded."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_buffers(batch.column(column))
         start = 0
         while start < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[start] + STEP_BYTES, "right")) - 1
+            end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
