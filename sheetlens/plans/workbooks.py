@@ -133,17 +133,22 @@ def current_dates(files: DataFrame, sheet: str) -> DataFrame:
     An older upload never stands in for a newest one that is unreadable or
     lacks the sheet.  Cells are decoded where the files are scanned and
     superseded ones dropped afterwards, so no file content is shuffled.
+    Only date cells of the column ``date`` count, whatever else it holds.
     """
     newest = (files.groupBy("workbook").agg(F.max(F.struct("modification_time", "path")).alias("last"))
               .select(F.col("last.path").alias("_file"), "workbook"))
     work_dir(files.sparkSession)
     decoded = wb.decode_cells(files, sheet).join(newest, "_file", "left_semi").checkpoint()
-    rows = wb.typed_table(decoded)
-    if not {"date", "flag"} <= {c.lower() for c in rows.columns}:
-        rows = rows.select("_file", F.lit(None).cast("timestamp_ntz").alias("date"), F.lit(None).cast("boolean").alias("flag"))
+    # A stray text or number among the dates must not turn them all into texts or numbers.
+    rows = wb.typed_table(decoded, [("date", "timestamp_ntz", 1), ("flag", "string", 2)])
     return charts.histogram(rows.where(flag_is(F.col("flag"), True)).join(newest, "_file"), "date", facet="workbook")
 
 
+def upload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each upload of a workbook adds to, drops from or retypes in the one before."""
+    return wb.schema_drift(_files(spark, data_dir))
+
+
 def current_upload_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticked holiday dates of every workbook's current upload, counted in bins."""
     return current_dates(_files(spark, data_dir), "Holidays")

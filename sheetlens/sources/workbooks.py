@@ -16,10 +16,10 @@ from functools import partial
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from sheetlens.functions.columns import quote
-from sheetlens.session import ship_package
+from sheetlens.session import ship_package, work_dir
 from sheetlens.sources.xlsx import KINDS, Workbook, WorkbookError
 
 LISTING_SCHEMA = T.StructType([
@@ -289,6 +289,49 @@ def infer_column_types(decoded: DataFrame, guess_rows: int | None = None,
     return names.select(*extra, *cols)
 
 
+def _blank_text(kind: Column, raw: Column) -> Column:
+    """True for a text cell of white space only."""
+    return (kind == "text") & raw.rlike(r"^\s*$")
+
+
+def schema_drift(files: DataFrame) -> DataFrame:
+    """What each upload of a workbook changes in the columns of the upload it replaces.
+
+    files: path, workbook, modification_time and content.  The readable
+    uploads of a workbook follow each other by modification_time, then path;
+    the first has nothing to compare.  Output: path, previous_path, sheet,
+    column (in lower case), old_kind, new_kind and change, for each column in
+    either upload.  A kind is the widest of the column's data cells in that
+    upload alone, error cells and white space counting as blank, and null
+    where the upload lacks the column.  change is added, removed, retyped or
+    same.  A sheet that cannot be read to its end counts as lacking.
+
+    Each file is decoded once, where it is scanned; only one row per file,
+    sheet and column goes on from there.
+    """
+    width = F.when(F.col("is_header") | _blank_text(F.col("kind"), F.col("raw")), 0).otherwise(_rank(F.col("kind")))
+    work_dir(files.sparkSession)
+    found = (decode_cells(files).groupBy("_file", "sheet", F.lower("name").alias("column"), "stage")
+             .agg(F.max(width).alias("width")).checkpoint())
+    failed = found.where("stage is not null").select("_file", "sheet").distinct()
+    columns = found.where("stage is null and column is not null").join(failed, ["_file", "sheet"], "left_anti")
+    readable = files.select("workbook", "modification_time", F.col("path").alias("_file")).join(
+        failed.where("sheet is null"), "_file", "left_anti")
+    before = F.lag("_file").over(Window.partitionBy("workbook").orderBy("modification_time", "_file"))
+    steps = readable.select(F.col("_file").alias("path"), before.alias("previous_path")).where("previous_path is not null")
+    none = F.lit(None).cast("int")
+    new = columns.join(steps, F.col("_file") == F.col("path")).select(
+        "path", "previous_path", "sheet", "column", none.alias("old"), F.col("width").alias("new"))
+    old = columns.join(steps, F.col("_file") == F.col("previous_path")).select(
+        "path", "previous_path", "sheet", "column", F.col("width").alias("old"), none.alias("new"))
+    both = new.union(old).groupBy("path", "previous_path", "sheet", "column").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    kind = lambda width: F.when(F.col(width).isNotNull(), F.get(F.array(*map(F.lit, KINDS)), F.col(width)))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(F.col("old") != F.col("new"), "retyped").otherwise("same"))
+    return both.select("path", "previous_path", "sheet", "column", kind("old").alias("old_kind"), kind("new").alias("new_kind"),
+                       change.alias("change"))
+
+
 def serial_to_timestamp(serial: Column, system: Column) -> Column:
     """Wall-clock timestamp of a spreadsheet date serial.
 

@@ -244,3 +244,29 @@ def test_chart_of_current_uploads_ignores_superseded_ones(spark):
     bins = current_dates(files, "Holidays").collect()
     assert len(bins) == 30 and {r["facet"] for r in bins} == {"a"}
     assert {r["bin"]: r["n"] for r in bins if r["n"]} == {1: 1, 30: 2}
+
+
+def test_chart_of_current_uploads_takes_only_date_cells(spark):
+    # Texts, numbers, blanks and flags stand among the dates of this made-up sheet.
+    rows = [("d", 40000), ("s", "unknown"), ("n", 41000), None, ("s", " "), ("b", True), ("d", 40029), ("e", "#N/A")]
+    flags = [("b", True), ("s", "true"), ("n", 1)]
+    sheet = {1: [("s", "Date"), ("s", "flag")]} | {i + 2: [cell, flags[i % 2]] for i, cell in enumerate(rows)} | {20: [("d", 50000), flags[2]]}
+    bins = current_dates(_files(spark, [("/a/w.xlsx", workbook_bytes({"Holidays": sheet}))]), "Holidays").collect()
+    day = 86400.0
+    assert {r["bin"]: r["n"] for r in bins if r["n"]} == {1: 1, 30: 1}
+    assert bins[0]["hi"] - bins[0]["lo"] == pytest.approx(day) and min(r["lo"] for r in bins) == pytest.approx((40000 - 25569 - 0.5) * day)
+
+
+def test_schema_drift_compares_each_upload_with_the_one_before(spark):
+    first = workbook_bytes({"S": {1: [("s", "Id"), ("s", "kept"), ("s", "gone"), ("s", "mixed")], 2: [("n", 1), ("s", " "), ("b", True), ("n", 1)]},
+                            "Old": {1: [("s", "a")]}, "Empty": {}})
+    second = workbook_bytes({"S": {1: [("s", "MIXED"), ("s", "id"), ("s", "kept"), ("s", "new")], 2: [("s", "x"), ("n", 2), ("e", "#N/A"), ("d", 9)]},
+                             "Empty": {1: [("s", "now")]}})
+    files = _files(spark, [("/1/w", first), ("/2/w", b"not a workbook"), ("/3/w", second), ("/4/w", second), ("/1/other", first)])
+    rows = {tuple(r) for r in wb.schema_drift(files).collect()}
+    changed = {r[2:] for r in rows if r[:2] == ("/3/w", "/1/w")}
+    assert changed == {("S", "id", "number", "number", "same"), ("S", "kept", "blank", "blank", "same"), ("S", "gone", "boolean", None, "removed"),
+                       ("S", "mixed", "number", "text", "retyped"), ("S", "new", None, "date", "added"), ("Old", "a", "blank", None, "removed"),
+                       ("Empty", "now", None, "blank", "added")}
+    assert {r[:2] for r in rows} == {("/3/w", "/1/w"), ("/4/w", "/3/w")} and {r[6] for r in rows if r[0] == "/4/w"} == {"same"}
+    assert wb.schema_drift(files.limit(0)).count() == 0
