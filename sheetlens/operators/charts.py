@@ -16,7 +16,7 @@ from sheetlens.functions.columns import col_of, finite, is_continuous_type
 from sheetlens.operators.filters import boolean_filter, drop_incomplete
 from sheetlens.operators.keys import join_on_keys
 from sheetlens.operators.positions import group_positions, running_sum
-from sheetlens.session import work_dir
+from sheetlens.operators.quartiles import quartiles
 
 
 def _dtype(df: DataFrame, name: str) -> T.DataType:
@@ -128,6 +128,36 @@ def line_series(df: DataFrame, x: str, y: str, color: str | None = None,
                       "x", "y", *map(col_of, keys))
 
 
+def thin_lines(points: DataFrame, pixels: int = 1000) -> DataFrame:
+    """The points of ``line_series`` that a chart of so many pixel columns can show.
+
+    Per line and pixel column px the first, last, least and greatest point
+    stay (of equals the first), so every line keeps its outline.  All lines
+    share the x axis: px is floor(pixels (x - min) / (max - min)), at most
+    pixels - 1.  Output: the columns of ``points`` with px.
+    """
+    dt = _dtype(points, "x")
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+        x = F.timestamp_diff("MICROSECOND", epoch, F.col("x").cast(T.TimestampNTZType()))
+    else:
+        x = F.col("x").cast("double" if isinstance(dt, (T.FloatType, T.DoubleType)) else "long")
+    lo, hi = points.agg(F.min(x), F.max(x)).first()
+    if lo is None or lo == hi:
+        px = F.lit(0)
+    elif isinstance(lo, float):
+        px = F.floor((x - F.lit(lo)) * pixels / F.lit(hi - lo))
+    else:
+        px = F.call_function("div", (x - F.lit(lo)).cast("decimal(20,0)") * F.lit(pixels), F.lit(hi - lo).cast("decimal(20,0)"))
+    lines = [c for c in ("facet", "color") if c in points.columns] + ["px"]
+    point = F.struct("seq", *[col_of(c) for c in points.columns if c not in (*lines, "seq")])
+    kept = points.withColumn("px", F.least(px, F.lit(pixels - 1)).cast("int")).groupBy(*lines).agg(
+        F.min(point).alias("first"), F.max(point).alias("last"), F.min(F.struct("y", point.alias("p"))).alias("least"),
+        F.min(F.struct(-F.col("y"), point.alias("p"))).alias("greatest"))
+    chosen = F.array_distinct(F.array("first", "last", "least.p", "greatest.p"))
+    return kept.select(*lines, F.inline(chosen)).select(*points.columns, "px")
+
+
 def scatter_points(df: DataFrame, x: str, y: str, color: str | None = None,
                    facet: str | None = None, key: str | list[str] | None = None) -> DataFrame:
     """One point per row whose x and y are placeable; duplicates kept; no shuffle."""
@@ -235,81 +265,6 @@ def histograms(df: DataFrame, xs: list[str], facets: list[str], bins: int = 30)
                        F.coalesce(F.element_at("__m", F.col("bin")), F.lit(0)).cast("long").alias("n"))
 
 
-def _quartile_ranks(method: str) -> list[tuple[str, Column, Column, Column]]:
-    """Per quartile: name, lower rank, upper rank and interpolation weight."""
-    n = F.col("__n").cast("double")
-    out = []
-    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-        if method == "linear":
-            h = F.lit(1.0) + (n - 1) * F.lit(p)
-        elif method == "hazen":
-            h = F.least(F.greatest(n * F.lit(p) + F.lit(0.5), F.lit(1.0)), n)
-        else:
-            raise ValueError(f"unknown quartile method {method!r}")
-        out.append((name, F.floor(h).cast("long"), F.ceil(h).cast("long"), h - F.floor(h)))
-    return out
-
-
-# Each quartile's ranks are bracketed by sketch quantiles this far away in
-# probability; the sketch's own rank error is ten times smaller.
-_BRACKET = 1e-3
-_SKETCH_ACCURACY = 10_000
-_QUARTILE_P = (0.25, 0.5, 0.75)
-
-
-def _box_quartiles(base: DataFrame, groups: list[str], method: str) -> DataFrame:
-    """Exact quartiles per group without sorting or gathering whole groups.
-
-    Pass one gives each group's size, range and sketch quantiles just below
-    and above each quartile.  Pass two counts the values below each bracket
-    and how often each value inside it occurs; only these counts are summed in
-    order.  A group whose bracket misses one of its ranks is done again with
-    its whole range as the bracket, so the result is exact either way.
-    """
-    spec = _quartile_ranks(method)
-    probes = [q for p in _QUARTILE_P for q in (max(0.0, p - _BRACKET), min(1.0, p + _BRACKET))]
-    ranks = [c for k, (_, lo, hi, w) in enumerate(spec)
-             for c in (lo.alias(f"__rlo{k}"), hi.alias(f"__rhi{k}"), w.alias(f"__w{k}"))]
-    work_dir(base.sparkSession)
-    sketch = base.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("y").alias("__min"), F.max("y").alias("__max"),
-        F.percentile_approx("y", probes, _SKETCH_ACCURACY).alias("__p")).select("*", *ranks).checkpoint()
-    sides = [(2 * k, 2 * k + 1) for k in range(len(spec))]
-    near = sketch.select("*", *[F.col("__p")[i].alias(f"__{s}{k}") for k, side in enumerate(sides)
-                                for s, i in zip("ab", side)])
-    found = _select_quartiles(base, groups, spec, near).checkpoint()
-    missed = found.where(F.greatest(*[F.col(nm).isNull() for nm, *_ in spec]))
-    if missed.isEmpty():
-        return found
-    wide = join_on_keys(sketch, missed.select(*groups), groups, "left_semi").select(
-        "*", *[F.col(c).alias(f"__{s}{k}") for k in range(len(spec)) for s, c in (("a", "__min"), ("b", "__max"))])
-    good = found.where(~F.greatest(*[F.col(nm).isNull() for nm, *_ in spec]))
-    return good.unionByName(_select_quartiles(base, groups, spec, wide))
-
-
-def _select_quartiles(base: DataFrame, groups: list[str], spec: list[tuple], brackets: DataFrame) -> DataFrame:
-    """The quartiles whose ranks lie in the brackets __a0..__b2; null where one lies outside."""
-    n, y = range(len(spec)), F.col("y")
-    rows = join_on_keys(base.select(*groups, "y"),
-                        brackets.select(*groups, *[f"__{s}{k}" for k in n for s in "ab"]), groups)
-    below = rows.groupBy(*groups).agg(*[F.count_if(y < F.col(f"__a{k}")).alias(f"__below{k}") for k in n])
-    inside = F.filter(F.array(*[F.when(y.between(F.col(f"__a{k}"), F.col(f"__b{k}")), F.lit(k)) for k in n]),
-                      lambda k: k.isNotNull())
-    counts = (rows.select(*groups, "y", F.explode(inside).alias("__k"))
-              .groupBy(*groups, "__k", "y").agg(F.count(F.lit(1)).alias("__c")))
-    summed = running_sum(counts, [*groups, "__k"], [y.asc()], F.col("__c"), "__upto")
-    stats = join_on_keys(brackets, below, groups)
-    wanted = join_on_keys(summed, stats.select(*groups, *[c for c in stats.columns if c.startswith(("__r", "__below"))]), groups)
-
-    def at(k: int, side: str) -> Column:
-        rank = F.col(f"__r{side}{k}") - F.col(f"__below{k}")
-        return F.min(F.when((F.col("__k") == k) & (rank >= 1) & (F.col("__upto") >= rank), y)).alias(f"__v{side}{k}")
-
-    values = wanted.groupBy(*groups).agg(*[at(k, side) for k in n for side in ("lo", "hi")])
-    quartiles = [(F.col(f"__vlo{k}") + F.col(f"__w{k}") * (F.col(f"__vhi{k}") - F.col(f"__vlo{k}"))).alias(spec[k][0]) for k in n]
-    return join_on_keys(stats, values, groups, "left").select(*groups, F.col("__n").alias("n"), *quartiles)
-
-
 def _box_base(df: DataFrame, y: str, color: str | None, facet: str | None,
               keys: dict[str, Column]) -> tuple[DataFrame, list[str]]:
     _require_numeric(df, y, "box y")
@@ -333,9 +288,7 @@ def _whole_quartiles(base: DataFrame, method: str) -> dict | None:
         if not row["n"]:
             return None
         return {"n": row["n"], "q1": row["q"][0], "median": row["q"][1], "q3": row["q"][2]}
-    if method not in ("linear", "hazen"):
-        raise ValueError(f"unknown quartile method {method!r}")
-    row = _box_quartiles(base.select(F.lit(0).alias("__all"), "y"), ["__all"], method).first()
+    row = quartiles(base.select(F.lit(0).alias("__all"), "y"), ["__all"], method).first()
     if row is None:
         return None
     return {"n": row["n"], "q1": row["q1"], "median": row["median"], "q3": row["q3"]}
@@ -378,7 +331,7 @@ def box_stats(df: DataFrame, y: str, color: str | None = None, facet: str | None
             *groups, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
             F.col("__q")[2].alias("q3"))
     else:
-        stats = _box_quartiles(base, groups, method)
+        stats = quartiles(base, groups, method)
     fenced = _fenced(stats)
     rows = join_on_keys(base, fenced.select(*groups, "__lof", "__hif"), groups)
     inside_lo = F.min(F.when(F.col("y") >= F.col("__lof"), F.col("y")))
@@ -412,7 +365,7 @@ def box_outliers(df: DataFrame, y: str, color: str | None = None, facet: str | N
         stats = qbase.groupBy(*groups).agg(q.alias("__q")).select(
             *groups, F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("q3"))
     else:
-        stats = _box_quartiles(qbase, groups, method)
+        stats = quartiles(qbase, groups, method)
     fenced = _fenced(stats).select(*groups, "__lof", "__hif")
     rows = join_on_keys(base, fenced, groups)
     out = rows.where((F.col("y") < F.col("__lof")) | (F.col("y") > F.col("__hif")))
@@ -448,5 +401,5 @@ def chart_data(df: DataFrame, kind: str, x: str | None = None, y: str | None = N
     raise ValueError(f"unknown chart kind {kind!r}")
 
 
-__all__ = ["bar_totals", "bar_segments", "line_series", "scatter_points", "histogram", "histograms",
+__all__ = ["bar_totals", "bar_segments", "line_series", "thin_lines", "scatter_points", "histogram", "histograms",
            "box_stats", "box_outliers", "chart_data"]

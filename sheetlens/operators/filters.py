@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from sheetlens.functions.columns import col_of, finite, flag_is, render_text
 
@@ -189,6 +189,22 @@ def sample_rows(df: DataFrame, fraction: float, key: str, seed: int) -> DataFram
     return df.where(sample_predicate(col_of(key), fraction, seed))
 
 
+def sample_panels(df: DataFrame, panel: str, key: str, size: int, seed: int) -> DataFrame:
+    """The same number of random rows from every panel, or all rows of a smaller one.
+
+    A row's rank is md5('seed:key') as text, and the ``size`` least of a panel
+    stay, so the sample is repeatable whatever the order and partitioning of
+    the rows.  Rows equal in the key are taken as copies and count once.  A
+    panel is first thinned in parts, so no task gathers it whole.
+    """
+    rank = F.md5(F.concat(F.lit(f"{seed}:"), col_of(key).cast("string")))
+    ranked = df.withColumn("__rank", rank).withColumn("__part", F.substring("__rank", 32, 1))
+    for part in (["__part"], []):
+        window = Window.partitionBy(col_of(panel), *part).orderBy("__rank")
+        ranked = ranked.withColumn("__place", F.dense_rank().over(window)).where(F.col("__place") <= size)
+    return ranked.dropDuplicates([key]).drop("__rank", "__part", "__place")
+
+
 def select_roles(df: DataFrame, **roles: str | None) -> DataFrame:
     """Project columns chosen at run time onto chart roles.
 

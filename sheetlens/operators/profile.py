@@ -173,3 +173,25 @@ def match_counts(df: DataFrame, predicate: Column) -> DataFrame:
     """One row: n_total rows and n_matched rows passing ``predicate``."""
     return df.agg(F.count(F.lit(1)).alias("n_total"),
                   F.count_if(F.coalesce(predicate, F.lit(False))).alias("n_matched"))
+
+
+def linked_counts(df: DataFrame, filters: dict[str, Column], columns: list[str]) -> DataFrame:
+    """For every value of some columns, the rows it would give under the filters of all other columns.
+
+    ``filters`` holds one predicate per column; null fails.  Output: column,
+    value (as text, booleans as TRUE or FALSE), selected (the value passes its
+    own column's filter) and n, which may be 0.  One scan counts all columns:
+    a row counts for a column when no filter but that column's own fails.
+    """
+    passes = {name: F.coalesce(p, F.lit(False)) for name, p in filters.items()}
+    failed = reduce(lambda a, b: a + b, [(~p).cast("int") for p in passes.values()], F.lit(0))
+
+    def facet(name: str) -> Column:
+        value = render_text(col_of(name), df.schema[name].dataType)
+        own = passes.get(name, F.lit(True))
+        return F.struct(F.lit(name).alias("column"),
+                        (F.upper(value) if isinstance(df.schema[name].dataType, T.BooleanType) else value).alias("value"),
+                        own.alias("selected"), (F.col("__failed") == (~own).cast("int")).alias("counts"))
+
+    facets = df.withColumn("__failed", failed).select(F.inline(F.array(*map(facet, columns))))
+    return facets.groupBy("column", "value", "selected").agg(F.count_if("counts").alias("n")).select("column", "value", "selected", "n")

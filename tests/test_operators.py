@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sheetlens.operators import browse, charts, filters, profile, scales
 from sheetlens.operators.positions import positions, running_sum
+from sheetlens.operators.quartiles import quartiles
 
 
 def ids(df, col="id"):
@@ -379,3 +382,18 @@ def test_histograms_of_many_columns_equal_single_ones(spark):
             got = many.where((F.col("x_column") == x) & (F.col("facet_column") == facet))
             one = charts.histogram(df, x, facet).withColumn("facet", F.col("facet").cast("string"))
             assert sorted(map(str, got.select(one.columns).collect())) == sorted(map(str, one.collect()))
+
+
+@pytest.mark.parametrize("method", ["linear", "hazen"])
+def test_quartiles_by_repeated_narrowing_equal_numpy(spark, method):
+    """Large, tiny, constant and mostly equal groups, with so few values allowed that several passes are needed."""
+    rng = np.random.default_rng(7)
+    made = {"wide": rng.normal(size=60_000), "ties": np.round(rng.normal(size=50_000), 1), "heavy": np.where(rng.random(30_000) < 0.7, 5.0, rng.random(30_000) * 10),
+            "one": np.array([3.0]), "same": np.full(9_000, 2.5), None: rng.random(2_001), "five": np.arange(5.0), "far": rng.pareto(0.3, 20_000)}
+    pdf = pd.concat([pd.DataFrame({"g": g, "y": v}) for g, v in made.items()])
+    df = spark.createDataFrame(pdf, "g string, y double").repartition(6).checkpoint()
+    for few in (2_500, 1_000_000):
+        found = {r["g"]: r for r in quartiles(df, ["g"], method, few=few).collect()}
+        for g, v in made.items():
+            expected = np.quantile(v, [0.25, 0.5, 0.75], method=method)
+            assert (found[g]["n"], [found[g][q] for q in ("q1", "median", "q3")]) == (len(v), pytest.approx(expected, rel=1e-12))

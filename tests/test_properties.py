@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from sheetlens.operators import charts
+from sheetlens.operators import charts, quartiles
 from sheetlens.operators import positions as positions_module
 from sheetlens.operators.positions import group_positions
 
@@ -109,7 +109,7 @@ def test_box_quartiles_of_large_groups_match_numpy(spark, method):
 
 def test_box_quartiles_stay_exact_when_brackets_miss(spark, monkeypatch):
     # A zero-width bracket misses most ranks, so the groups are redone over their whole range.
-    monkeypatch.setattr(charts, "_BRACKET", 0.0)
+    monkeypatch.setattr(quartiles, "_MARGIN", 0.0)
     df = _large_groups(spark, 30_000)
     got = {r["color"]: r for r in charts.box_stats(df, "y", color="g").collect()}
     pdf = df.toPandas()

@@ -6,17 +6,17 @@ import inspect
 
 import pytest
 
-from sheetlens.plans import calendar, catalog, holidays, texts, zmanim
+from sheetlens.plans import calendar, catalog, holidays, large_views, texts, zmanim
 from sheetlens.sources.tables import SHEET_TABLES
 from sheetlens.streaming import jobs as streams
 from sheetlens.testing import compare, duckdb_rows
 
-MODULES = [zmanim, texts, calendar, holidays, catalog, streams]
+MODULES = [zmanim, texts, calendar, holidays, catalog, large_views, streams]
 
 
 def _pairs():
     out = []
-    for mod in (zmanim, texts, calendar, holidays, catalog):
+    for mod in (zmanim, texts, calendar, holidays, catalog, large_views):
         for attr, sql in vars(mod).items():
             if not attr.endswith("_SQL") or not isinstance(sql, str):
                 continue
