@@ -52,6 +52,12 @@ def _prime_from(n: int) -> int:
     return n
 
 
+def _fingerprints(flat: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Two sums of hashes per set, which together tell sets apart."""
+    sums = (np.concatenate([[np.uint64(0)], np.cumsum(ragged.mixed(x), dtype=np.uint64)]) for x in (flat, flat ^ _STEP))
+    return [(s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for s in sums]
+
+
 def _features(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: int) -> Iterator[pa.RecordBatch]:
     slots = _prime_from(bands * rows)
     for batch in ragged.steps(batches):
@@ -61,20 +67,21 @@ def _features(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: in
         for k in range(rows):
             keys = ragged.mixed(keys + _STEP) + signature[:, :, k]
         n = np.diff(offsets)
-        print_a = np.concatenate([[np.uint64(0)], np.cumsum(ragged.mixed(flat), dtype=np.uint64)])
-        print_b = np.concatenate([[np.uint64(0)], np.cumsum(ragged.mixed(flat ^ _STEP), dtype=np.uint64)])
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array(n),
-             *(pa.array((p[offsets[1:]] - p[offsets[:-1]]).view(np.int64)) for p in (print_a, print_b)),
+            [batch["doc_id"], batch["digest"], pa.array(n),
+             *map(pa.array, _fingerprints(flat, offsets)),
              ragged.lists(keys.reshape(-1).view(np.int64), np.arange(len(n) + 1) * bands)],
-            ["doc_id", "n_shingles", "print_a", "print_b", "keys"])
+            ["doc_id", "digest", "n_shingles", "print_a", "print_b", "keys"])
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The shingle sets of nodes, without rows that share only their id with a node."""
     for batch in ragged.steps(batches):
         flat, offsets = shingles.shingle_sets(batch["text"], size)
-        yield pa.RecordBatch.from_arrays(
+        own = _fingerprints(flat, offsets)[0] == batch["print_a"].to_numpy()
+        sets = pa.RecordBatch.from_arrays(
             [batch["node"], batch["group"], ragged.lists(flat.view(np.int64), offsets)], ["node", "group", "shingles"])
+        yield sets if own.all() else sets.filter(pa.array(own))
 
 
 def _linked(table: pa.Table, percent: int) -> pa.Table:
@@ -104,56 +111,71 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: int = 25, rows: int = 6) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of at least `percent` percent.
-
-    docs: doc_id (long) and text; further columns are ignored.  Returns per
-    row: doc_id, n_shingles (distinct shingles), component_id (least doc_id
-    reachable over links) and kept (doc_id = component_id).
-
-    Two documents at similarity s are compared with probability
-    1 - (1 - s**rows)**bands: 0.999992 at 0.85 and 0.9995 at 0.80 by default.
-    Texts that are null, empty or white space link with nothing.  A row
-    without an id is kept unless its text repeats that of a row with one.
-    Rows that repeat an id are judged each by its own text.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _judged(docs: DataFrame, size: int, percent: int, bands: int, rows: int) -> DataFrame:
+    """What `near_duplicates` returns, and a digest of the text that tells rows with the same id apart."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("digest"))
     found = docs.mapInArrow(
         partial(_features, size=size, bands=bands, rows=rows),
-        "doc_id long, n_shingles long, print_a long, print_b long, keys array<long>")
+        "doc_id long, digest long, n_shingles long, print_a long, print_b long, keys array<long>")
     groups.work_dir(docs.sparkSession)
     found = found.checkpoint()
+    # Each distinct set is a node with a number of its own; ids only name the groups in the end.
     same = ["print_a", "print_b", "n_shingles"]
-    first = found.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    labelled = found.join(first, same, "left")
+    sets = (found.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
+            .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    labelled = found.join(sets, same, "left")
 
     keys = (labelled.where("doc_id = first_id")
-            .select(F.col("doc_id").alias("a"), F.explode("keys").alias("key")))
+            .select(F.col("node").alias("a"), F.explode("keys").alias("key")))
     shared = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
     candidates = groups.connected(keys.join(shared.select("key", "b"), "key").where("a > b").select("a", "b"))
     members = candidates.union(candidates.select("component", "component").distinct()).toDF("node", "group")
-    texts = (docs.withColumnRenamed("doc_id", "node").join(members, "node")
-             .select("node", "group", "text")
+    first = sets.select("node", F.col("first_id").alias("doc_id"), "print_a")
+    texts = (docs.join(members.join(first, "node"), "doc_id")
+             .select("node", "group", "text", "print_a")
              .mapInArrow(partial(_with_sets, size=size), "node long, group long, shingles array<long>"))
     links = groups.compare_members(texts, partial(_linked, percent=percent), "a long, b long").checkpoint()
-    joined = groups.connected(links).withColumnRenamed("node", "first_id")
-    component = F.coalesce("component", "first_id", "doc_id")
-    return (labelled.join(joined, "first_id", "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"),
+    joined = groups.connected(links)
+    linked = joined.union(joined.select("component", "component").distinct()).join(sets.select("node", "first_id"), "node")
+    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = linked.join(names, "component").select("node", "component_id")
+    component = F.coalesce("component_id", "first_id", "doc_id")
+    return (labelled.join(linked, "node", "left")
+            .select("doc_id", "digest", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
 
 
-def keep_first(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, bands: int = 25, rows: int = 6) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of at least `percent` percent.
+
+    docs: doc_id (long) and text; further columns are ignored.  Returns per
+    row: doc_id, n_shingles (distinct shingles), component_id (least doc_id
+    reachable over links) and kept (doc_id = component_id).
+
+    Two documents at similarity s are compared with probability
+    1 - (1 - s**rows)**bands: 0.999992 at 0.85 and 0.9995 at 0.80 by default.
+    Texts that are null, empty or white space link with nothing.  A row
+    without an id is kept unless its text repeats that of a row with one.
+    Rows that repeat an id are judged each by its own text.
+    """
+    return _judged(docs, size, percent, bands, rows).drop("digest")
+
+
+def keep_first(docs: DataFrame, percent: int = 80, size: int = 5, bands: int = 25, rows: int = 6) -> DataFrame:
     """The rows of `docs` without near duplicates: of each group the document with the least id stays.
 
-    Rows without an id stay, as nothing tells them apart.  Of rows that repeat
-    both id and text, one stays.
+    Rows without an id stay, as nothing tells them apart.  Rows that repeat an
+    id are judged each by its own text, so near copies under one id all stay;
+    of rows that repeat both id and text, one stays.
     """
-    judged = (near_duplicates(docs, percent=percent).where("doc_id is not null").groupBy("doc_id")
-              .agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("not kept or n > 1").checkpoint())
-    once = docs.join(judged.select("doc_id"), "doc_id", "left_anti")
-    again = judged.where("kept")
+    judged = (_judged(docs, size, percent, bands, rows).where("doc_id is not null")
+              .groupBy("doc_id", F.col("digest").alias("__digest")).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+              .where("not kept or n > 1").checkpoint())
+    row = ["doc_id", "__digest"]
+    docs = docs.withColumn("__digest", F.xxhash64("text"))
+    once, again = docs.join(judged.select(row), row, "left_anti"), judged.where("kept")
+    columns = [c for c in docs.columns if c != "__digest"]
     if again.isEmpty():
-        return once.select(docs.columns)
-    repeated = docs.join(again.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return once.unionByName(repeated).select(docs.columns)
+        return once.select(columns)
+    repeated = docs.join(again.select(row), row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.select(columns).unionByName(repeated.select(columns))

@@ -75,6 +75,17 @@ def test_keep_first_keeps_rows_without_id_and_one_of_repeated_rows(spark):
     assert minhash.keep_first(df.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_own_text(spark):
+    words = [f"w{i}" for i in range(60)]
+    near, other = " ".join([*words[:-1], "new"]), " ".join(f"other{i}" for i in range(60))
+    for first in (near, " ".join(words)):
+        rows = [(0, " ".join(words)), (1, first), (1, other), (2, None), (2, other + " x"), (3, other)]
+        df = spark.createDataFrame(rows, "doc_id long, text string")
+        found = {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in minhash.near_duplicates(df).collect()}
+        assert found == {(0, 56, 0, True), (1, 56, 0, False), (1, 56, 1, True), (2, 0, 2, True), (2, 57, 1, False), (3, 56, 1, False)}
+        assert sorted(map(tuple, minhash.keep_first(df).collect()), key=str) == sorted([rows[0], rows[2], rows[3]], key=str)
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(0)
     random_set = lambda n: rng.integers(0, 2 ** 62, n).astype(np.uint64)
