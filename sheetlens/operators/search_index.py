@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 from sheetlens.functions.columns import col_of
 
 
-def _sequences(text: Column, length: int) -> Column:
-    """All stretches of so many characters, one from each place."""
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * length}))"), F.lit(1))
+def _sequences(text: Column, least: int) -> Column:
+    """The three characters from each place on, or what is left there if it is at least so many."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{least},3}}))"), F.lit(1))
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,8 @@ def store_search_index(df: DataFrame, key: str, columns: list[str], path: str, r
     rows.write.parquet(f"{path}/rows")
     rows = spark.read.schema(rows.schema).parquet(f"{path}/rows")
     texts = rows.select("block", F.explode(F.array(*map(col_of, columns))).alias("text")).where("text is not null")
-    found = F.array_distinct(F.concat(*[_sequences(F.col("text"), n) for n in (1, 2, 3)]))
-    sequences = texts.select(F.explode(found).alias("sequence"), "block").distinct()
+    found = texts.select("block", F.explode(F.array_distinct(_sequences(F.col("text"), 1))).alias("from"))
+    starts = F.array(*[F.substring("from", 1, n) for n in (1, 2, 3)])
+    sequences = found.select(F.explode(starts).alias("sequence"), "block").distinct()
     sequences.repartitionByRange("sequence", "block").sortWithinPartitions("sequence", "block").write.parquet(f"{path}/sequences")
     return SearchIndex(rows, spark.read.schema(sequences.schema).parquet(f"{path}/sequences"), key, columns)
