@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sheetlens.functions.columns import col_of, flag_is
 from sheetlens.operators import charts, profile
 from sheetlens.session import fresh_dir, work_dir
-from sheetlens.sources import workbooks as wb
+from sheetlens.sources import current_tables, workbooks as wb
 from sheetlens.sources.convert import convert_table
 from sheetlens.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def workbook_sheet_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sheet_zmanim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Zmanim sheets of all uploads as one typed table, aligned by column name."""
-    return wb.typed_table(_decoded_once(spark, data_dir, "Zmanim"))
+    return wb.typed_table(wb.whole_sheets(_decoded_once(spark, data_dir, "Zmanim")))
 
 
 def convert_zmanim_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -140,10 +140,23 @@ def current_dates(files: DataFrame, sheet: str) -> DataFrame:
     work_dir(files.sparkSession)
     decoded = wb.decode_cells(files, sheet).join(newest, "_file", "left_semi").checkpoint()
     # A stray text or number among the dates must not turn them all into texts or numbers.
-    rows = wb.typed_table(decoded, [("date", "timestamp_ntz", 1), ("flag", "string", 2)])
+    rows = wb.typed_table(wb.whole_sheets(decoded), [("date", "timestamp_ntz", 1), ("flag", "string", 2)])
     return charts.histogram(rows.where(flag_is(F.col("flag"), True)).join(newest, "_file"), "date", facet="workbook")
 
 
+def current_workbook_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, loads: int = 3) -> DataFrame:
+    """Load the uploads in the order they came, in several loads, and return every value the current tables hold."""
+    target = out_dir or fresh_dir(spark, "current_tables")
+    files = _files(spark, data_dir)
+    cuts = files.select(F.unix_seconds(F.col("modification_time").cast("timestamp")).alias("t")).approxQuantile(
+        "t", [i / loads for i in range(1, loads)], 0.01)
+    came = F.coalesce(F.unix_seconds(F.col("modification_time").cast("timestamp")), F.lit(0))
+    for i in range(len(cuts) + 1):
+        since = came > cuts[i - 1] if i else F.lit(True)
+        current_tables.load_new(files.where(since & (came <= cuts[i] if i < len(cuts) else F.lit(True))), target, SHEET_NAMES)
+    return current_tables.current_values(spark, target)
+
+
 def upload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each upload of a workbook adds to, drops from or retypes in the one before."""
     return wb.schema_drift(_files(spark, data_dir))

@@ -364,6 +364,27 @@ def _cast_cell(kind: Column, raw: Column, target: str) -> Column:
     return text
 
 
+def cell_readings() -> list[Column]:
+    """All that a decoded cell can be read as, and the place of its own kind in the order of types.
+
+    Columns: width (0 for blank, error and white space, then 1 flag, 2 date,
+    3 number, 4 text), text_value, number_value, time_value and flag_value;
+    each value is what a column of that type holds for the cell.
+    """
+    kind = F.when(_blank_text(F.col("kind"), F.col("raw")), "blank").otherwise(F.col("kind"))
+    fields = {"text_value": "string", "number_value": "double", "time_value": "timestamp_ntz", "flag_value": "boolean"}
+    return [_rank(kind).alias("width"), *(_cast_cell(kind, F.col("raw"), t).cast(t).alias(name) for name, t in fields.items())]
+
+
+def whole_sheets(decoded: DataFrame) -> DataFrame:
+    """Decoded cells without those of sheets that break off half-way; failure rows stay.
+
+    ``decoded`` is read twice, so it should be a stored table.
+    """
+    broken = decoded.where("stage is not null").select("_file", "sheet").distinct()
+    return decoded.where("stage is null").join(broken, ["_file", "sheet"], "left_anti").unionByName(decoded.where("stage is not null"))
+
+
 def typed_table(decoded: DataFrame, types: list[tuple[str, str, int]] | None = None) -> DataFrame:
     """The wide typed table of a sheet across files: _file, _row and one column per name.
 

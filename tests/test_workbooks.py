@@ -13,8 +13,9 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from sheetlens.plans.workbooks import current_dates, load_all_sheets, sheet_values
+from sheetlens.plans.workbooks import SHEET_NAMES, current_dates, load_all_sheets, sheet_values
 from sheetlens.sources import workbooks as wb
+from sheetlens.sources.current_tables import current_values, load_errors, load_new
 from tests.xlsx_maker import workbook_bytes
 
 FILES_SCHEMA = "path string, workbook string, modification_time timestamp_ntz, length long, content binary"
@@ -270,3 +271,58 @@ def test_schema_drift_compares_each_upload_with_the_one_before(spark):
                        ("Empty", "now", None, "blank", "added")}
     assert {r[:2] for r in rows} == {("/3/w", "/1/w"), ("/4/w", "/3/w")} and {r[6] for r in rows if r[0] == "/4/w"} == {"same"}
     assert wb.schema_drift(files.limit(0)).count() == 0
+
+
+def _versions(spark):
+    """Made-up uploads: a replaced workbook whose column turns from numbers to text, a steady one, one whose newest upload is no workbook."""
+    old = workbook_bytes({"Fasts": {1: [("s", "Name"), ("s", "n")], 2: [("s", "a"), ("n", 1)]}})
+    new = workbook_bytes({"Fasts": {1: [("s", "name"), ("s", "n"), ("s", "day")], 2: [("s", " b "), ("s", "x"), ("d", 45292)]},
+                          "Pasukim": {1: [("s", "ok")], 2: [("b", True)], 3: [("s", "  ")]}})
+    steady = workbook_bytes({"Fasts": {1: [("s", "n"), ("s", "day")], 2: [("n", 2.5), ("d", 45293)], 3: [("b", True), ("e", "#N/A")]},
+                             "Other": {1: [("s", "n")], 2: [("n", 7)]}})
+    items = [("/1/w.xlsx", old), ("/1/steady.xlsx", steady), ("/1/gone.xlsx", old), ("/2/w.xlsx", new), ("/2/gone.xlsx", b"not a zip")]
+    return _files(spark, items)
+
+
+def _values(df):
+    return sorted(tuple(map(str, r)) for r in df.select(
+        "sheet", "_file", "_row", "column", "text_value", "number_value", "time_value", "flag_value").collect())
+
+
+def test_current_tables_equal_one_full_load_however_uploads_arrive(spark, tmp_path):
+    files = _versions(spark)
+    newest = files.where("path in ('/1/steady.xlsx', '/2/w.xlsx', '/2/gone.xlsx')")
+    tables = load_all_sheets(newest, str(tmp_path / "full"))
+    full = sorted(v for name, df in tables.items() for v in _values(sheet_values(df, name)))
+    assert ("Fasts", "/1/steady.xlsx", "2", "n", "2.5", "None", "None", "None") in full
+
+    stepwise = str(tmp_path / "stepwise")
+    counts = [load_new(files.where(f"path like '/{i}/%'"), stepwise, SHEET_NAMES) for i in (1, 2)]
+    assert counts == [3, 2]
+    assert load_new(files, stepwise, SHEET_NAMES) == 0  # nothing new: nothing is decoded
+    backwards = str(tmp_path / "backwards")
+    for i in (2, 1):
+        load_new(files.where(f"path like '/{i}/%'"), backwards, SHEET_NAMES)
+    at_once = str(tmp_path / "at_once")
+    load_new(files.union(files), at_once, SHEET_NAMES)
+    for target in (stepwise, backwards, at_once):
+        assert _values(current_values(spark, target)) == full
+        assert [(r["_file"], r["stage"]) for r in load_errors(spark, target).collect()] == [("/2/gone.xlsx", "file")]
+
+
+def test_no_uploads_give_no_values(spark, tmp_path):
+    assert load_new(_versions(spark).limit(0), str(tmp_path / "none"), SHEET_NAMES) == 0
+    assert current_values(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_a_sheet_that_breaks_off_gives_no_rows_in_the_typed_table(spark, tmp_path):
+    whole = workbook_bytes({"Fasts": {i: [("s", "n") if i == 1 else ("n", i)] for i in range(1, 6)}})
+    source, out = zipfile.ZipFile(io.BytesIO(whole)), io.BytesIO()
+    with zipfile.ZipFile(out, "w") as broken:  # deliberately cut: the sheet's XML ends half-way
+        for name in source.namelist():
+            part = source.read(name)
+            broken.writestr(name, part[: len(part) - 60] if "worksheets/sheet1" in name and "rels" not in name else part)
+    decoded = wb.decode_cells(_files(spark, [("/up/whole.xlsx", whole), ("/up/broken.xlsx", out.getvalue())]), "Fasts")
+    kept = wb.whole_sheets(decoded)
+    assert {r["_file"] for r in wb.typed_table(kept).collect()} == {"/up/whole.xlsx"}
+    assert [r["file"] for r in wb.ingest_errors(kept).collect()] == ["/up/broken.xlsx"]
