@@ -62,13 +62,25 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def _directions(column: pa.Array) -> np.ndarray:
+    """Vectors of length 1; exact powers of two first bring very large and very small ones into range."""
+    x = _matrix(column)
+    x = np.ldexp(x, -np.frexp(np.abs(x).max(1, keepdims=True))[1])
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def tables_for(hashes: int) -> int:
+    """Tables that find a pair at cosine 0.95 as surely with more hashes per bucket: each hash costs a third of a table's finds."""
+    return ceil(16 * 1.4 ** max(0, hashes - 5))
+
+
 def _keys(batches: Iterator[pa.RecordBatch], tables: int, hashes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = np.diff(batch["embedding"].offsets.to_numpy())
         for size in np.unique(sizes):
             part = batch.filter(pa.array(sizes == size))
-            x = _matrix(part["embedding"])
-            keys = bucket_keys(x / np.linalg.norm(x, axis=1, keepdims=True), tables, hashes) ^ np.uint64(size)
+            x = _directions(part["embedding"])
+            keys = bucket_keys(x, tables, hashes) ^ np.uint64(size)
             yield pa.RecordBatch.from_arrays(
                 [part["a"], ragged.lists(keys.reshape(-1).view(np.int64), np.arange(len(x) + 1) * keys.shape[1])],
                 ["a", "keys"])
@@ -82,8 +94,7 @@ def _linked(table: pa.Table, cosine: float) -> pa.Table:
     rows = []
     for size in np.unique(sizes):
         own = np.flatnonzero(sizes == size)
-        x = _matrix(table["embedding"].take(pa.array(own)))
-        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        x = _directions(table["embedding"].take(pa.array(own)))
         near = x @ x.T >= cosine
         np.fill_diagonal(near, False)
         if across:
@@ -94,7 +105,7 @@ def _linked(table: pa.Table, cosine: float) -> pa.Table:
                      for name, column in zip(("a", "b", "links"), zip(*rows, strict=True), strict=True)})
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int = 16) -> DataFrame:
+def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int | None = None) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least `cosine`.
 
     vectors: vec_id and embedding; further columns are ignored.  Returns per
@@ -103,17 +114,19 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int = 16)
     that are null, empty, zero or not finite, and rows without an id, link
     with nothing; rows without an id are kept.  Vectors of different lengths
     do not link.  The number of hashes per bucket follows the number of
-    vectors, so that unrelated ones seldom share a bucket.
+    vectors, so that unrelated ones seldom share a bucket, and the number of
+    `tables` follows the hashes, so that recall does not fall as vectors grow.
     """
     groups.work_dir(vectors.sparkSession)
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    usable = vectors.where("vec_id is not null and exists(embedding, x -> x != 0) and "
-                           "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    comparable = F.coalesce(F.expr("vec_id is not null and exists(embedding, x -> x != 0) and "
+                                   "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"), F.lit(False))
+    usable = vectors.where(comparable)
     distinct = (usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))).checkpoint()
     n, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     hashes = max(2, ceil(log(100_000 * max(n, 1)) / log(2 * max(width or 2, 2))))
     keys = (distinct.select(F.col("node").alias("a"), "embedding")
-            .mapInArrow(partial(_keys, tables=tables, hashes=hashes), "a long, keys array<long>")
+            .mapInArrow(partial(_keys, tables=tables or tables_for(hashes), hashes=hashes), "a long, keys array<long>")
             .select("a", F.explode("keys").alias("key")))
     shared = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
     candidates = groups.connected(keys.join(shared, "key").where("a > b").select("a", "b"))
@@ -126,5 +139,5 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int = 16)
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))
     linked = usable.join(judged, "embedding").select("vec_id", "n_links", "component_id")
-    rest = vectors.exceptAll(usable).select("vec_id", F.lit(0).cast("long"), F.col("vec_id"))
+    rest = vectors.where(~comparable).select("vec_id", F.lit(0).cast("long"), F.col("vec_id"))
     return linked.union(rest).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

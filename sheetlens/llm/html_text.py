@@ -3,6 +3,8 @@
 A page is read tag by tag onto a stack of open elements, with the end tags
 that HTML leaves out implied.  Each open element that starts a block, list
 item or table cell writes to a box of its own; boxes are joined when they close.
+Elements nested deeper than browsers nest them lie in the deepest one that is
+open, so that the time grows with the length of a page whatever it holds.
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ from pyspark.sql import types as T
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.S)
+#: Read once a tag has been found that never ends: the tags after it end at the next ">", in quotes or not.
+_LOOSE_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|([^<]+|<)", re.S)
+#: Open elements, indents and the width of a column in characters, beyond which nothing is nested, indented or aligned.
+DEEPEST, MOST_INDENTS, WIDEST = 512, 16, 200
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("head script style noscript template title iframe object select datalist audio video canvas".split())
 _RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title", "iframe", "noscript")}
@@ -48,10 +54,14 @@ _SPACE = re.compile(r"[ \t\n\r\f]+")
 class _Box:
     """Text of one open element: finished lines and the line being written."""
 
-    __slots__ = ("tag", "unseen", "lines", "line", "gap", "number", "rows", "foreign")
+    __slots__ = ("tag", "unseen", "lines", "line", "gap", "number", "rows", "foreign", "block", "indents", "flat")
 
-    def __init__(self, tag: str, unseen: bool, foreign: str = ""):
+    def __init__(self, tag: str, unseen: bool, foreign: str = "", parent: _Box | None = None):
         self.tag, self.unseen, self.foreign = tag, unseen, foreign
+        #: The box that text in this element goes to, the indents around it, and open elements too deep for a box of their own.
+        self.block: _Box = self if tag in _BLOCKS or not parent else parent.block
+        self.indents: int = (parent.indents if parent else 0) + (tag in ("li", "dd", "blockquote"))
+        self.flat: dict[str, int] = {}
         self.lines: list[str] = []
         self.line: list[str] = []
         self.gap, self.number = False, 0
@@ -86,16 +96,19 @@ def _hides(attributes: str) -> bool:
 
 
 def _aligned(rows: list[list[str]]) -> str:
-    """Table rows with each column as wide as its widest cell; a cell's line breaks become spaces."""
+    """Table rows with each column as wide as its widest cell of up to WIDEST characters; a cell's line breaks become spaces."""
     rows = [[" ".join(cell.split("\n")).strip() for cell in row] for row in rows]
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows)))]
+    widths = [0] * max(map(len, rows))
+    for row in rows:
+        for i, cell in enumerate(row):
+            if widths[i] < len(cell) <= WIDEST:
+                widths[i] = len(cell)
     return "\n".join("  ".join(cell.ljust(width) for cell, width in zip(row, widths, strict=False)).rstrip() for row in rows)
 
 
 def _close(stack: list[_Box]) -> None:
     box = stack.pop()
-    parent = stack[-1]
-    if box.tag not in _BLOCKS:
+    if box.tag not in _BLOCKS or box.unseen:
         return
     text = box.text()
     row = next((b for b in reversed(stack) if b.tag in ("tr", "table")), None)
@@ -112,16 +125,16 @@ def _close(stack: list[_Box]) -> None:
             return
     if box.rows:
         text = "\n".join(filter(None, (text, _aligned(box.rows))))
-    if not text or box.unseen:
+    if not text:
         return
-    parent = next(b for b in reversed(stack) if b.tag in _BLOCKS)
+    parent = stack[-1].block
     parent.end_line()
     if box.tag == "li":
         owner = next((b for b in reversed(stack) if b.tag in ("ul", "ol", "menu")), parent)
         owner.number += 1
         mark = f"{owner.number}. " if owner.tag == "ol" else "- "
-        text = mark + text.replace("\n", "\n" + " " * len(mark))
-    elif box.tag in ("dd", "blockquote"):
+        text = mark + (text.replace("\n", "\n" + " " * len(mark)) if box.indents <= MOST_INDENTS else text)
+    elif box.tag in ("dd", "blockquote") and box.indents <= MOST_INDENTS:
         text = "  " + text.replace("\n", "\n  ")
     nested = box.tag in ("ul", "ol", "menu") and parent.tag == "li"
     parent.add(text, box.tag in _SPACED and not nested)
@@ -132,15 +145,25 @@ def visible_text(html: str | None) -> str:
     html = html or ""
     stack = [_Box("html", False)]
     target = stack[0]
-    at, end = 0, len(html)
+    at, end, tokens, last = 0, len(html), _TOKEN, html.rfind(">")
     while at < end:
-        token = _TOKEN.match(html, at)
+        token = tokens.match(html, at)
         if not token:
             target.line.append(html[at])
             at += 1
             continue
         at = token.end()
         closing, tag, attributes, text = token.groups()
+        if text == "<" and html[at:at + 2].strip("/")[:1].isalpha():
+            tokens = _LOOSE_TOKEN
+            if at < last:  # read again, to the next ">"
+                at -= 1
+                token = tokens.match(html, at)
+                at = token.end()
+                closing, tag, attributes, text = token.groups()
+        if text == "<" and at > last:  # no tag can end any more: all is text up to a comment
+            comment = html.find("<!--", at)
+            at, text = end, "<" + html[at:comment if comment >= 0 else end]
         if stack[-1].tag == "head" and (text.strip(" \t\n\r\f") if text else tag and not closing and tag.lower() not in _HEAD):
             _close(stack)
         foreign = stack[-1].foreign
@@ -161,10 +184,14 @@ def visible_text(html: str | None) -> str:
         if foreign and not closing and tag in _ENDS_FOREIGN:
             while stack[-1].foreign:
                 _close(stack)
-            foreign, target = "", next(b for b in reversed(stack) if b.tag in _BLOCKS)
+            foreign, target = "", stack[-1].block
         if (tag in _APART and foreign or stack[-1].tag == "mfrac") and not stack[-1].unseen:
             target.line.append(" ")
-        if closing:
+        if closing and stack[-1].flat.get(tag):
+            stack[-1].flat[tag] -= 1
+            if tag in _BLOCKS and not stack[-1].unseen:
+                target.end_line()
+        elif closing:
             if tag == "p" and not any(b.tag == "p" for b in stack):
                 continue
             for depth in range(len(stack) - 1, 0, -1):
@@ -187,7 +214,7 @@ def visible_text(html: str | None) -> str:
             closes, scope = _CLOSES.get(tag, ()), _SCOPE.get(tag, ("table",))
             if tag in _BLOCKS and tag not in _CLOSES:
                 closes, scope = ("p",), ("table", "td", "th", "li", "div", "section", "article", "button")
-            for depth in range(len(stack) - 1, 0, -1) if not foreign else ():
+            for depth in range(len(stack) - 1, 0, -1) if closes and not foreign else ():
                 if stack[depth].tag in scope:
                     break
                 if stack[depth].tag in closes:
@@ -205,8 +232,11 @@ def visible_text(html: str | None) -> str:
                 continue
             if tag in _BLOCKS and not unseen and target.tag not in ("table", "tr"):
                 target.end_line()
-            stack.append(_Box(tag, unseen, inner))
-        target = next(b for b in reversed(stack) if b.tag in _BLOCKS)
+            if len(stack) < DEEPEST or unseen and not stack[-1].unseen:
+                stack.append(_Box(tag, unseen, inner, stack[-1]))
+            else:
+                stack[-1].flat[tag] = stack[-1].flat.get(tag, 0) + 1
+        target = stack[-1].block
     while len(stack) > 1:
         _close(stack)
     return stack[0].text()
@@ -219,5 +249,9 @@ def rendered(pages: pa.Array) -> pa.Array:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """The visible text of every page: page_id, url and text."""
+    """The visible text of every page: page_id, url and text.
+
+    pages: page_id, url and html; further columns are ignored.  Every row gives
+    one row, repeated ones too; null and empty pages have an empty text.
+    """
     return pages.select("page_id", "url", rendered("html").alias("text"))

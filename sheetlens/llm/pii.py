@@ -25,8 +25,9 @@ CONTEXT = {
 }
 CONTEXT_BYTES, CONTEXT_SCORE, LEAST_SCORE = 48, 0.3, 0.5
 
-_EMAIL = re.compile(rb"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(rb"[0-9]+(?:\.[0-9]+){3}")
+#: What follows the @ of an address; the part before it is a run of letters, digits and ._%+-
+_DOMAIN = re.compile(rb"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(rb"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _PHONE = re.compile(rb"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(rb"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 #: Characters of an account number by its country code.
@@ -37,7 +38,7 @@ IBAN_LENGTHS = {code.encode(): length for length, codes in {
     28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
     32: "LC", 33: "RU"}.items() for code in codes.split()}
 _IBAN_OF = {n: re.compile(rb"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (n - 4)) for n in set(IBAN_LENGTHS.values())}
-_SSN = re.compile(rb"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}")
+_SSN = re.compile(rb"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _WORDS = {kind: re.compile(rb"\b(?:" + b"|".join(w.encode() for w in words) + rb")", re.I) for kind, words in CONTEXT.items()}
 
 
@@ -50,7 +51,7 @@ def _table(chars: bytes) -> np.ndarray:
 _DIGITS = b"0123456789"
 _IS_DIGIT, _IS_IP = _table(_DIGITS), _table(_DIGITS + b".")
 _UPPER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_IS_UPPER, _IS_EMAIL = _table(_UPPER), _table(_UPPER + _UPPER.lower() + _DIGITS + b"._%+-@")
+_IS_UPPER, _IS_LOCAL = _table(_UPPER), _table(_UPPER + _UPPER.lower() + _DIGITS + b"._%+-")
 
 
 def luhn(digits: bytes) -> bool:
@@ -81,16 +82,23 @@ def _proposed(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[str, int,
     """Confirmed spans as (kind, start byte, end byte), in order within a kind and text.
 
     Numpy finds the few places where a kind can occur, so the patterns never
-    run over ordinary prose.
+    run over ordinary prose, and each place is read once, so that the time
+    grows with the length of the texts whatever they hold.
     """
     text = raw.tobytes()
     end_of = lambda i: int(offsets[np.searchsorted(offsets, i, "right")])
 
     at = np.flatnonzero(raw == 64)
     if len(at):
-        starts, ends = ragged.runs(_IS_EMAIL[raw], offsets)
-        for i in np.unique(np.searchsorted(starts, at, "right") - 1):
-            yield from (("email", *m.span()) for m in _EMAIL.finditer(text, starts[i], ends[i]))
+        starts, ends = ragged.runs(_IS_LOCAL[raw], offsets)
+        run = np.searchsorted(ends, at)
+        first = offsets[np.searchsorted(offsets, at, "right") - 1]
+        named = (at > first) & (np.append(ends, -1)[run] == at)
+        done = 0
+        for i, start in zip(at[named].tolist(), starts[run[named]].tolist(), strict=True):
+            if i > done and (m := _DOMAIN.match(text, i + 1, end_of(i))):
+                yield "email", max(start, done), m.end()
+                done = m.end()
 
     place = np.flatnonzero(_IS_IP[raw])
     document = np.searchsorted(offsets, place, "right")
@@ -98,9 +106,10 @@ def _proposed(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[str, int,
     first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(place)]])
     dots = np.concatenate([[0], np.cumsum(raw[place] == 46)])
     for i in np.flatnonzero((last - first >= 7) & (dots[last] - dots[first] >= 3)) if len(place) else ():
-        for m in _IP.finditer(text, place[first[i]], place[last[i] - 1] + 1):
+        start = int(place[first[i]])
+        for m in _IP.finditer(text[start:place[last[i] - 1] + 1]):
             if all(_is_byte(part) for part in m[0].split(b".")):
-                yield "ip", *m.span()
+                yield "ip", start + m.start(), start + m.end()
 
     place = np.flatnonzero(_IS_DIGIT[raw])
     document = np.searchsorted(offsets, place, "right")
@@ -109,12 +118,16 @@ def _proposed(raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[str, int,
     near = (gap == 1) | ((gap == 2) & ((between == 32) | (between == 45)))
     cut = np.flatnonzero(~near | (np.diff(document) > 0)) + 1
     first, last = np.concatenate([[0], cut]), np.concatenate([cut, [len(place)]])
-    for i in np.flatnonzero((last - first >= 9) & (last - first <= 19)) if len(place) else ():
+    for i in np.flatnonzero((last - first >= 13) & (last - first <= 19)) if len(place) else ():
         start, end = int(place[first[i]]), int(place[last[i] - 1]) + 1
-        if last[i] - first[i] >= 13 and luhn(_digits(text[start:end])):
+        if luhn(_digits(text[start:end])):
             yield "card", start, end
-        elif last[i] - first[i] == 9 and _SSN.fullmatch(text, start, end):
-            yield "ssn", start, end
+
+    dash = np.flatnonzero((raw[3:-3] == 45) & (raw[6:] == 45)) if len(raw) > 6 else ()
+    for start in map(int, dash):
+        before = text[start - 1] if start not in offsets else 32
+        if before not in _DIGITS + b"-" and _SSN.match(text, start, end_of(start)):
+            yield "ssn", start, start + 11
 
     done = 0
     for i in np.flatnonzero(raw == 43).tolist():
@@ -187,9 +200,10 @@ def mask_spans(texts: pa.Array) -> pa.Array:
 def personal_data(docs: DataFrame) -> DataFrame:
     """Count and list the personal data of every document.
 
-    docs: doc_id and text.  Returns per row: doc_id, the number of spans of
-    each base kind, a digest of the base spans (base_sha256) and all spans as
-    text, kind:start:end joined by commas.
+    docs: doc_id and text; further columns are ignored.  Returns per row, also
+    for repeated ones: doc_id, the number of spans of each base kind, a digest
+    of the base spans (base_sha256) and all spans as text, kind:start:end
+    joined by commas.  Null and empty texts have no spans.
     """
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 #: Bytes of text that one step works on; a longer single text is a step of its own.
 STEP_BYTES = 2 << 20
+#: Characters of distinct units that a store remembers before it starts afresh.
+HELD_CHARS = 16 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -110,6 +112,7 @@ class IdStore:
 
     def _clear(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
         self.starts, self.lengths = np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
 
@@ -126,13 +129,14 @@ class IdStore:
         self.starts[n:n + len(new)] = self.used + np.cumsum(lengths) - lengths
         self.lengths[n:n + len(new)] = lengths
         self.used += len(flat)
+        self.held += sum(map(len, new))
         self.known.update(zip(new, range(n, n + len(new)), strict=True))
 
     def ids_of(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all units in one array, and the offsets of the units in it."""
         coded = units.dictionary_encode()
         names = coded.dictionary.cast(pa.large_string()).to_pylist()
-        if len(self.known) + len(names) > self.limit:
+        if len(self.known) + len(names) > self.limit or self.held > HELD_CHARS:
             self._clear()
         new = [w for w in names if w not in self.known]
         if new:

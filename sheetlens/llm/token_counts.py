@@ -24,6 +24,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 SPACES = regex.compile(r"\s+")
 #: Entries that a worker remembers before it starts afresh.
 CACHED = 500_000
+#: Characters of the longest word or unit that is remembered, so that the entries' number bounds their memory.
+LONGEST_CACHED = 64
 
 
 def _byte_letters() -> dict[str, int]:
@@ -45,7 +47,11 @@ class PrefixCounter:
         self.at_special = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.token = {as_bytes(t): i for t, i in spec["model"]["vocab"].items() if t not in self.special}
-        self.longest = max(map(len, self.token))
+        lengths: dict[bytes, set[int]] = {}
+        for token in self.token:
+            lengths.setdefault(token[-2:], {1}).add(len(token))
+        #: Lengths of the tokens that end in two given bytes, the longest first.
+        self.lengths = {ending: sorted(found, reverse=True) for ending, found in lengths.items()}
         self.rank, self.parts, self.merge = dict.fromkeys(self.token.values(), -1), {}, {}
         for rank, (left, right) in enumerate(merges):
             a, b = self.token[as_bytes(left)], self.token[as_bytes(right)]
@@ -82,7 +88,8 @@ class PrefixCounter:
         """Token counts of all prefixes of one word, by bytes; the first is 0."""
         last, counts = [-1], [0]
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            # Near the start of a word all slices are fewer than the lengths to try.
+            for start in range(end) if end <= 12 else [end - n for n in self.lengths.get(word[end - 2:end], (1,)) if n <= end]:
                 token = self.token.get(word[start:end])
                 if token is not None and (not start or last[start] >= 0 and self._apart(last[start], token)):
                     last.append(token)
@@ -133,12 +140,16 @@ class PrefixCounter:
                 if (n := self.words.get(word)) is None:
                     if len(self.words) >= CACHED:
                         self.words.clear()
-                    n = self.words[word] = self.word_prefixes(word.encode())[-1]
+                    n = self.word_prefixes(word.encode())[-1]
+                    if len(word) <= LONGEST_CACHED:
+                        self.words[word] = n
                 total += n
+        total += len(pieces) - 1
         if len(self.units) >= CACHED:
             self.units.clear()
-        self.units[text] = total + len(pieces) - 1
-        return self.units[text]
+        if len(text) <= LONGEST_CACHED:
+            self.units[text] = total
+        return total
 
     def _units(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where a text can be cut without changing its tokens: before white space that follows a word."""

@@ -7,8 +7,10 @@ of the text, put on a scale of 0 to 1 by a logistic fit.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 from math import ceil, log
 
 import ahocorasick
@@ -70,7 +72,9 @@ def density(text: str | None, lexicon: Lexicon) -> float:
             spared.append((start, last))
         if weight is not None:
             found.append((start, last, weight))
-    total = sum(w for a, b, w in found if not any(x <= a and b <= y for x, y in spared))
+    spared.sort()
+    starts, reach = [x for x, _ in spared], [-1, *accumulate((y for _, y in spared), max)]
+    total = sum(w for a, b, w in found if reach[bisect_right(starts, a)] < b)
     return log(1 + 100 * total / (len(text.split()) + SHORT_TEXT_WORDS)) if total else 0.0
 
 
@@ -113,7 +117,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_support: int = 10,
-          max_terms: int = 2_000, exceptions: tuple[str, ...] = ()) -> Lexicon:
+          exceptions: tuple[str, ...] = ()) -> Lexicon:
     """Learn a lexicon from labelled documents.
 
     docs: doc_id and text; labels: doc_id and toxic (0 or 1; null is ignored).
@@ -145,14 +149,14 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_suppor
                                                  lambda k: F.substring("word", F.lit(1), k))).alias("stem"), "bad", "good")
              .groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
              .where(F.col("bad") >= support).withColumn("weight", ratio).where(F.col("weight") >= log(20))
-             .orderBy(F.desc("bad"), "stem").limit(max_terms).collect())
+             .collect())  # bounded by the words of max_rows documents
     terms = _select({r["stem"]: (r["bad"], r["weight"]) for r in stems})
     if not terms:
         return Lexicon(())
     lengths = sorted({len(t) for t in terms})
     starts = F.array(*(F.substring("word", 1, k) for k in lengths))
     clean = (spread.where(F.arrays_overlap(starts, F.array(*map(F.lit, terms)))).where(F.col("good") >= 3).where(ratio < 0)
-             .orderBy(F.desc("good"), "word").limit(max_terms).collect())
+             .collect())
     spared = tuple(sorted({r["word"] for r in clean} | set(exceptions)))
     lexicon = Lexicon(tuple(sorted(terms.items())), spared)
     rows = sample.select(_density_column(F.col("text"), lexicon).alias("x"), "toxic").toPandas()
@@ -168,7 +172,9 @@ def held_out(doc_id: Column) -> Column:
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every document with a lexicon learned outside the held-out fifth of the labels.
 
-    Returns per row: doc_id, held_out, score (0 to 1) and predicted (1 if the score is 0.5 or more).
+    Returns per row, also for repeated ones: doc_id, held_out, score (0 to 1)
+    and predicted (1 if the score is 0.5 or more).  Null and empty texts score
+    as texts without terms; rows without an id are scored and not held out.
     """
     lexicon = learn(docs, labels.where(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score(F.col("text"), lexicon).alias("score"))

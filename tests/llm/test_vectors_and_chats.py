@@ -27,6 +27,22 @@ def test_near_duplicate_vectors_match_all_pairs(spark):
     assert all(by_id[i].n_links == 0 and by_id[i].kept for i, _ in odd)
 
 
+def test_vectors_of_any_length_compare_by_direction(spark):
+    rows = [(1, [1e170, 2e170]), (2, [1e-170, 2e-170]), (3, [1.0, 2.0]), (4, [1e-170, 2e-171]), (5, [1e308, 1.7e308])]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id) for r in found] == [(3, 1), (3, 1), (3, 1), (0, 4), (3, 1)]
+
+
+def test_recall_holds_with_the_hashes_of_a_trillion_vectors():
+    rng, hashes = np.random.default_rng(1), 9
+    x, z = rng.normal(size=(2, 300, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    z -= (z * x).sum(1, keepdims=True) * x
+    y = 0.95 * x + np.sqrt(1 - 0.95 ** 2) * z / np.linalg.norm(z, axis=1, keepdims=True)
+    a, b = (embeddings.bucket_keys(v, embeddings.tables_for(hashes), hashes) for v in (x, y))
+    assert np.mean([len(np.intersect1d(p, q)) > 0 for p, q in zip(a, b, strict=True)]) >= 0.99
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in groups.connected(links.repartition(5)).collect()}
