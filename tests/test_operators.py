@@ -397,3 +397,16 @@ def test_quartiles_by_repeated_narrowing_equal_numpy(spark, method):
         for g, v in made.items():
             expected = np.quantile(v, [0.25, 0.5, 0.75], method=method)
             assert (found[g]["n"], [found[g][q] for q in ("q1", "median", "q3")]) == (len(v), pytest.approx(expected, rel=1e-12))
+
+
+def test_incomplete_rows_and_match_counts_on_missing_and_infinite_values(spark):
+    nan, inf = float("nan"), float("inf")
+    df = spark.createDataFrame(
+        [(1, 1.5, 2, "a"), (2, nan, 2, "a"), (3, inf, 2, "a"), (4, -inf, 2, "a"), (5, None, 2, "a"), (6, 0.0, None, "a"), (7, -2.0, 0, None)],
+        "id long, x double, `n of` long, level string")
+    assert ids(filters.drop_incomplete(df, ["x", "n of", "level"])) == [1, 7]
+    assert ids(filters.drop_incomplete(df, ["level"])) == [1, 2, 3, 4, 5, 6, 7]
+    counted = lambda predicate, rows=df: tuple(profile.match_counts(rows, predicate).first())
+    assert counted(F.col("n of") > 1) == (7, 5)  # a null neither passes nor leaves the total
+    assert counted(filters.range_predicate("x", -5, 5)) == (7, 3)
+    assert counted(F.lit(True), df.limit(0)) == (0, 0)
