@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from sheetlens.functions.columns import flag_is, norm_text
 from sheetlens.operators import charts, filters, profile
 from sheetlens.operators.browse import browse, sort_order
+from sheetlens.operators.phrases import repeated_phrases as find_repeated
 from sheetlens.plans.sql_rules import box_sql, flag_columns_sql, histogram_sql
 from sheetlens.session import fresh_dir
 from sheetlens.sources.tables import read_table
@@ -248,6 +249,11 @@ def strip_marks(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, HEBREW_MARKS, ""))
 
 
+def hebrew_words(text: Column) -> Column:
+    """The Hebrew words of a text, without marks and punctuation."""
+    return F.regexp_extract_all(F.regexp_replace(text, HEBREW_MARKS, ""), F.lit("[\u05D0-\u05EA]+"), F.lit(0))
+
+
 def pasukim_niqqud_blind_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verses containing the most frequent Hebrew word, whatever their vowel marks."""
     v = _t(spark, data_dir, "pasukim").select("pasuk_id", strip_marks(F.col("text_he")).alias("plain"))
@@ -282,9 +288,7 @@ def verse_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     own.  A frequent word stands in many verses, so its verse count is joined
     back to its rows instead of being taken over a window on the word.
     """
-    v = _t(spark, data_dir, "pasukim")
-    plain = F.regexp_replace("text_he", HEBREW_MARKS, "")
-    words = v.select("pasuk_id", F.posexplode(F.regexp_extract_all(plain, F.lit("[\u05D0-\u05EA]+"), F.lit(0))).alias("i", "word"))
+    words = _t(spark, data_dir, "pasukim").select("pasuk_id", F.posexplode(hebrew_words(F.col("text_he"))).alias("i", "word"))
     per_verse = words.groupBy("word", "pasuk_id").agg(
         F.count(F.lit(1)).alias("n"), (F.min("i") + 1).cast("int").alias("first_pos"))
     n_verses = per_verse.groupBy("word").agg(F.count(F.lit(1)).alias("n_verses"))
@@ -302,6 +306,26 @@ FROM w GROUP BY word, pasuk_id
 """
 
 
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases that recur among the verses, each in its longest form, to find parallel passages."""
+    return find_repeated(_t(spark, data_dir, "pasukim").select(hebrew_words(F.col("text_he")).alias("words")))
+
+
+REPEATED_PHRASES_SQL = """
+WITH v AS (SELECT row_number() OVER () AS r, regexp_extract_all(
+             regexp_replace(text_he, '[\u0591-\u05BD\u05BF\u05C1\u05C2\u05C4\u05C5\u05C7]', '', 'g'),
+             '[\u05D0-\u05EA]+') AS ws FROM pasukim),
+s AS (SELECT r, ws, unnest(range(1, len(ws))) AS i FROM v),
+p AS (SELECT r, ws, i, unnest(range(i + 1, len(ws) + 1)) AS j FROM s),
+q AS (SELECT array_to_string(ws[i:j], ' ') AS phrase, CAST(j - i + 1 AS INTEGER) AS n_words,
+             count(*) AS n, count(DISTINCT r) AS n_verses
+      FROM p GROUP BY 1, 2 HAVING count(*) > 1),
+inner_parts AS (SELECT regexp_replace(phrase, '^[^ ]+ ', '') AS phrase, n FROM q
+                UNION ALL SELECT regexp_replace(phrase, ' [^ ]+$', ''), n FROM q)
+SELECT phrase, n_words, n, n_verses FROM q ANTI JOIN inner_parts USING (phrase, n)
+"""
+
+
 def mitzvos_with_source_verses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every commandment with the text of each verse that its source reference cites.
 
