@@ -76,23 +76,48 @@ def connected(links: DataFrame) -> DataFrame:
                  .where(a != b).distinct().checkpoint())
 
 
-def compare_members(members: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Run `compare` so that every two members of a group meet in exactly one call.
-
-    members: columns node, group and what `compare` needs.  A group larger
-    than BLOCK is dealt into blocks by a hash of the node, and each pair of
-    blocks is a call of its own, so a huge group spreads over many tasks.
-    `compare` gets a table with the further columns block, low and high; where
-    low and high differ, only members of different blocks are to be compared.
+def deal(members: DataFrame) -> DataFrame:
+    """Deal the members of each group into blocks, so that a huge group spreads over many tasks.
+
+    members: node, group and joined, a label that members share whose
+    comparison is not needed.  The most frequent label of a group has blocks
+    of its own, which do not meet one another.  Adds block and the range of
+    blocks to meet, meets_from and meets_to.  Only these narrow rows are
+    gathered by group; join what is to be compared afterwards.
+    """
+    labels = members.groupBy("group", "joined").agg(F.count("*").alias("n"))
+    sizes = (labels.groupBy("group").agg(F.max(F.struct("n", "joined")).alias("main"), F.sum("n").alias("n"))
+             .select("group", F.col("main.joined").alias("main"), (F.col("n") - F.col("main.n")).alias("others"),
+                     F.ceil(F.col("main.n") / BLOCK).alias("main_blocks"), F.ceil((F.col("n") - F.col("main.n")) / BLOCK).alias("more")))
+    own = lambda count: F.pmod(F.xxhash64("node"), F.greatest(F.lit(1), count))
+    is_main, last = F.col("joined") == F.col("main"), F.col("main_blocks") + F.col("more") - 1
+    alone = F.col("others") == 1
+    return members.join(sizes, "group").where("others > 0").select(
+        "node", "group", F.when(is_main, own(F.col("main_blocks"))).otherwise(F.col("main_blocks") + own(F.col("more"))).alias("block"),
+        F.when(is_main, F.col("main_blocks")).otherwise(0).alias("meets_from"),
+        F.when(~is_main & alone, F.col("main_blocks") - 1).otherwise(last).alias("meets_to"))
+
+
+def meet(dealt: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run `compare` so that every two members whose blocks meet are in exactly one call.
+
+    `compare` gets a table of dealt rows with the further columns low and
+    high, the two blocks; where these differ, only members of different
+    blocks are to be compared.
     """
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = (members.join(sizes, "group").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = (dealt.withColumn("other", F.explode(F.sequence("meets_from", "meets_to")))
              .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-             .drop("blocks", "other"))
+             .drop("meets_from", "meets_to", "other"))
 
     def call(table: pa.Table) -> pa.Table:
         return compare(table)
 
-    return dealt.groupBy("group", "low", "high").applyInArrow(call, schema)
+    return pairs.groupBy("group", "low", "high").applyInArrow(call, schema)
+
+
+def compare_members(members: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run `compare` so that every two members of a group (node, group and what `compare` needs) meet in one call."""
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    dealt = members.join(sizes, "group").withColumns({
+        "block": F.pmod(F.xxhash64("node"), F.col("blocks")), "meets_from": F.lit(0).cast("long"), "meets_to": F.col("blocks") - 1})
+    return meet(dealt.drop("blocks"), compare, schema)

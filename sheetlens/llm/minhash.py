@@ -74,13 +74,12 @@ def _features(batches: Iterator[pa.RecordBatch], size: int, bands: int, rows: in
             ["doc_id", "digest", "n_shingles", "print_a", "print_b", "keys"])
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The shingle sets of nodes, without rows that share only their id with a node."""
     for batch in ragged.steps(batches):
         flat, offsets = shingles.shingle_sets(batch["text"], size)
         own = _fingerprints(flat, offsets)[0] == batch["print_a"].to_numpy()
-        sets = pa.RecordBatch.from_arrays(
-            [batch["node"], batch["group"], ragged.lists(flat.view(np.int64), offsets)], ["node", "group", "shingles"])
+        sets = pa.RecordBatch.from_arrays([batch["node"], ragged.lists(flat.view(np.int64), offsets)], ["node", "shingles"])
         yield sets if own.all() else sets.filter(pa.array(own))
 
 
@@ -111,6 +110,39 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
+def _links(docs: DataFrame, keys: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that connect all similar nodes which share a bucket (a, key).
+
+    First every node meets the least node of its buckets, which connects most
+    groups of near copies with one comparison a member.  Only buckets whose
+    nodes are not all connected by then go on; in these, nodes that are
+    already connected are not compared with each other.
+    """
+    shared = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
+    fellows = keys.join(shared, "key").distinct().checkpoint()
+    nearest = fellows.where("a > b").groupBy("a").agg(F.min("b").alias("least")).checkpoint()
+    nodes = fellows.select(F.col("a").alias("node")).distinct()
+    first = sets.select("node", F.col("first_id").alias("doc_id"), "print_a").join(nodes, "node")
+    texts = (docs.join(first, "doc_id").select("node", "text", "print_a")
+             .mapInArrow(partial(_sets, size=size), "node long, shingles array<long>")
+             .dropDuplicates(["node"]).checkpoint())
+    compare = lambda members: groups.meet(groups.deal(members).join(texts, "node"), partial(_linked, percent=percent), "a long, b long")
+
+    stars = nearest.select(F.col("a").alias("node"), F.col("least").alias("group"), F.lit(1).cast("long").alias("joined")).union(
+        nearest.select("least", "least", F.lit(0).cast("long")).distinct())
+    links = compare(stars).checkpoint()
+    connected = groups.connected(links).select(F.col("node").alias("a"), "component")
+    component = F.coalesce("component", "a")
+    unsettled = (fellows.join(connected, "a", "left").join(nearest, "a", "left").groupBy("key")
+                 .agg(F.min(component).alias("low"), F.max(component).alias("high"), F.count("*").alias("n"),
+                      F.max_by("least", "a").alias("met"), F.min("b").alias("b"))
+                 .where("low < high and not (n = 2 and met = b)").select("key"))
+    rest = groups.connected(fellows.where("a > b").join(unsettled, "key").select("a", "b"))
+    members = rest.union(rest.select("component", "component").distinct()).toDF("a", "group")
+    members = members.join(connected, "a", "left").select(F.col("a").alias("node"), "group", component.alias("joined"))
+    return links.union(compare(members)).checkpoint()
+
+
 def _judged(docs: DataFrame, size: int, percent: int, bands: int, rows: int) -> DataFrame:
     """What `near_duplicates` returns, and a digest of the text that tells rows with the same id apart."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("digest"))
@@ -127,14 +159,7 @@ def _judged(docs: DataFrame, size: int, percent: int, bands: int, rows: int) ->
 
     keys = (labelled.where("doc_id = first_id")
             .select(F.col("node").alias("a"), F.explode("keys").alias("key")))
-    shared = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
-    candidates = groups.connected(keys.join(shared.select("key", "b"), "key").where("a > b").select("a", "b"))
-    members = candidates.union(candidates.select("component", "component").distinct()).toDF("node", "group")
-    first = sets.select("node", F.col("first_id").alias("doc_id"), "print_a")
-    texts = (docs.join(members.join(first, "node"), "doc_id")
-             .select("node", "group", "text", "print_a")
-             .mapInArrow(partial(_with_sets, size=size), "node long, group long, shingles array<long>"))
-    links = groups.compare_members(texts, partial(_linked, percent=percent), "a long, b long").checkpoint()
+    links = _links(docs, keys, sets, size, percent)
     joined = groups.connected(links)
     linked = joined.union(joined.select("component", "component").distinct()).join(sets.select("node", "first_id"), "node")
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))

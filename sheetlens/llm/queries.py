@@ -25,7 +25,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut into token sequences of power-of-two lengths up to 2048, without padding."""
-    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), keep_ids=False).drop("bucket")
+    return packing.pack(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), keep_ids=False)
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

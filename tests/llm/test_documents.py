@@ -68,6 +68,20 @@ def test_near_duplicates_in_a_group_of_many_blocks(spark):
     assert {r.doc_id for r in rows if r.kept} == {0, 600}
 
 
+def test_near_duplicates_of_mixed_similarity_match_all_pairs(spark):
+    """Copies of copies, whose buckets overlap without all being similar."""
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randint(0, 9999)}" for _ in range(70)) for _ in range(4)]
+    while len(texts) < 44:
+        words = rng.choice(texts).split()
+        for _ in range(rng.choice([0, 1, 1, 2, 4])):
+            words[rng.randrange(70)] = f"x{rng.randint(0, 9999)}"
+        texts.append(" ".join(words))
+    rng.shuffle(texts)
+    rows = minhash.near_duplicates(documents(spark, texts), percent=85).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == jaccard_groups(texts, 85)[0]
+
+
 def test_keep_first_keeps_rows_without_id_and_one_of_repeated_rows(spark):
     text = "a b c d e f g h"
     df = spark.createDataFrame([(1, text), (1, text), (2, text), (None, "only here"), (3, None)], "doc_id long, text string")
