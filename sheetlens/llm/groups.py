@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlens.session import work_dir
@@ -54,25 +54,22 @@ def connected(links: DataFrame) -> DataFrame:
     """Group nodes that links (a, b) connect: (node, component), component being the least node.
 
     Nodes without a link to another node are left out.  Each partition first
-    shrinks its links to a union-find forest; joins and minima then pull every
-    node towards the least one it reaches until nothing changes, so no group
-    is ever gathered in one task.
+    shrinks its links to a union-find forest.  While some node has links to
+    several lesser ones or to one that has a lesser one itself, joins and
+    minima pull every node towards the least one it reaches.  Forests keep a
+    node's links few before these meet, so no group is ever gathered in one task.
     """
     work_dir(links.sparkSession)
     a, b = F.col("a"), F.col("b")
     edges = links.select("a", "b").mapInArrow(_forests, "a long, b long").distinct().checkpoint()
-    state = None
     while True:
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state or not seen[0]:
+        reached = edges.select(F.explode(F.array(F.struct("a", "b"), F.struct(b.alias("a"), "b"))).alias("to")).select("to.*")
+        least = reached.groupBy("a").agg(F.min("b").alias("m"), F.max("b").alias("last"))
+        if least.where("m < last").isEmpty():
             return edges.select(a.alias("node"), b.alias("component"))
-        state = seen
-        both = edges.union(edges.select(b, a))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.join(least, "a").where(b > a)
-                 .select(b.alias("a"), F.col("m").alias("b")).distinct())
-        lower = large.groupBy("a").agg(F.min("b").alias("m"))
-        edges = (large.join(lower, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        nearer = (edges.join(least.select(a.alias("b"), "m"), "b").select("a", F.col("m").alias("b"))
+                  .mapInArrow(_forests, "a long, b long").withColumn("m", F.min("b").over(Window.partitionBy("a"))))
+        edges = (nearer.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
                  .where(a != b).distinct().checkpoint())
 
 

@@ -119,10 +119,12 @@ def _links(docs: DataFrame, keys: DataFrame, sets: DataFrame, size: int, percent
     already connected are not compared with each other.
     """
     shared = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
-    fellows = keys.join(shared, "key").distinct().checkpoint()
-    nearest = fellows.where("a > b").groupBy("a").agg(F.min("b").alias("least")).checkpoint()
-    nodes = fellows.select(F.col("a").alias("node")).distinct()
-    first = sets.select("node", F.col("first_id").alias("doc_id"), "print_a").join(nodes, "node")
+    # One row a node, with as many buckets as there are bands at most.
+    nodes = (keys.join(shared, "key").groupBy("a")
+             .agg(F.collect_set(F.struct("key", "b")).alias("buckets"), F.min(F.when(F.col("a") > F.col("b"), F.col("b"))).alias("least"))
+             .checkpoint())
+    fellows, nearest = nodes.select("a", "least", F.inline("buckets")), nodes.where("least is not null")
+    first = sets.select("node", F.col("first_id").alias("doc_id"), "print_a").join(nodes.select(F.col("a").alias("node")), "node")
     texts = (docs.join(first, "doc_id").select("node", "text", "print_a")
              .mapInArrow(partial(_sets, size=size), "node long, shingles array<long>")
              .dropDuplicates(["node"]).checkpoint())
@@ -133,7 +135,7 @@ def _links(docs: DataFrame, keys: DataFrame, sets: DataFrame, size: int, percent
     links = compare(stars).checkpoint()
     connected = groups.connected(links).select(F.col("node").alias("a"), "component")
     component = F.coalesce("component", "a")
-    unsettled = (fellows.join(connected, "a", "left").join(nearest, "a", "left").groupBy("key")
+    unsettled = (fellows.join(connected, "a", "left").groupBy("key")
                  .agg(F.min(component).alias("low"), F.max(component).alias("high"), F.count("*").alias("n"),
                       F.max_by("least", "a").alias("met"), F.min("b").alias("b"))
                  .where("low < high and not (n = 2 and met = b)").select("key"))
@@ -155,17 +157,14 @@ def _judged(docs: DataFrame, size: int, percent: int, bands: int, rows: int) ->
     same = ["print_a", "print_b", "n_shingles"]
     sets = (found.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    labelled = found.join(sets, same, "left")
-
-    keys = (labelled.where("doc_id = first_id")
+    keys = (found.join(sets, same).where("doc_id = first_id")
             .select(F.col("node").alias("a"), F.explode("keys").alias("key")))
-    links = _links(docs, keys, sets, size, percent)
-    joined = groups.connected(links)
-    linked = joined.union(joined.select("component", "component").distinct()).join(sets.select("node", "first_id"), "node")
-    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = linked.join(names, "component").select("node", "component_id")
-    component = F.coalesce("component_id", "first_id", "doc_id")
-    return (labelled.join(linked, "node", "left")
+    joined = groups.connected(_links(docs, keys, sets, size, percent))
+    grouped = sets.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    named = grouped.join(names, "component").select(*same, "component_id")
+    component = F.coalesce("component_id", "doc_id")
+    return (found.join(named, same, "left")
             .select("doc_id", "digest", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
 

@@ -132,19 +132,18 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, min_suppor
     chosen = (labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
     work_dir(docs.sparkSession)
-    folded = F.translate(F.lower("text"), LOOKALIKES, LETTERS)
+    words = F.split(F.translate(F.lower("text"), LOOKALIKES, LETTERS), r"[^\p{L}\p{N}]+")
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
-              .select(F.monotonically_increasing_id().alias("row"), "text", F.col("toxic").cast("int").alias("toxic"),
-                      F.split(folded, r"[^\p{L}\p{N}]+").alias("words")).checkpoint())
+              .select(F.monotonically_increasing_id().alias("row"), "text", F.col("toxic").cast("int").alias("toxic")).checkpoint())
     copies = minhash.near_duplicates(sample.select(F.col("row").alias("doc_id"), "text")).where("n_shingles > 0")
-    distinct = (sample.join(copies.select(F.col("doc_id").alias("row"), "component_id"), "row")
-                .select("toxic", "component_id", F.array_distinct(F.filter("words", lambda w: F.length(w) >= 4)).alias("words"))
+    distinct = (sample.join(F.broadcast(copies.select(F.col("doc_id").alias("row"), "component_id")), "row")
+                .select("toxic", "component_id", F.array_distinct(F.filter(words, lambda w: F.length(w) >= 4)).alias("words"))
                 .groupBy("component_id", "toxic").agg(F.max_by("words", F.size("words")).alias("words")).checkpoint())
     spread = (distinct.select("toxic", F.explode("words").alias("word"))
               .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")))
-    n = {r["toxic"]: r["n"] for r in distinct.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    ratio = F.log((F.col("bad") + 0.5) / (n.get(1, 0) + 1)) - F.log((F.col("good") + 0.5) / (n.get(0, 0) + 1))
-    support = min(min_support, max(LEAST_SUPPORT, ceil(SUPPORT_SHARE * n.get(1, 0))))
+    n_bad, n_good = distinct.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    ratio = F.log((F.col("bad") + 0.5) / (n_bad + 1)) - F.log((F.col("good") + 0.5) / (n_good + 1))
+    support = min(min_support, max(LEAST_SUPPORT, ceil(SUPPORT_SHARE * n_bad)))
     stems = (spread.select(F.explode(F.transform(F.sequence(F.lit(4), F.least(F.length("word"), F.lit(12))),
                                                  lambda k: F.substring("word", F.lit(1), k))).alias("stem"), "bad", "good")
              .groupBy("stem").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))

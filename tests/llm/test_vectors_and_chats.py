@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 
 from sheetlens.llm import chat, embeddings, groups, hamming
@@ -49,6 +51,29 @@ def test_connected_follows_long_chains(spark):
     assert found == {i: 0 for i in range(1, 201)} | {501: 500}
 
 
+def test_connected_matches_a_search_of_random_links(spark):
+    rng = np.random.default_rng(5)
+    for n_links in (150, 260):
+        links = rng.integers(0, 400, (n_links, 2)).tolist()
+        least = list(range(400))
+        for _ in range(400):
+            for a, b in links:
+                least[a] = least[b] = min(least[a], least[b])
+        found = groups.connected(spark.createDataFrame(links, "a long, b long").repartition(7)).collect()
+        assert sorted(map(tuple, found)) == [(i, c) for i, c in enumerate(least) if i != c]
+
+
+def test_connected_writes_finished_groups_once(spark):
+    """Links that already lead to the least node of each group need no further round, which would fill the disk."""
+    folder = Path(spark.sparkContext.getCheckpointDir() or groups.work_dir(spark)).as_posix().removeprefix("file:")
+    links = spark.range(1, 1000).selectExpr("id as a", "id % 10 as b").where("a > b")
+    groups.connected(links.repartition(5))
+    before = set(Path(folder).rglob("rdd-*"))
+    found = groups.connected(links.repartition(5))
+    assert len(set(Path(folder).rglob("rdd-*")) - before) == 1
+    assert found.where("component = node % 10").count() == found.count() == 990
+
+
 def test_nearest_codes_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     codes = rng.integers(-2 ** 63, 2 ** 63 - 1, 500)
