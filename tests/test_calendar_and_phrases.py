@@ -6,7 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 
-from sheetlens.operators.phrases import repeated_phrases
+from sheetlens.operators.phrases import cut_texts, repeated_phrases
 from sheetlens.plans.calendar import holidays_by_day
 
 
@@ -30,6 +30,20 @@ def test_repeated_phrases_match_their_definition(spark):
     assert repeated_phrases(df.limit(0)).collect() == []
 
 
+def test_only_pairs_that_recur_leave_a_text_uncut(spark):
+    """Runs across a pair of words that occurs once are never counted, which would shuffle every pair and triple."""
+    texts = [list("abcdef"), list("ghabijkl"), list("mnop"), list("mnop"), [], ["a"], None]
+    rows = cut_texts(spark.createDataFrame([(t,) for t in texts], "words array<string>")).collect()
+    assert sorted(("".join(r.words), [c.start for c in r.cuts]) for r in rows) == [
+        ("abcdef", [2, 3, 4, 5]), ("ghabijkl", [1, 2, 4, 5, 6, 7]), ("mnop", []), ("mnop", [])]
+
+
+def test_empty_words_and_copies_of_texts_count_like_others(spark):
+    texts = [["", ""], ["", ""], ["a", "", "b"], ["a", "", "b"], ["a", "", "b", "c"], [""], None, None]
+    found = repeated_phrases(spark.createDataFrame([(t,) for t in texts], "words array<string>")).collect()
+    assert sorted(map(tuple, found)) == [(" ", 2, 2, 2), ("a  b", 3, 3, 3)]
+
+
 def test_holidays_hold_at_noon(spark):
     at = lambda day, hour, minute=0: dt.datetime(2024, 5, day, hour, minute)
     rows = [(" b ", at(1, 12), at(2, 12)), ("a", at(2, 12, 1), at(4, 11, 59)), ("b", at(2, 0), None),
