op1_embedding_near_duplicates: rotate vectors as columns when hashing them

Symptom: finding near-duplicate vectors took 3201 CPU seconds per GB, 2361 of them in Python.
Evidence: nearly all Python time went to the random rotations, whose additions ran over stretches of one to a few numbers and copied both halves at every step.
Fix: the transform takes vectors as columns, so that each step adds long runs of numbers, and it uses two buffers in turn. All bucket keys stay the same to the bit.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 302 -> 236 s, shuffle 0.39 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 202 -> 101 MB; at 6 GB of input CPU 2853 -> 782 s, shuffle 5.56 -> 3.31 GB, spill 2.88 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 106 -> 27 s, peak JVM execution memory of a task 1074 -> 436 MB; with hot keys, at 0.6 GB of input CPU 314 -> 234 s, shuffle 0.31 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 168 -> 105 MB.

@@ -17,14 +17,20 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def hadamard(x: np.ndarray) -> np.ndarray:
-    """Fast Walsh-Hadamard transform of each row; the row length is a power of two."""
-    n, width = x.shape
-    half = 1
+    """Fast Walsh-Hadamard transform of each column, overwriting x; the number of rows is a power of two.
+
+    Vectors are columns, so that every step adds and subtracts long runs of numbers.
+    """
+    width, n = x.shape
+    half, out = 1, np.empty_like(x)
     while half < width:
-        x = x.reshape(n, width // (2 * half), 2, half)
-        x = np.stack([x[:, :, 0] + x[:, :, 1], x[:, :, 0] - x[:, :, 1]], 2).reshape(n, width)
+        pairs, sums = (v.reshape(width // (2 * half), 2, half, n) for v in (x, out))
+        np.add(pairs[:, 0], pairs[:, 1], out=sums[:, 0])
+        np.subtract(pairs[:, 0], pairs[:, 1], out=sums[:, 1])
+        x, out = out, x
         half *= 2
-    return x / np.sqrt(width)
+    x /= np.sqrt(width)
+    return x
 
 
 def bucket_keys(x: np.ndarray, tables: int, hashes: int) -> np.ndarray:
@@ -35,14 +41,15 @@ def bucket_keys(x: np.ndarray, tables: int, hashes: int) -> np.ndarray:
     axis for one of the hashes.
     """
     width = 1 << max(1, (x.shape[1] - 1).bit_length())
-    x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
+    columns = np.ascontiguousarray(np.pad(x, ((0, 0), (0, width - x.shape[1]))).T)
     random, keys = np.random.default_rng(7), []
     for table in range(tables):
         axes = np.zeros((len(x), hashes, 2), np.uint64)
         for h in range(hashes):
-            y = x
+            y = columns
             for _ in range(3):
-                y = hadamard(y * random.choice([-1.0, 1.0], width))
+                y = hadamard(y * random.choice([-1.0, 1.0], (width, 1)))
+            y = np.ascontiguousarray(y.T)
             size = np.abs(y)
             for rank in range(2):
                 axis = size.argmax(1)

@@ -35,6 +35,15 @@ def test_vectors_of_any_length_compare_by_direction(spark):
     assert [(r.n_links, r.component_id) for r in found] == [(3, 1), (3, 1), (3, 1), (0, 4), (3, 1)]
 
 
+def test_vectors_are_hashed_as_columns_by_the_same_rotations():
+    signs = np.array([[(-1) ** (i & j).bit_count() for j in range(16)] for i in range(16)])
+    x = np.random.default_rng(2).integers(-9, 9, (16, 40)).astype(float)
+    assert (embeddings.hadamard(x.copy()) == signs @ x / 4).all()
+    keys = embeddings.bucket_keys(x.T[:, :11], 2, 3)
+    assert keys.shape == (40, 8) and (keys[7:9] == embeddings.bucket_keys(x.T[7:9, :11], 2, 3)).all()
+    assert np.bitwise_xor.reduce(keys, None) == 8322128640646188188
+
+
 def test_recall_holds_with_the_hashes_of_a_trillion_vectors():
     rng, hashes = np.random.default_rng(1), 9
     x, z = rng.normal(size=(2, 300, 64))
