verse_concordance: shuffle each verse once as a text, not word by word

Symptom: indexing the words of 20 MB of verses wrote 137 MB to shuffles and read 137 MB.
Evidence: every word travelled three times with its verse id: twice to be counted per verse, since the verse counts repeated that work on other columns, and once to meet its verse count.
Fix: verses are dealt out by id while they are still short texts, and both counts use that one shuffle. Rows still join their verse count, so that a frequent word can be split over tasks.
Effect: at 1 GB of input CPU 335 -> 383 s, shuffle 1.39 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 1449 -> 1286 s, shuffle 8.83 -> 5.09 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 0.65 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 772 -> 269 MB; with hot keys, at 1 GB of input CPU 353 -> 363 s, shuffle 1.39 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.11 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -285,10 +285,16 @@ def verse_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Hebrew word with the verses that contain it, how often, and where first.
 
     Vowel marks are ignored and final letter forms count as letters of their
-    own.  A frequent word stands in many verses, so its verse count is joined
-    back to its rows instead of being taken over a window on the word.
+    own.  Verses are dealt out by id while each is still one short text, so
+    that their words are counted in place.  The number of parts is given:
+    sized by their short texts, parts would be few and hold very many words.
+    A frequent word stands in many verses, so its verse count is joined back
+    to its rows instead of being taken over a window on the word.
     """
-    words = _t(spark, data_dir, "pasukim").select("pasuk_id", F.posexplode(hebrew_words(F.col("text_he"))).alias("i", "word"))
+    verses = _t(spark, data_dir, "pasukim").select("pasuk_id", F.array_join(hebrew_words(F.col("text_he")), " ").alias("text"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words = (verses.where("text != ''").repartition(parts, "pasuk_id")
+             .select("pasuk_id", F.posexplode(F.split("text", " ")).alias("i", "word")))
     per_verse = words.groupBy("word", "pasuk_id").agg(
         F.count(F.lit(1)).alias("n"), (F.min("i") + 1).cast("int").alias("first_pos"))
     n_verses = per_verse.groupBy("word").agg(F.count(F.lit(1)).alias("n_verses"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from sheetlens.plans import calendar, holidays, texts, zmanim
@@ -33,6 +35,18 @@ def test_bar_totals_combine_before_the_shuffle(spark, sf001):
     assert "partial_count" in p and "partial_sum" in p
 
 
+def test_concordance_shuffles_verses_before_they_are_split_into_words(spark, sf001):
+    p = plan(texts.verse_concordance(spark, sf001))
+    assert re.search(r"hashpartitioning\(pasuk_id#", p) and not re.search(r"hashpartitioning\(word#\d+, pasuk_id#", p)
+
+
+def test_concordance_joins_rows_of_one_verse_id(spark, scratch):
+    rows = [(1, "אב גד אב"), (1, "גד"), (2, "אָב־גד"), (None, "גד"), (None, " גד, הו"), (3, None), (4, ""), (5, "abc")]
+    spark.createDataFrame(rows, "pasuk_id long, text_he string").write.parquet(f"{scratch}/pasukim.parquet")
+    found = {tuple(r) for r in texts.verse_concordance(spark, scratch).collect()}
+    assert found == {("אב", 1, 2, 1, 2), ("אב", 2, 1, 1, 2), ("גד", 1, 2, 1, 3), ("גד", 2, 1, 2, 3), ("גד", None, 2, 1, 3), ("הו", None, 1, 2, 1)}
+
+
 JOBS = [zmanim.zmanim_sorted_by_sunset, zmanim.day_length_box_stats, zmanim.hot_city_sunset_lines,
         zmanim.all_days_line, zmanim.dst_shift_suspects, zmanim.zmanim_facet_panels,
         zmanim.day_length_histogram, zmanim.zmanim_latest_per_day, holidays.holiday_bar_segments,
