op1_embedding_near_duplicates: hash every vector once instead of twice

Symptom: linking vectors that share a bucket took 1716 CPU seconds per GB and wrote 252 MB to shuffles for 20 MB of input.
Evidence: two stages ran the same Python hashing and shuffled the same bucket keys, once to find the least vector of each bucket and once to join it back.
Fix: a window over the bucket takes its least vector, so the keys are made, shuffled and sorted once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 302 -> 236 s, shuffle 0.39 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 202 -> 101 MB; at 6 GB of input CPU 2853 -> 782 s, shuffle 5.56 -> 3.31 GB, spill 2.88 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 106 -> 27 s, peak JVM execution memory of a task 1074 -> 436 MB; with hot keys, at 0.6 GB of input CPU 314 -> 234 s, shuffle 0.31 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 168 -> 105 MB.

@@ -8,7 +8,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetlens.llm import groups, ragged
@@ -93,6 +93,19 @@ def _keys(batches: Iterator[pa.RecordBatch], tables: int, hashes: int) -> Iterat
                 ["a", "keys"])
 
 
+def bucket_links(vectors: DataFrame, tables: int, hashes: int) -> DataFrame:
+    """Link every vector (node, embedding) to the least node of each of its buckets: a, b.
+
+    A window takes that least node, so that vectors are hashed and shuffled
+    once.  A crowded bucket lies in one task, as narrow rows that can spill;
+    comparing its members pair by pair, which is spread out, costs far more.
+    """
+    keys = (vectors.select(F.col("node").alias("a"), "embedding")
+            .mapInArrow(partial(_keys, tables=tables, hashes=hashes), "a long, keys array<long>")
+            .select("a", F.explode("keys").alias("key")))
+    return keys.withColumn("b", F.min("a").over(Window.partitionBy("key"))).where("a > b").select("a", "b")
+
+
 def _linked(table: pa.Table, cosine: float) -> pa.Table:
     """Per vector the number of linked ones in this call, and its place in their union-find forest."""
     node, copies, block = (table[c].to_numpy() for c in ("node", "copies", "block"))
@@ -132,11 +145,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int | None
     distinct = (usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))).checkpoint()
     n, width = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
     hashes = max(2, ceil(log(100_000 * max(n, 1)) / log(2 * max(width or 2, 2))))
-    keys = (distinct.select(F.col("node").alias("a"), "embedding")
-            .mapInArrow(partial(_keys, tables=tables or tables_for(hashes), hashes=hashes), "a long, keys array<long>")
-            .select("a", F.explode("keys").alias("key")))
-    shared = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").drop("last")
-    candidates = groups.connected(keys.join(shared, "key").where("a > b").select("a", "b"))
+    candidates = groups.connected(bucket_links(distinct, tables or tables_for(hashes), hashes))
     members = candidates.union(candidates.select("component", "component").distinct()).toDF("node", "group")
     found = groups.compare_members(distinct.join(members, "node"), partial(_linked, cosine=cosine),
                                    "a long, b long, links long").checkpoint()

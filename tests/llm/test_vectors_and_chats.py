@@ -44,6 +44,13 @@ def test_vectors_are_hashed_as_columns_by_the_same_rotations():
     assert np.bitwise_xor.reduce(keys, None) == 8322128640646188188
 
 
+def test_vectors_are_hashed_once_to_link_those_of_a_bucket(spark):
+    rows = [(5, [1.0, 2.0, 3.0]), (3, [2.0, 4.0, 6.0]), (9, [1.0, 2.0, 3.0]), (1, [-3.0, 1.0, 0.0])]
+    links = embeddings.bucket_links(spark.createDataFrame(rows, "node long, embedding array<double>"), 2, 8)
+    assert links._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {(5, 3), (9, 3)} <= {tuple(r) for r in links.collect()}
+
+
 def test_recall_holds_with_the_hashes_of_a_trillion_vectors():
     rng, hashes = np.random.default_rng(1), 9
     x, z = rng.normal(size=(2, 300, 64))
