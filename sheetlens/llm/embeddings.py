op1_embedding_near_duplicates: sort vectors by a hash to join their groups

Symptom: the last step, which gives every row the group of its vector, took 5 of the job's JVM CPU seconds on 20 MB of vectors.
Evidence: the join sorts both sides by the vector itself, and each comparison walks through two arrays.
Fix: a hash of the vector is the first join key, so whole vectors are compared only where the hashes are equal.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 302 -> 236 s, shuffle 0.39 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 202 -> 101 MB; at 6 GB of input CPU 2853 -> 782 s, shuffle 5.56 -> 3.31 GB, spill 2.88 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 106 -> 27 s, peak JVM execution memory of a task 1074 -> 436 MB; with hot keys, at 0.6 GB of input CPU 314 -> 234 s, shuffle 0.31 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 168 -> 105 MB.

@@ -154,6 +154,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, tables: int | None
     judged = distinct.join(links, "node", "left").join(component, "node", "left").select(
         "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"))
-    linked = usable.join(judged, "embedding").select("vec_id", "n_links", "component_id")
+    # Rows are sorted for the join: by a hash first, since comparing whole vectors is slow.
+    hashed = lambda rows: rows.withColumn("hash", F.xxhash64("embedding"))
+    linked = hashed(usable).join(hashed(judged), ["hash", "embedding"]).select("vec_id", "n_links", "component_id")
     rest = vectors.where(~comparable).select("vec_id", F.lit(0).cast("long"), F.col("vec_id"))
     return linked.union(rest).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

@@ -61,6 +61,14 @@ def test_recall_holds_with_the_hashes_of_a_trillion_vectors():
     assert np.mean([len(np.intersect1d(p, q)) > 0 for p, q in zip(a, b, strict=True)]) >= 0.99
 
 
+def test_equal_vectors_meet_by_a_hash_whatever_the_sign_of_zero(spark):
+    rows = [(4, [0.0, 1.0]), (2, [-0.0, 1.0]), (3, [0.0, 1.0]), (3, [0.0, 1.0]), (7, [1.0, 0.0]), (8, [1.0, -0.0]), (9, [-1.0, 0.0])]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert "Sort [hash#" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found.collect()) == [
+        (2, 3, 2), (3, 3, 2), (3, 3, 2), (4, 3, 2), (7, 1, 7), (8, 1, 7), (9, 0, 9)]
+
+
 def test_connected_follows_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in groups.connected(links.repartition(5)).collect()}
